@@ -1,32 +1,36 @@
 """Missing values. Spreadsheet tools write NaN for an empty number, so NaN counts as missing."""
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 
-def is_missing(field: StructField) -> Column:
-    """Whether the column is null or NaN. Empty text is a value."""
-    column = F.col(field.name)
-    if isinstance(field.dataType, DoubleType | FloatType):
-        return column.isNull() | F.isnan(column)
-    return column.isNull()
+def _can_be_nan(field: StructField) -> bool:
+    return isinstance(field.dataType, DoubleType | FloatType)
+
+
+def _missing(field: StructField) -> str:
+    is_null = f"`{field.name}` IS NULL"
+    return f"({is_null} OR isnan(`{field.name}`))" if _can_be_nan(field) else is_null
+
+
+def count_missing(field: StructField) -> Column:
+    """Aggregate to the number of rows in which the column is null or NaN. Empty text is a value."""
+    return F.expr(f"count(CASE WHEN {_missing(field)} THEN 1 END)")
 
 
 def any_missing(fields: Iterable[StructField]) -> Column:
     """Whether a row lacks at least one of the columns."""
-    return reduce(operator.or_, map(is_missing, fields))
+    return F.expr(" OR ".join(map(_missing, fields)))
 
 
 def all_missing(fields: Iterable[StructField]) -> Column:
     """Whether a row lacks every one of the columns."""
-    return reduce(operator.and_, map(is_missing, fields))
+    return F.expr(" AND ".join(map(_missing, fields)))
 
 
-def count_missing(fields: Iterable[StructField]) -> Column:
-    """How many of the columns a row lacks."""
-    return reduce(operator.add, (is_missing(field).cast("long") for field in fields))
+def known_value(field: StructField) -> Column:
+    """The column with null for every missing value."""
+    return F.nanvl(field.name, F.lit(None)) if _can_be_nan(field) else F.col(field.name)

@@ -7,9 +7,6 @@ from pyspark.sql.types import DecimalType
 MONEY = DecimalType(38, 2)
 ONE_CENT = 0.01
 
-# Control figures are typed in by hand and may have more than two decimals.
-_FINE_AMOUNT = DecimalType(37, 6)
-
 
 def round_half_away(value: Column, places: int) -> Column:
     """Scale the double, round halves away from zero, and scale back.
@@ -50,12 +47,3 @@ def sum_or_zero(value: Column | str) -> Column:
 def sum_money(amount: Column | str) -> Column:
     """Exact sum of the non-null rounded amounts as a double, 0 if there are none."""
     return sum_or_zero(exact(amount)).cast("double")
-
-
-def is_within(left: Column, right: Column, tolerance: float) -> Column:
-    """Whether two figures are at most ``tolerance`` apart; null if either is null.
-
-    The gap is taken in decimals, because in doubles 100.01 - 100.00 exceeds one cent.
-    """
-    gap = F.abs(left.try_cast(_FINE_AMOUNT) - right.try_cast(_FINE_AMOUNT))
-    return gap <= F.lit(tolerance).cast(_FINE_AMOUNT)

@@ -5,71 +5,71 @@ that any number of them share one aggregation. A ``Check`` then compares figures
 raise: every one is evaluated for every group, and the caller decides what a failure blocks.
 """
 
-import operator
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.functions.missing import is_missing
-from cellarbook.functions.money import is_within
+from cellarbook.functions.missing import count_missing
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Check:
-    """A named comparison of figures. A null ``holds`` is a failure: nothing passes by absence."""
+    """A named comparison, as SQL expressions over a row of figures."""
 
     name: str
-    observed: Column
-    expected: Column
-    holds: Column
+    observed: str
+    expected: str
+    holds: str
 
     @property
-    def passed(self) -> Column:
-        """The verdict, never null."""
-        return self.holds.eqNullSafe(True)
+    def passed(self) -> str:
+        """The verdict. A null comparison is a failure, so nothing passes by being absent."""
+        return f"(({self.holds}) IS TRUE)"
 
-    def figures(self) -> list[Column]:
-        """The columns ``check_name``, ``observed`` and ``expected``, alike for all checks."""
-        return [
-            F.lit(self.name).alias("check_name"),
-            self.observed.cast("double").alias("observed"),
-            self.expected.cast("double").alias("expected"),
-        ]
+    @property
+    def fields(self) -> str:
+        """The select list ``check_name, observed, expected``, typed alike for all checks."""
+        figures = f"double({self.observed}) AS observed, double({self.expected}) AS expected"
+        return f"'{self.name}' AS check_name, {figures}"
 
 
 def is_zero(figure: str) -> Check:
     """A count of faults must be 0."""
-    return Check(figure, F.col(figure), F.lit(0), F.col(figure) == 0)
+    return Check(figure, figure, "0", f"{figure} = 0")
 
 
 def not_empty(figure: str) -> Check:
     """A count of rows must be at least 1."""
-    return Check(figure, F.col(figure), F.lit(1), F.col(figure) >= 1)
+    return Check(figure, figure, "1", f"{figure} >= 1")
+
 
+def agrees(name: str, observed: str, expected: str, tolerance: float = 0) -> Check:
+    """Two figures must both be known and at most ``tolerance`` apart.
 
-def agrees(name: str, observed: Column, expected: Column, tolerance: float = 0) -> Check:
-    """Two figures must both be known and at most ``tolerance`` apart."""
-    holds = is_within(observed, expected, tolerance) if tolerance else observed == expected
+    The gap is taken in decimals, because in doubles 100.01 - 100.00 exceeds one cent.
+    """
+    gap = " - ".join(f"try_cast({figure} AS DECIMAL(37, 6))" for figure in (observed, expected))
+    holds = f"abs({gap}) <= {tolerance:f}" if tolerance else f"({observed}) = ({expected})"
     return Check(name, observed, expected, holds)
 
 
 def meets(figure: str, control_figure: str, tolerance: float = 0) -> Check:
     """A figure must agree with an optional control figure. Null skips the check; 0 does not."""
-    check = agrees(control_figure, F.col(figure), F.col(control_figure), tolerance)
-    return Check(check.name, check.observed, check.expected, check.expected.isNull() | check.holds)
+    check = agrees(control_figure, figure, control_figure, tolerance)
+    return replace(check, holds=f"{control_figure} IS NULL OR {check.holds}")
 
 
 def all_passed(checks: Iterable[Check]) -> Column:
     """Whether a row of figures passes every check."""
-    return reduce(operator.and_, (check.passed for check in checks))
+    return F.expr(" AND ".join(check.passed for check in checks))
 
 
 def outcomes(checks: Iterable[Check]) -> Column:
     """An array with the figures and verdict of each check; ``F.inline`` makes rows of it."""
-    return F.array(*(F.struct(*check.figures(), check.passed.alias("passed")) for check in checks))
+    structs = (f"struct({check.fields}, {check.passed} AS passed)" for check in checks)
+    return F.expr(f"array({', '.join(structs)})")
 
 
 def measure_keys(
@@ -80,13 +80,9 @@ def measure_keys(
     The figures are ``<prefix>_rows``; ``<prefix>_repeated_keys``, the rows beyond the first per
     key, with nulls equal to each other; and ``<prefix>_missing_<column>`` per required column.
     """
-    missing = [
-        F.count_if(is_missing(rows.schema[name])).alias(f"{prefix}_missing_{name}")
-        for name in required
-    ]
     per_key = rows.groupBy(*by, *keys).agg(
-        F.count("*").alias(f"{prefix}_rows"),
-        (F.count("*") - 1).alias(f"{prefix}_repeated_keys"),
-        *missing,
+        F.expr(f"count(*) AS {prefix}_rows"),
+        F.expr(f"count(*) - 1 AS {prefix}_repeated_keys"),
+        *(count_missing(rows.schema[name]).alias(f"{prefix}_missing_{name}") for name in required),
     )
     return per_key.drop(*keys)

@@ -10,12 +10,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.functions.money import sum_or_zero
-
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of ``tables``, matched by column name; columns that a table lacks are null."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+    """All rows of ``tables``, matched by column name; columns that a table lacks are null.
+
+    The columns are lined up first, which gives one flat union where chained ``unionByName`` calls
+    would give a nested plan that is slow to analyze.
+    """
+    named = [(table, table.columns) for table in tables]
+    names = dict.fromkeys(name for _, own in named for name in own)
+    lined_up = (
+        table.selectExpr(*(f"`{name}`" if name in own else f"NULL AS `{name}`" for name in names))
+        for table, own in named
+    )
+    return reduce(lambda top, bottom: top.union(bottom), lined_up)
 
 
 def measure(rows: DataFrame, by: Sequence[str], /, **values: Column | int) -> DataFrame:
@@ -29,9 +37,10 @@ def measure(rows: DataFrame, by: Sequence[str], /, **values: Column | int) -> Da
 def tally(by: Sequence[str], *measured: DataFrame) -> DataFrame:
     """One row per group found in any table, with every measure added up; 0 where it has none."""
     stacked = stack(measured)
-    totals = [
-        (F.count_if(name) if kind == "boolean" else sum_or_zero(name)).alias(name)
+    terms = {
+        name: f"int(`{name}`)" if kind == "boolean" else f"`{name}`"
         for name, kind in stacked.dtypes
         if name not in by
-    ]
+    }
+    totals = (F.expr(f"coalesce(sum({term}), 0) AS `{name}`") for name, term in terms.items())
     return stacked.groupBy(*by).agg(*totals)

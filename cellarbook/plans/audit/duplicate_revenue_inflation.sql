@@ -1,6 +1,6 @@
 -- Rows and revenue of the raw join beside those of the clean one.
 SELECT shop_id, period, count(*) AS raw_rows, n_products AS clean_rows,
-       coalesce(sum(round(nullif(price, 'NaN'::DOUBLE) * total_sales * 100)::HUGEINT), 0) / 100
+       coalesce(sum(round(if(isnan(price), NULL, price) * total_sales * 100)::HUGEINT), 0) / 100
            AS raw_revenue,
        clean.total_revenue AS clean_revenue, round(raw_revenue - clean_revenue, 2) AS inflation
 FROM (SELECT *, id_web AS sku FROM bridge_export)

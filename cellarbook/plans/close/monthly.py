@@ -40,7 +40,7 @@ def run_close(
         stages.measure_revenue(lines),
         stages.measure_lists(lines, segmented),
     ]
-    verdicts = materialize(judge(measured, expected, stages.checks_by_stage()))
+    verdicts = materialize(judge(measured, expected, stages.CHECKS_BY_STAGE))
     result = CloseResult(passing(segmented, verdicts), verdicts)
     outputs.write(result.products, result.failed_checks(), month)
     return result

@@ -6,13 +6,20 @@ A snapshot that fails a stage keeps its rows up to that stage and is left out of
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.plans.close.outputs import Outputs
-from cellarbook.plans.close.verdicts import CloseResult, judge, measured_so_far, passing
+from cellarbook.plans.close.verdicts import (
+    CloseResult,
+    failures_of_failed_stage,
+    judge,
+    measured_so_far,
+    passing,
+)
 from cellarbook.plans.quality import stages
 from cellarbook.plans.reconcile.cleaning import clean_export
 from cellarbook.plans.reconcile.merging import merge_exports
@@ -52,6 +59,7 @@ def run_close_in_stages(
     exports: Exports,
     expected: DataFrame | None,
     outputs: Outputs,
+    month: date | None = None,
     run_id: str | None = None,
     due: DataFrame | None = None,
     on_stage: Callable[[str], None] = lambda stage: None,
@@ -62,14 +70,16 @@ def run_close_in_stages(
     snapshots that must be judged even if they have no rows. ``on_stage`` is told of every stage
     once it is stored and checked.
     """
+    if month is not None:
+        exports = exports.where(F.col("period") == month)
     progress = _Progress(outputs, run_id or uuid.uuid4().hex)
-    all_checks = stages.checks_by_stage()
+    all_checks = stages.CHECKS_BY_STAGE
 
     def check(stage: str, *measured: DataFrame) -> DataFrame:
         reached = list(all_checks)[: list(all_checks).index(stage) + 1]
         judged = judge(list(measured), expected, {name: all_checks[name] for name in reached})
-        own_failures = F.filter("failures", lambda failure: failure.stage == F.col("failed_stage"))
-        stored = progress.store(f"verdicts/{stage}", judged.withColumn("failures", own_failures))
+        judged = judged.withColumn("failures", failures_of_failed_stage())
+        stored = progress.store(f"verdicts/{stage}", judged)
         on_stage(stage)
         return stored
 
@@ -94,7 +104,7 @@ def run_close_in_stages(
     verdicts = check("segments", measured_so_far(verdicts), stages.measure_lists(lines, segmented))
 
     result = CloseResult(passing(segmented, verdicts), verdicts)
-    steps = outputs.steps(result.products, result.failed_checks(), month=None)
+    steps = outputs.steps(result.products, result.failed_checks(), month)
     run_together(outputs.spark, *(partial(progress.once, *step) for step in steps.items()))
     return result
 

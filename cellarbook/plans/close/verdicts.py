@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.operators.checks import Check
@@ -20,17 +20,26 @@ def judge(
 ) -> DataFrame:
     """Per snapshot: its figures, all its ``failures``, and the first ``failed_stage`` or null."""
     failures = [
-        F.when(~check.passed, F.struct(F.lit(stage).alias("stage"), *check.figures()))
+        f"CASE WHEN NOT {check.passed} THEN struct('{stage}' AS stage, {check.fields}) END"
         for stage, of_stage in checks.items()
         for check in of_stage
     ]
     return (
         figures_with_expected(measured, expected)
-        .withColumn("failures", F.array_compact(F.array(*failures)))
+        .withColumn("failures", F.expr(f"array_compact(array({', '.join(failures)}))"))
         .withColumn("failed_stage", F.get("failures", 0).stage)
     )
 
 
+def failures_of_failed_stage() -> Column:
+    """The failures at which a snapshot stops. Later ones are often just their consequences."""
+    return F.filter("failures", lambda failure: failure.stage == F.col("failed_stage"))
+
+
+def _plain_number(figure: Column) -> Column:
+    return F.call_function("format_number", figure, F.lit("0.######"))
+
+
 def measured_so_far(verdicts: DataFrame) -> DataFrame:
     """The figures behind ``verdicts``, ready to be tallied with those of a later stage."""
     control_figures = [name for name in EXPECTED_VALUES.names if name not in SNAPSHOT]
@@ -56,12 +65,12 @@ class CloseResult:
 
     def run_log(self) -> DataFrame:
         """One row per snapshot: whether it succeeded, or else where it stopped and why."""
-        sentences = F.transform(
-            F.filter("failures", lambda failure: failure.stage == F.col("failed_stage")),
-            lambda failure: F.format_string(
-                "%s is %s, expected %s", failure.check_name, failure.observed, failure.expected
-            ),
-        )
+
+        def describe(failure: Column) -> Column:
+            figures = (_plain_number(failure.observed), _plain_number(failure.expected))
+            return F.format_string("%s: found %s, expected %s", failure.check_name, *figures)
+
+        sentences = F.transform(failures_of_failed_stage(), describe)
         failed = F.col("failed_stage").isNotNull()
         return self.verdicts.select(
             *SNAPSHOT,

@@ -1,7 +1,6 @@
 """Conversion of delivered workbooks into raw CSV files, cell for cell."""
 
-import csv
-import io
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,21 +16,32 @@ from cellarbook.sources.tables import read_input, write_findings, write_monthly_
 from cellarbook.sources.task_files import file_content, task_folder
 from cellarbook.workspace import materialize, output_folder
 
+_NEEDS_QUOTES = re.compile(r'[",\r\n]')
+
 
 def _csv_name() -> Column:
-    period = F.col("period").cast("string")
-    name = F.format_string("period=%s/shop-%d-%s-%d.csv", period, "shop_id", "export_kind", "file_id")
-    return name.alias("csv_name")
+    parts = [F.col("period").cast("string"), "shop_id", "export_kind", "file_id"]
+    return F.format_string("period=%s/shop-%d-%s-%d.csv", *parts).alias("csv_name")
+
+
+def _csv_field(cell: xlsx.Cell | None) -> str:
+    text = cell[0] if cell else ""
+    return '"' + text.replace('"', '""') + '"' if _NEEDS_QUOTES.search(text) else text
 
 
 def _first_sheet_as_csv(content: bytes) -> bytes:
     """Cells keep their stored text, so a date stays a day number and a boolean is 1 or 0."""
     book = xlsx.Workbook(content)
-    rows = list(book.rows(book.sheets[0]))
-    places = range(max(max(cells, default=-1) for cells in rows) + 1)
-    text = io.StringIO()
-    csv.writer(text).writerows([cells[at][0] if at in cells else "" for at in places] for cells in rows)
-    return text.getvalue().encode()
+    records = []
+    for cells in book.rows(book.sheets[0]):
+        fields = [_csv_field(cells.get(at)) for at in range(max(cells, default=0) + 1)]
+        records.append((",".join(fields), len(fields)))
+    if not any(record for record, _ in records):
+        return b""
+    width = max(n_fields for _, n_fields in records)
+    # A lone empty field is quoted, because readers skip an empty line.
+    lines = ((record + "," * (width - n_fields)) or '""' for record, n_fields in records)
+    return "".join(f"{line}\n" for line in lines).encode()
 
 
 def convert_workbooks(files: DataFrame, folder: str) -> DataFrame:

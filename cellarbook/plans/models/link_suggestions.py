@@ -110,7 +110,7 @@ def follow_clues(clean: Exports) -> tuple[DataFrame, DataFrame]:
     pointers = lookup(_predicted_attributes(products), telling, keys)
     return (
         materialize(pointers.select(*SNAPSHOT_PRODUCT, "clue_no", "sku", "known_sku")),
-        products.where("is_merged").select(*SNAPSHOT_SKU),
+        products.where("is_merged").select(*SNAPSHOT_SKU).distinct(),
     )
 
 

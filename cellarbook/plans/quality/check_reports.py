@@ -28,16 +28,9 @@ def report_clean_checks(clean: Exports, snapshots: DataFrame) -> DataFrame:
     for kind, key in EXPORT_KEY.items():
         titles = [("unique", key), *(("not_null", name) for name in REQUIRED_COLUMNS[kind])]
         for (check_name, subject), check in zip(titles, clean_checks(kind), strict=True):
-            rows.append(
-                F.struct(
-                    F.lit(kind).alias("export_kind"),
-                    F.lit(check_name).alias("check_name"),
-                    F.lit(subject).alias("subject"),
-                    F.col(f"{kind}_rows").alias("n_rows"),
-                    check.observed.alias("n_bad"),
-                    check.passed.alias("passed"),
-                )
-            )
+            title = f"'{kind}' AS export_kind, '{check_name}' AS check_name, '{subject}' AS subject"
+            outcome = f"{kind}_rows AS n_rows, {check.observed} AS n_bad, {check.passed} AS passed"
+            rows.append(F.expr(f"struct({title}, {outcome})"))
     figures = tally(SNAPSHOT, *stages.measure_clean_exports(clean), snapshots)
     return figures.select(*SNAPSHOT, F.inline(F.array(*rows)))
 
@@ -55,7 +48,7 @@ def report_join_checks(
         F.col("merged_repeated_keys").alias("surplus_skus"),
         missing.alias("missing_values"),
         "expected_rows",
-        all_passed(stages.join_checks()).alias("passed"),
+        all_passed(stages.JOIN_CHECKS).alias("passed"),
     )
 
 
@@ -70,7 +63,7 @@ def report_revenue_checks(
         "n_negative",
         F.col("total_revenue").cast("double"),
         "expected_revenue",
-        all_passed(stages.revenue_checks()).alias("passed"),
+        all_passed(stages.REVENUE_CHECKS).alias("passed"),
     )
 
 
@@ -99,7 +92,7 @@ def report_segment_checks(
         "wrong_premium",
         "wrong_ordinary",
         "expected_premium",
-        all_passed(stages.segment_checks()).alias("passed"),
+        all_passed(stages.SEGMENT_CHECKS).alias("passed"),
     )
 
 
@@ -115,7 +108,7 @@ def report_leftover_lists(products: DataFrame, leftovers: DataFrame) -> DataFram
         (F.col("n_premium") + F.col("n_ordinary")).alias("n_listed"),
         "wrong_premium",
         "wrong_ordinary",
-        all_passed(stages.list_checks()).alias("passed"),
+        all_passed(stages.LIST_CHECKS).alias("passed"),
     )
 
 
@@ -141,7 +134,7 @@ def report_expected_values(segmented: DataFrame, expected: DataFrame) -> DataFra
     observed = measure(segmented, SNAPSHOT, rows=1, revenue=exact("revenue"), premium=is_premium)
     figures = tally(SNAPSHOT, observed, measure(expected, SNAPSHOT)).join(expected, SNAPSHOT)
     checks = [
-        agrees(metric, F.col(metric), F.col(f"expected_{metric}"), tolerance)
+        agrees(metric, metric, f"expected_{metric}", tolerance)
         for metric, tolerance in {"rows": 0, "revenue": ONE_CENT, "premium": 0}.items()
     ]
     return (

@@ -52,7 +52,7 @@ def estimate_distinct_keys(exports: Exports) -> DataFrame:
         .stacked()
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy(*month, "merge_group")
-        .agg(F.count("*").alias("n"), F.theta_sketch_agg("key", _SKETCH_BITS).alias("sketch"))
+        .agg(F.count("key").alias("n"), F.theta_sketch_agg("key", _SKETCH_BITS).alias("sketch"))
         .groupBy(*month)
         .agg(F.sum("n").alias("n_keyed_rows"), union.alias("sketch"))
     )

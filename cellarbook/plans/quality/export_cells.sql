@@ -2,7 +2,7 @@
 SELECT 'erp' AS export_kind, *
 FROM (
     SELECT src_row, shop_id, period, COLUMNS(* EXCLUDE (src_row, shop_id, period, landed_at))::TEXT
-    FROM (SELECT * REPLACE (nullif(price, 'NaN'::DOUBLE) + 0 AS price) FROM erp_export)
+    FROM (SELECT * REPLACE (if(isnan(price), NULL, price + 0) AS price) FROM erp_export)
 ) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (src_row, shop_id, period))))
 UNION ALL
 SELECT 'bridge', *
@@ -13,7 +13,7 @@ SELECT 'web', *
 FROM (
     SELECT src_row, shop_id, period, COLUMNS(* EXCLUDE (src_row, shop_id, period, landed_at))::TEXT
     FROM (
-        SELECT * REPLACE (nullif(average_rating, 'NaN'::DOUBLE) + 0 AS average_rating)
+        SELECT * REPLACE (if(isnan(average_rating), NULL, average_rating + 0) AS average_rating)
         FROM web_export
     )
 ) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (src_row, shop_id, period))))

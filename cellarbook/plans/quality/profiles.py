@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellarbook.functions.missing import all_missing, any_missing, is_missing
+from cellarbook.functions.missing import all_missing, any_missing, known_value
 from cellarbook.operators.tally import measure, stack, tally
 from cellarbook.plans.quality.stages import measure_inputs
 from cellarbook.plans.reconcile.cleaning import is_usable
@@ -75,7 +75,7 @@ def _distinct_values(rows: DataFrame, columns: StructType) -> DataFrame:
             part
             for number, field in enumerate(columns)
             if field.dataType == data_type
-            for part in (F.lit(number), F.when(~is_missing(field), F.col(field.name)))
+            for part in (F.lit(number), known_value(field))
         ]
         cells = F.stack(F.lit(len(pairs) // 2), *pairs).alias("column_no", "value")
         values = rows.select(*SNAPSHOT, cells).where(F.col("value").isNotNull())
@@ -88,11 +88,11 @@ def profile_columns(rows: DataFrame, columns: StructType) -> DataFrame:
     per_snapshot = rows.groupBy(*SNAPSHOT).agg(
         F.count("*").alias("n_rows"),
         F.count_if(all_missing(columns)).alias("n_blank_rows"),
-        F.array(*(F.count_if(is_missing(field)) for field in columns)).alias("missing"),
+        F.array(*(F.count(known_value(field)) for field in columns)).alias("known"),
     )
     counts = per_snapshot.select(
-        "period", "n_rows", "n_blank_rows", F.posexplode("missing").alias("column_no", "n_missing")
-    )
+        "period", "n_rows", "n_blank_rows", F.posexplode("known").alias("column_no", "n_known")
+    ).withColumn("n_missing", F.col("n_rows") - F.col("n_known"))
     by = ["period", "column_no"]
     figures = tally(
         by,

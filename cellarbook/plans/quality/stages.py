@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.money import ONE_CENT, exact, round_half_even, whole_cents
-from cellarbook.operators.checks import Check, agrees, is_zero, measure_keys, meets, not_empty
+from cellarbook.operators.checks import agrees, is_zero, measure_keys, meets, not_empty
 from cellarbook.operators.tally import measure, tally
 from cellarbook.plans.reconcile.cleaning import clean_checks, measure_clean
 from cellarbook.plans.segments.labels import ORDINARY, PREMIUM, with_segments
@@ -13,6 +13,44 @@ from cellarbook.sources.exports import Exports
 
 MERGED_REQUIRED_COLUMNS = ["product_id", "sku", "price", "total_sales"]
 
+# All three exports have rows.
+INPUT_CHECKS = [not_empty(f"{kind}_raw") for kind in EXPORT_KINDS]
+
+# Every web product merged exactly once, and completely. Counting rows is not enough, because a
+# lost product and a doubled one cancel out.
+JOIN_CHECKS = [
+    agrees("merged_rows", "merged_rows", "web_rows"),
+    is_zero("merged_repeated_keys"),
+    *(is_zero(f"merged_missing_{name}") for name in MERGED_REQUIRED_COLUMNS),
+    meets("merged_rows", "expected_rows"),
+]
+
+# Each line is price times units and not negative. A line of zero is fine.
+REVENUE_CHECKS = [
+    is_zero("n_mismatches"),
+    is_zero("n_negative"),
+    meets("total_revenue", "expected_revenue", ONE_CENT),
+]
+
+# No product is on the wrong list, and the two lists together hold every product.
+LIST_CHECKS = [
+    is_zero("wrong_premium"),
+    is_zero("wrong_ordinary"),
+    agrees("listed_rows", "n_premium + n_ordinary", "n_rows"),
+]
+
+# The prices vary enough to be scored, and the lists are right.
+SEGMENT_CHECKS = [not_empty("scored_prices"), *LIST_CHECKS, meets("n_premium", "expected_premium")]
+
+# The checks of the monthly close, in the order of its stages.
+CHECKS_BY_STAGE = {
+    "inputs": INPUT_CHECKS,
+    **{f"clean_{kind}": clean_checks(kind) for kind in EXPORT_KINDS},
+    "join": JOIN_CHECKS,
+    "revenue": REVENUE_CHECKS,
+    "segments": SEGMENT_CHECKS,
+}
+
 # Listed prices are matched with the products' prices at this many decimals.
 _PRICE_DECIMALS = 4
 
@@ -31,11 +69,6 @@ def measure_inputs(exports: Exports) -> list[DataFrame]:
     return [measure(rows, SNAPSHOT, **{f"{kind}_raw": 1}) for kind, rows in exports.items()]
 
 
-def input_checks() -> list[Check]:
-    """All three exports have rows."""
-    return [not_empty(f"{kind}_raw") for kind in EXPORT_KINDS]
-
-
 def measure_clean_exports(clean: Exports) -> list[DataFrame]:
     """Rows, repeated keys and missing values of each clean export."""
     return [measure_clean(kind, rows) for kind, rows in clean.items()]
@@ -46,19 +79,6 @@ def measure_join(merged: DataFrame) -> DataFrame:
     return measure_keys(merged, SNAPSHOT, ["sku"], MERGED_REQUIRED_COLUMNS, "merged")
 
 
-def join_checks() -> list[Check]:
-    """Every web product merged exactly once, and completely.
-
-    Counting rows is not enough, because a lost product and a doubled one cancel out.
-    """
-    return [
-        agrees("merged_rows", F.col("merged_rows"), F.col("web_rows")),
-        is_zero("merged_repeated_keys"),
-        *(is_zero(f"merged_missing_{name}") for name in MERGED_REQUIRED_COLUMNS),
-        meets("merged_rows", "expected_rows"),
-    ]
-
-
 def recomputed_revenue() -> Column:
     """A line's revenue worked out independently of the job, with halves rounded to even."""
     return round_half_even(F.col("price") * F.col("total_sales"), 2)
@@ -80,15 +100,6 @@ def measure_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
-def revenue_checks() -> list[Check]:
-    """Each line is price times units and not negative. A line of zero is fine."""
-    return [
-        is_zero("n_mismatches"),
-        is_zero("n_negative"),
-        meets("total_revenue", "expected_revenue", ONE_CENT),
-    ]
-
-
 def measure_lists(products: DataFrame, lists: DataFrame) -> DataFrame:
     """Compare ``lists`` (rows with a ``segment``) with segments recomputed from ``products``.
 
@@ -116,29 +127,3 @@ def measure_lists(products: DataFrame, lists: DataFrame) -> DataFrame:
         F.when(F.col("n_premium") > 0, F.col("due_ordinary")).alias("wrong_premium"),
         F.when(F.col("n_ordinary") > 0, F.col("due_premium")).alias("wrong_ordinary"),
     )
-
-
-def list_checks() -> list[Check]:
-    """No product is on the wrong list, and the two lists together hold every product."""
-    n_listed = F.col("n_premium") + F.col("n_ordinary")
-    return [
-        is_zero("wrong_premium"),
-        is_zero("wrong_ordinary"),
-        agrees("listed_rows", n_listed, F.col("n_rows")),
-    ]
-
-
-def segment_checks() -> list[Check]:
-    """The prices vary enough to be scored, and the lists are right."""
-    return [not_empty("scored_prices"), *list_checks(), meets("n_premium", "expected_premium")]
-
-
-def checks_by_stage() -> dict[str, list[Check]]:
-    """The checks of the monthly close, in the order of its stages."""
-    return {
-        "inputs": input_checks(),
-        **{f"clean_{kind}": clean_checks(kind) for kind in EXPORT_KINDS},
-        "join": join_checks(),
-        "revenue": revenue_checks(),
-        "segments": segment_checks(),
-    }

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.operators.tally import stack
-from cellarbook.schemas import EXPORT_KINDS, NEEDED_COLUMNS, SNAPSHOT
-from cellarbook.sources.tables import read_input
+from cellarbook.schemas import EXPECTED_VALUES, EXPORT_KINDS, NEEDED_COLUMNS, SNAPSHOT
+from cellarbook.sources import filesystem
+from cellarbook.sources.tables import no_rows, read_input
 
 
 class Exports(NamedTuple):
@@ -58,5 +59,7 @@ def read_exports(spark: SparkSession, data_dir: str) -> Exports:
 
 
 def read_expected_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The optional control figures that staff entered, one row per snapshot that has any."""
+    """The control figures that staff entered, one row per snapshot. The table is optional."""
+    if not filesystem.exists(spark, f"{data_dir}/expected_values.parquet"):
+        return no_rows(spark, EXPECTED_VALUES)
     return read_input(spark, data_dir, "expected_values").distinct()

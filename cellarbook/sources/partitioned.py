@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from cellarbook.operators.joins import lookup
 from cellarbook.sources import filesystem
-from cellarbook.sources.tables import write_table
+from cellarbook.sources.tables import no_rows, write_table
 
 
 @dataclass(frozen=True)
@@ -28,8 +28,7 @@ class PartitionedTable:
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written has no rows."""
         if not filesystem.exists(self.spark, self.path):
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
         return rows if partitions is None else rows.where(F.col(self.partition_by).isin(partitions))
 
@@ -67,6 +66,6 @@ class PartitionedTable:
         partitions = self.partitions_of(keys) if partitions is None else partitions
         kept = lookup(self.read(partitions), keys, keys.columns, "left_anti")
         written = self.overwrite_partitions(kept.unionByName(rows.select(*self.schema.names)))
-        no_rows = rows.select(*self.schema.names).drop(self.partition_by).limit(0)
         for emptied in set(partitions) - set(written):
-            write_table(no_rows, f"{self.path}/{self.partition_by}={emptied}")
+            content = no_rows(self.spark, self.schema).drop(self.partition_by)
+            write_table(content, f"{self.path}/{self.partition_by}={emptied}")

@@ -6,6 +6,7 @@ added to a log of received rows, and the snapshots that it touches are worked ou
 """
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,7 @@ class SnapshotView:
     name: str
     schema: StructType
     derive: Callable[[DataFrame], DataFrame]
+    reads_lines_twice: bool = False
 
     def table(self, spark: SparkSession, folder: str) -> PartitionedTable:
         """The view's table under ``folder``."""
@@ -58,7 +60,8 @@ class SnapshotView:
         months = received.append(batch)
         touched = batch.select(*SNAPSHOT).distinct()
         exports = Exports.from_stacked(lookup(received.read(months), touched, SNAPSHOT, "left_semi"))
-        with cached(reconcile(exports)) as lines:
+        lines = reconcile(exports)
+        with cached(lines) if self.reads_lines_twice else nullcontext():
             self.table(spark, folder).replace(touched, self.derive(lines), months)
 
     def maintain(self, feeds: Exports, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
@@ -85,6 +88,7 @@ PREMIUM_VIEW = SnapshotView(
     "premium_products",
     subset(SEGMENT_LIST, *SNAPSHOT_PRODUCT, "sku", "product_name", "price", "z_score"),
     lambda lines: with_segments(lines).where(F.col("segment") == PREMIUM),
+    reads_lines_twice=True,
 )
 
 

@@ -1,6 +1,8 @@
 """Comparing Spark results with what DuckDB computes from the same tables."""
 
 import math
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -40,7 +42,8 @@ def _in_order(table: pa.Table) -> list[dict]:
 def _same_value(name: str, found, wanted) -> bool:
     if name in _APPROXIMATE and None not in (found, wanted):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=_APPROXIMATE[name])
-    return found == wanted
+    both_nan = all(isinstance(value, float) and math.isnan(value) for value in (found, wanted))
+    return both_nan or found == wanted
 
 
 def assert_same_table(found: pa.Table, wanted: pa.Table) -> None:
@@ -56,3 +59,8 @@ def assert_same_table(found: pa.Table, wanted: pa.Table) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """A Spark result equals that of ``sql`` over the same tables."""
     assert_same_table(result.toArrow(), run_sql(sql, data_dir))
+
+
+def assert_rows(result: DataFrame, wanted: Iterable[tuple]) -> None:
+    """A Spark result has just these rows, in any order."""
+    assert Counter(map(tuple, result.collect())) == Counter(map(tuple, wanted))
