@@ -42,7 +42,7 @@ STREAMS = {
 
 
 def reports() -> dict[str, Callable[..., DataFrame]]:
-    """The entry points in ``cellarbook.plans``: functions of (spark, data_dir) other than loaders."""
+    """The entry points in ``cellarbook.plans``: functions of (spark, data_dir), bar loaders."""
     found = {}
     for info in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(info.name)
@@ -59,7 +59,8 @@ def _publish_if_configured(outputs: Outputs, expected: DataFrame | None) -> None
 
 
 def _close(spark: SparkSession, options: argparse.Namespace) -> int:
-    exports, expected = read_exports(spark, options.input), read_expected_values(spark, options.input)
+    exports = read_exports(spark, options.input)
+    expected = read_expected_values(spark, options.input)
     outputs = Outputs(spark, options.output, options.workbooks)
     month = newest_month(exports) if options.newest else options.month
     if options.run_id:

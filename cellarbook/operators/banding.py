@@ -49,7 +49,7 @@ def _histogram(counts: DataFrame, by: Sequence[str], resolution: float, bins: in
     own_bin = F.when(alone, x).alias("own_bin")
     shared_bin = F.when(~alone, F.floor((x - lowest) / width)).alias("shared_bin")
     return (
-        lookup(counts, ranges, by)
+        lookup(counts, ranges, by, "left")
         .groupBy(*by, own_bin, shared_bin)
         .agg(
             F.min(x).alias("start"),

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellarbook.operators.joins import never_broadcast
+
 
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], n: int, rank_as: str
@@ -35,4 +37,5 @@ def one_to_one(
     complete = links.dropna(subset=[left_key, right_key])
     owners = complete.groupBy(*by, right_key).agg(F.min(left_key).alias(left_key))
     earliest = keep_first(complete, [*by, left_key], [row_id])
-    return earliest.join(owners, [*by, left_key, right_key], "left_semi").select(*links.columns)
+    kept = earliest.join(never_broadcast(owners), [*by, left_key, right_key], "left_semi")
+    return kept.select(*links.columns)

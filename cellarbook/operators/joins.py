@@ -16,6 +16,14 @@ _SALTS = 1024
 _BLOCK_BITS = 10
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a join side that has about as many rows as the other, so that a broadcast cannot pay.
+
+    Spark judges size from compressed files, and may take a million such rows for a small table.
+    """
+    return table.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key.
 
@@ -42,7 +50,8 @@ def bridge_join(
     ``left`` and ``bridge`` are unique on ``left_key`` and ``right`` on ``right_key``. Any number
     of left rows may map to one right row. Null ids and unmatched rows drop out.
     """
-    return lookup(left.join(bridge, [*by, left_key]), right, [*by, right_key])
+    mapped = left.join(never_broadcast(bridge), [*by, left_key])
+    return lookup(mapped, never_broadcast(right), [*by, right_key])
 
 
 def with_group_values(
@@ -67,7 +76,8 @@ def with_group_values(
     renamed = {key: f"_group_{key}" for key in ["_salt", *by]}
     per_salt = groups.withColumn("_salt", F.explode("_salt")).withColumnsRenamed(renamed)
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return salted.join(per_salt, same_group).drop("_salt", *renamed.values())
+    # Every row has a match. The join is an outer one so that Spark never broadcasts the rows.
+    return salted.join(per_salt, same_group, "left").drop("_salt", *renamed.values())
 
 
 def split_by_size(

@@ -38,7 +38,7 @@ def running_sums_by_chunk(
         name: F.coalesce(name, F.lit(0)) + F.sum(value).over(inside)
         for name, value in values.items()
     }
-    return rows.join(carried, [*by, *chunk]).withColumns(sums)
+    return rows.join(carried, [*by, *chunk], "left").withColumns(sums)
 
 
 def running_sums(

@@ -83,7 +83,8 @@ def find_odd_twins(web: DataFrame) -> DataFrame:
         .when(F.col("n_attachments") > 1, "several_twins")
     )
     figures = pairs.drop(*SNAPSHOT_SKU).columns
-    return pairs.where(finding.isNotNull()).select(*SNAPSHOT_SKU, finding.alias("finding"), *figures)
+    judged = pairs.select(*SNAPSHOT_SKU, finding.alias("finding"), *figures)
+    return judged.dropna(subset="finding")
 
 
 def quarantine_dropped_rows(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarbook.functions.money import exact
-from cellarbook.operators.joins import lookup
+from cellarbook.operators.joins import lookup, never_broadcast
 from cellarbook.plans.reconcile.cleaning import load_clean
 from cellarbook.plans.reconcile.merging import mappings, web_products
 from cellarbook.plans.reconcile.revenue import load_revenue
@@ -13,11 +13,12 @@ from cellarbook.sources.exports import Exports
 
 
 def trace_erp_products(clean: Exports) -> DataFrame:
-    """Every clean ERP row with its mapped ``sku``, and whether it ``is_mapped`` and ``is_merged``."""
+    """Every clean ERP row with its mapped ``sku`` and the flags ``is_mapped`` and ``is_merged``."""
     bridge = mappings(clean.bridge).withColumn("is_mapped", F.lit(True))
     online = clean.web.select(*SNAPSHOT_SKU, F.lit(True).alias("is_merged"))
-    mapped = clean.erp.join(bridge, SNAPSHOT_PRODUCT, "left")
-    return lookup(mapped, online, SNAPSHOT_SKU, "left").fillna(False, ["is_mapped", "is_merged"])
+    mapped = clean.erp.join(never_broadcast(bridge), SNAPSHOT_PRODUCT, "left")
+    traced = lookup(mapped, never_broadcast(online), SNAPSHOT_SKU, "left")
+    return traced.fillna(False, ["is_mapped", "is_merged"])
 
 
 def trace_web_products(clean: Exports) -> DataFrame:
@@ -30,14 +31,14 @@ def trace_web_products(clean: Exports) -> DataFrame:
     priced_product = F.when(F.col("price").isNotNull(), F.col("product_id"))
     per_sku = (
         mappings(clean.bridge)
-        .join(prices, SNAPSHOT_PRODUCT, "left")
+        .join(never_broadcast(prices), SNAPSHOT_PRODUCT, "left")
         .groupBy(*SNAPSHOT_SKU)
         .agg(
             F.min("product_id").alias("mapped_product_id"),
             F.min_by("price", priced_product).alias("price"),
         )
     )
-    return web_products(clean.web).join(per_sku, SNAPSHOT_SKU, "left")
+    return web_products(clean.web).join(never_broadcast(per_sku), SNAPSHOT_SKU, "left")
 
 
 def find_unmatched_web_products(clean: Exports) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.money import exact, line_revenue, round_half_even, whole_cents
 from cellarbook.functions.months import is_late
-from cellarbook.operators.joins import lookup
+from cellarbook.operators.joins import lookup, never_broadcast
 from cellarbook.operators.tally import measure, tally
 from cellarbook.plans.reconcile.cleaning import clean_exports, strict_bridge
 from cellarbook.plans.reconcile.merging import mappings, merge_exports
@@ -32,7 +32,7 @@ def measure_raw_join(exports: Exports) -> list[DataFrame]:
         F.max(F.abs(F.col("total_sales").cast("double"))).alias("most_units"),
     )
     per_product = (
-        lookup(links, per_sku, SNAPSHOT_SKU)
+        lookup(links, never_broadcast(per_sku), SNAPSHOT_SKU)
         .groupBy(*SNAPSHOT_PRODUCT)
         .agg(
             F.sum("n_matches").alias("n_matches"),
@@ -41,7 +41,7 @@ def measure_raw_join(exports: Exports) -> list[DataFrame]:
         )
     )
     prices = exports.erp.select(*SNAPSHOT_PRODUCT, F.nanvl("price", F.lit(None)).alias("price"))
-    matched = materialize(lookup(prices, per_product, SNAPSHOT_PRODUCT))
+    matched = materialize(lookup(prices, never_broadcast(per_product), SNAPSHOT_PRODUCT))
     cents = whole_cents(F.col("price"))
     is_exact = (cents / 100 == F.col("price")) & (F.abs(cents) * F.col("most_units") < _EXACT_CENTS)
     revenue = F.when(is_exact, exact("price") * F.col("units"))
@@ -61,7 +61,7 @@ def _measure_rounded_matches(prices: DataFrame, links: DataFrame, web: DataFrame
         .agg(F.count("*").alias("n_links"))
     )
     sales_met = (
-        lookup(own_links, sales, SNAPSHOT_SKU)
+        lookup(own_links, never_broadcast(sales), SNAPSHOT_SKU)
         .groupBy(*SNAPSHOT_PRODUCT, "total_sales")
         .agg(F.sum(F.col("n_links") * F.col("n_sales")).alias("n_sales"))
     )
@@ -72,7 +72,8 @@ def _measure_rounded_matches(prices: DataFrame, links: DataFrame, web: DataFrame
 
 def compare_with_raw_join(exports: Exports) -> DataFrame:
     """Per snapshot with a raw match: rows and revenue with and without cleaning."""
-    figures = tally(SNAPSHOT, *measure_raw_join(exports), measure_lines(reconcile(exports), "clean"))
+    cleaned = measure_lines(reconcile(exports), "clean")
+    figures = tally(SNAPSHOT, *measure_raw_join(exports), cleaned)
     raw, clean = F.col("raw_revenue"), F.col("clean_revenue")
     return figures.where(F.col("raw_rows") > 0).select(
         *SNAPSHOT,

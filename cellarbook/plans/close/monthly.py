@@ -34,7 +34,7 @@ def run_close(
     lines = materialize(revenue_lines(merge_exports(clean)))
     segmented = materialize(with_segments(lines))
     measured = [
-        *stages.measure_inputs(exports),
+        stages.measure_inputs(exports),
         *stages.measure_clean_exports(clean),
         stages.measure_join(lines),
         stages.measure_revenue(lines),

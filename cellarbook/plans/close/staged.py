@@ -87,7 +87,7 @@ def run_close_in_stages(
         needed = rows.select("src_row", *SNAPSHOT, *NEEDED_COLUMNS[kind].names)
         return progress.store(f"clean_{kind}", passing(clean_export(kind, needed), verdicts))
 
-    verdicts = check("inputs", *stages.measure_inputs(exports), *([] if due is None else [due]))
+    verdicts = check("inputs", stages.measure_inputs(exports), *([] if due is None else [due]))
 
     cleanings = [partial(store_clean, kind, rows, verdicts) for kind, rows in exports.items()]
     clean = Exports(*run_together(outputs.spark, *cleanings))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.operators.components import EDGES_PER_TASK, connected_components
-from cellarbook.operators.joins import lookup
+from cellarbook.operators.joins import lookup, never_broadcast
 from cellarbook.plans.reconcile.cleaning import clean_export
 from cellarbook.schemas import SHOP_PRODUCT
 from cellarbook.sources.tables import read_input
@@ -22,7 +22,7 @@ def group_linked_products(clean_bridge: DataFrame, task_limit: int = EDGES_PER_T
     links = materialize(clean_bridge.select(*SHOP_PRODUCT, "id_web").distinct())
     linked = links.where(F.col("id_web").isNotNull())
     owners = linked.groupBy(*shop_sku).agg(F.min("product_id").alias("owner"))
-    edges = lookup(linked, owners, shop_sku)
+    edges = lookup(linked, never_broadcast(owners), shop_sku)
     labels = connected_components(edges, ["shop_id"], "product_id", "owner", task_limit)
 
     # Each product counts the SKUs that it owns, so a group's sum counts every SKU once.
@@ -39,7 +39,7 @@ def group_linked_products(clean_bridge: DataFrame, task_limit: int = EDGES_PER_T
     groups = products.groupBy("shop_id", "group_id").agg(
         F.count("*").alias("n_products"), F.sum("owned").alias("n_skus")
     )
-    return lookup(products, groups, ["shop_id", "group_id"]).select(
+    return lookup(products, never_broadcast(groups), ["shop_id", "group_id"], "left").select(
         *SHOP_PRODUCT, "group_id", "n_products", "n_skus"
     )
 

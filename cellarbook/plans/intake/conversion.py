@@ -14,7 +14,7 @@ from cellarbook.sources.csv_deliveries import split_rows
 from cellarbook.sources.deliveries import UNREADABLE, distinct_deliveries, exports_not_sent
 from cellarbook.sources.tables import read_input, write_findings, write_monthly_csv
 from cellarbook.sources.task_files import file_content, task_folder
-from cellarbook.workspace import materialize, output_folder
+from cellarbook.workspace import materialize, output_folder, spread_over_cores
 
 _NEEDS_QUOTES = re.compile(r'[",\r\n]')
 
@@ -69,7 +69,7 @@ def convert_workbooks(files: DataFrame, folder: str) -> DataFrame:
             yield kept.append_column("damage", pa.array(damage, pa.string()))
 
     result = schema_of(subset(DELIVERY_COLUMNS, *DELIVERY), csv_name=TEXT, damage=TEXT)
-    return materialize(named.mapInArrow(convert_batches, result))
+    return materialize(spread_over_cores(named, "file_id").mapInArrow(convert_batches, result))
 
 
 def describe_converted(converted: DataFrame, folder: str) -> DataFrame:
@@ -99,7 +99,8 @@ def convert_workbooks_to_csv(
     Unreadable workbooks and exports that were never sent are listed in ``delivery_problems``.
     """
     folder = output_folder(spark, output_dir)
-    converted = convert_workbooks(read_input(spark, data_dir, "workbook_files"), f"{folder}/raw_csv")
+    files = read_input(spark, data_dir, "workbook_files")
+    converted = convert_workbooks(files, f"{folder}/raw_csv")
     unreadable = converted.dropna(subset="damage").select(
         *DELIVERY, F.lit(UNREADABLE).alias("fault"), F.col("damage").alias("detail")
     )

@@ -8,6 +8,7 @@ from cellarbook.plans.intake.typed_rows import load_csv_files
 from cellarbook.schemas import DELIVERY, NEEDED_COLUMNS
 from cellarbook.sources.csv_deliveries import csv_records, file_header, split_rows
 from cellarbook.sources.deliveries import BAD_VALUE, MISSING_COLUMN, RAGGED
+from cellarbook.workspace import spread_over_cores
 
 # A superfluous leading zero marks a code such as a SKU, which a number type would damage.
 _INTEGER = r"-?(?:0|[1-9][0-9]{0,17})"
@@ -48,7 +49,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     Spark's own inference finds one schema for all files together, which hides the drift that this
     is meant to show.
     """
-    rows = split_rows(files.withColumn("header", file_header()))
+    rows = split_rows(spread_over_cores(files, "file_id").withColumn("header", file_header()))
     well_formed = F.when(F.array_size("cells") == F.array_size("header"), F.col("cells"))
     value = F.col("value")
     shape = F.coalesce(

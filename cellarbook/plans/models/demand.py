@@ -5,12 +5,14 @@ products in that month. Dividing the season out lets every earlier month inform
 repeating last month's figure would pass on its noise and its season.
 """
 
+from dataclasses import dataclass
 from datetime import date
 from statistics import mean, median
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarbook.functions.money import sum_or_zero
 from cellarbook.plans.models.evaluation import report_error
 from cellarbook.plans.reconcile.cleaning import clean_export
 from cellarbook.schemas import SNAPSHOT_SKU
@@ -25,49 +27,72 @@ MONTHLY_DECAY = 0.9
 PRIOR_MONTHS = 0.05
 
 
-def expected_season(seasons: dict[date, float], target: date) -> float:
-    """The season of ``target``: halfway between the latest month and what is usual for it.
+@dataclass(frozen=True)
+class Market:
+    """What all products have in common: each month's season, and the median product's level."""
+
+    seasons: dict[date, float]
+    median_level: float
+
+    def season_of(self, period: str) -> Column:
+        """The season of each row's month; null for a month that was not learned from."""
+        pairs = F.create_map(*(F.lit(part) for pair in self.seasons.items() for part in pair))
+        return F.try_element_at(pairs.cast("map<date, double>"), period)
+
+    def expected_season(self, target: date) -> float:
+        """The season of ``target``: halfway between the latest month and what is usual for it.
+
+        What is usual is the same calendar month in earlier years, or else the median month.
+        """
+        if not self.seasons:
+            return 0.0
+        alike = [season for month, season in self.seasons.items() if month.month == target.month]
+        return mean([self.seasons[max(self.seasons)], median(alike or self.seasons.values())])
 
-    What is usual is the same calendar month in earlier years, or else the median month.
-    """
-    if not seasons:
-        return 0.0
-    same_month = [season for month, season in seasons.items() if month.month == target.month]
-    return mean([seasons[max(seasons)], median(same_month or seasons.values())])
 
+def _units_sold() -> Column:
+    """Negative sales are returns or mistakes, and say nothing about demand."""
+    return F.when(F.col("total_sales") >= 0, F.col("total_sales"))
 
-def forecast_latest_month(sales: DataFrame) -> DataFrame:
-    """Forecast the clean web rows of the latest period from all earlier ones. Reads ``sales`` twice.
+
+def learn_market(history: DataFrame) -> Market:
+    """Learn the seasons from clean web rows. Only one row per month leaves the cluster."""
+    months = history.groupBy("period").agg(
+        F.avg(_units_sold()).alias("season"),
+        F.percentile_approx(_units_sold(), 0.5).alias("median_units"),
+    )
+    selling = months.where(F.col("season") > 0).collect()
+    levels = [month.median_units / month.season for month in selling]
+    return Market({month.period: month.season for month in selling}, median(levels or [0.0]))
+
+
+def forecast_month(sales: DataFrame, target: date) -> DataFrame:
+    """Forecast the clean web rows of ``target`` from earlier months alone. Reads ``sales`` twice.
 
     ``baseline_units`` is the simple guess: the product's last known figure, or 0.
     """
-    sold = F.when(F.col("total_sales") >= 0, F.col("total_sales"))
-    per_month = sales.groupBy("period").agg(
-        F.avg(sold).alias("season"), F.percentile_approx(sold, 0.5).alias("typical")
-    )
-    months = sorted(per_month.collect(), key=lambda month: month.period)
-    target = months[-1].period if months else date.max
-    known = [month for month in months[:-1] if month.season]
-    seasons = {month.period: month.season for month in known}
-    prior_weight = PRIOR_MONTHS * median(seasons.values() or [1.0])
-    prior_level = median([month.typical / month.season for month in known] or [0.0])
-
-    season_of = F.create_map(*(F.lit(part) for pair in seasons.items() for part in pair))
-    season = F.try_element_at(season_of.cast("map<date, double>"), "period")
-    weight = F.when(sold.isNotNull(), F.pow(MONTHLY_DECAY, F.months_between(F.lit(target), "period")))
-    is_target = F.col("period") == target
-    earlier_figure = F.when(~is_target & F.col("total_sales").isNotNull(), F.col("period"))
-    products = sales.groupBy("shop_id", "sku").agg(
-        F.max("period").alias("period"),
-        F.max(F.when(is_target, F.col("total_sales"))).alias("actual_units"),
-        F.max_by("total_sales", earlier_figure).alias("baseline_units"),
-        F.sum(F.when(~is_target, weight * sold)).alias("units"),
-        F.sum(weight * season).alias("exposure"),
+    period, units = F.col("period"), F.col("total_sales")
+    market = learn_market(sales.where(period < target))
+    prior = PRIOR_MONTHS * median(market.seasons.values() or [1.0])
+
+    sold = F.when(period < target, _units_sold())
+    weight = F.when(sold.isNotNull(), F.pow(MONTHLY_DECAY, F.months_between(F.lit(target), period)))
+    weighted_units = sum_or_zero(weight * sold) + prior * market.median_level
+    weighted_seasons = sum_or_zero(weight * market.season_of("period")) + prior
+    forecast = F.round(weighted_units / weighted_seasons * market.expected_season(target), 3)
+    last_known = F.max_by(units, F.when((period < target) & units.isNotNull(), period))
+    return (
+        sales.where(period <= target)
+        .groupBy("shop_id", "sku")
+        .agg(
+            F.max(period).alias("period"),
+            F.max(F.when(period == target, units)).alias("actual_units"),
+            forecast.alias("forecast_units"),
+            F.coalesce(last_known, F.lit(0)).alias("baseline_units"),
+        )
+        .where(period == target)
+        .select(*SNAPSHOT_SKU, "actual_units", "forecast_units", "baseline_units")
     )
-    level = (F.col("units") + prior_weight * prior_level) / (F.col("exposure") + prior_weight)
-    forecast = (level * expected_season(seasons, target)).alias("forecast_units")
-    listed = products.where(is_target).fillna(0, ["baseline_units", "units", "exposure"])
-    return listed.select(*SNAPSHOT_SKU, "actual_units", forecast, "baseline_units")
 
 
 def forecast_units(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,7 +102,8 @@ def forecast_units(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     web = clean_export("web", read_input(spark, data_dir, "web_export"))
     sales = materialize(web.select(*SNAPSHOT_SKU, "total_sales"))
-    forecasts = materialize(forecast_latest_month(sales))
+    latest = sales.agg(F.max("period")).first()[0] or date.today()
+    forecasts = materialize(forecast_month(sales, latest))
     compared = map(F.col, ["actual_units", "forecast_units", "baseline_units"])
     report_error(forecasts, *compared, f"{output_folder(spark, output_dir)}/forecast_errors")
     return forecasts.drop("baseline_units")

@@ -13,11 +13,11 @@ A clue points to a listing only if exactly one in the snapshot has that attribut
 linear. How far each clue can be trusted is learned by trying it on the links that are known.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cellarbook.operators.dedup import keep_first
-from cellarbook.operators.joins import lookup
+from cellarbook.operators.joins import lookup, never_broadcast
 from cellarbook.plans.reconcile.cleaning import load_clean
 from cellarbook.plans.reconcile.merging import mappings
 from cellarbook.schemas import SHOP_PRODUCT, SNAPSHOT, SNAPSHOT_PRODUCT, SNAPSHOT_SKU
@@ -27,6 +27,8 @@ from cellarbook.workspace import materialize, output_folder
 
 CLUES = ["spelling", "history", "title", "sequence"]
 
+_ATTRIBUTE_KEYS = [*SNAPSHOT, "clue_no", "attribute"]
+
 # Neighbours are looked for within blocks of 2**12 product ids, which bounds the sorted group.
 _NEIGHBOURHOOD_BITS = 12
 
@@ -42,76 +44,77 @@ def _clue_rows(**attributes: Column) -> Column:
     return F.posexplode(F.array(*hashes)).alias("clue_no", "attribute")
 
 
-def _predicted_attributes(products: DataFrame) -> DataFrame:
-    """What each clue expects of a product's listing, never looking at the listing it merged with."""
-
-    def nearest(value: Column, window) -> tuple[Column, Column]:
-        return tuple(
-            F.last(value, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
-            for order in window
-        )
+def _nearest_on_each_side(value: Column, group: WindowSpec, order: str) -> list[Column]:
+    """The nearest non-null value before a row and the nearest after it, never the row's own."""
+    sides = (group.orderBy(order), group.orderBy(F.desc(order)))
+    frames = (side.rowsBetween(Window.unboundedPreceding, -1) for side in sides)
+    return [F.last(value, ignorenulls=True).over(frame) for frame in frames]
 
-    def both_ways(window, column: str):
-        return window.orderBy(column), window.orderBy(F.desc(column))
 
+def _with_other_month(products: DataFrame) -> DataFrame:
+    """Add the SKU and title of the product's last earlier link, or else of its next one."""
     link = F.when(F.col("is_merged"), F.struct("sku", "title"))
-    other_month = F.coalesce(*nearest(link, both_ways(Window.partitionBy(*SHOP_PRODUCT), "period")))
+    earlier, later = _nearest_on_each_side(link, Window.partitionBy(*SHOP_PRODUCT), "period")
+    return products.withColumn("other_month", F.coalesce(earlier, later))
 
-    block = Window.partitionBy(*SNAPSHOT, "block")
-    point = F.when(F.col("post_no").isNotNull(), F.struct("position", "post_no"))
-    below, above = nearest(point, both_ways(block, "product_id"))
+
+def _predicted_attributes(products: DataFrame) -> DataFrame:
+    """What each clue expects of a product's listing, without a look at the listing it has."""
+    position = F.col("product_id").cast("double")
+    point = F.when(F.col("post_no").isNotNull(), F.struct(position.alias("position"), "post_no"))
+    neighbourhood = Window.partitionBy(*SNAPSHOT, "block")
+    below, above = _nearest_on_each_side(point, neighbourhood, "product_id")
     step = F.try_divide(above.post_no - below.post_no, above.position - below.position)
-    placed = products.withColumns(
-        {
-            "block": F.shiftright("product_id", _NEIGHBOURHOOD_BITS),
-            "position": F.col("product_id").cast("double"),
-        }
-    )
-    expected = placed.withColumns(
-        {"then": other_month, "on_line": below.post_no + step * (F.col("position") - below.position)}
-    )
+    blocks = products.withColumn("block", F.shiftright("product_id", _NEIGHBOURHOOD_BITS))
+    expected = blocks.withColumn("on_line", below.post_no + step * (position - below.position))
     clues = _clue_rows(
         spelling=_plain_spelling("sku"),
-        history=F.col("then.sku"),
-        title=F.col("then.title"),
+        history=F.col("other_month.sku"),
+        title=F.col("other_month.title"),
         sequence=F.col("on_line"),
     )
     known_sku = F.when(F.col("is_merged"), F.col("sku")).alias("known_sku")
     return expected.select(*SNAPSHOT_PRODUCT, known_sku, clues).dropna(subset="attribute")
 
 
-def follow_clues(clean: Exports) -> tuple[DataFrame, DataFrame]:
-    """The listing (``sku``) that each clue gives each ERP product, and the SKUs already merged."""
-    listings = materialize(
-        clean.web.select(
-            *SNAPSHOT_SKU,
-            F.when(F.col("post_title").isNotNull(), F.xxhash64("post_title")).alias("title"),
-            F.regexp_substr("guid", F.lit(r"[0-9]+\z")).try_cast("double").alias("post_no"),
-            F.lit(True).alias("is_merged"),
-        )
-    )
-    mapped = clean.erp.select(*SNAPSHOT_PRODUCT).join(mappings(clean.bridge), SNAPSHOT_PRODUCT, "left")
-    products = materialize(lookup(mapped, listings, SNAPSHOT_SKU, "left"))
-
+def _telling_attributes(listings: DataFrame) -> DataFrame:
+    """The attributes that only one listing of a snapshot has, with that listing's ``sku``."""
     clues = _clue_rows(
         spelling=_plain_spelling("sku"),
         history=F.col("sku"),
         title=F.col("title"),
         sequence=F.col("post_no"),
     )
-    keys = [*SNAPSHOT, "clue_no", "attribute"]
-    telling = (
+    return (
         listings.select(*SNAPSHOT_SKU, clues)
         .dropna(subset="attribute")
-        .groupBy(*keys)
+        .groupBy(*_ATTRIBUTE_KEYS)
         .agg(F.min("sku").alias("sku"), F.count("*").alias("n_listings"))
         .where(F.col("n_listings") == 1)
     )
-    pointers = lookup(_predicted_attributes(products), telling, keys)
-    return (
-        materialize(pointers.select(*SNAPSHOT_PRODUCT, "clue_no", "sku", "known_sku")),
-        products.where("is_merged").select(*SNAPSHOT_SKU).distinct(),
+
+
+def _products_and_listings(clean: Exports) -> tuple[DataFrame, DataFrame]:
+    """The ERP products with the listing that they merge with, if any, and all web listings."""
+    listings = materialize(
+        clean.web.select(
+            *SNAPSHOT_SKU,
+            F.when(F.col("post_title").isNotNull(), F.xxhash64("post_title")).alias("title"),
+            F.regexp_substr("guid", F.lit(r"[0-9]+\z")).try_cast("double").alias("post_no"),
+            F.lit(True).alias("is_merged"),
+        )
     )
+    bridge = never_broadcast(mappings(clean.bridge))
+    mapped = clean.erp.select(*SNAPSHOT_PRODUCT).join(bridge, SNAPSHOT_PRODUCT, "left")
+    return materialize(lookup(mapped, never_broadcast(listings), SNAPSHOT_SKU, "left")), listings
+
+
+def follow_clues(products: DataFrame, listings: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The listing (``sku``) to which each clue points, for every product of ``snapshots``."""
+    products = lookup(_with_other_month(products), snapshots, SNAPSHOT, "left_semi")
+    telling = _telling_attributes(lookup(listings, snapshots, SNAPSHOT, "left_semi"))
+    pointers = lookup(_predicted_attributes(products), never_broadcast(telling), _ATTRIBUTE_KEYS)
+    return pointers.select(*SNAPSHOT_PRODUCT, "clue_no", "sku", "known_sku")
 
 
 def learn_reliability(pointers: DataFrame) -> DataFrame:
@@ -125,14 +128,14 @@ def learn_reliability(pointers: DataFrame) -> DataFrame:
     )
 
 
-def choose_links(pointers: DataFrame, reliability: DataFrame, merged_skus: DataFrame) -> DataFrame:
+def choose_links(pointers: DataFrame, reliability: DataFrame, free_skus: DataFrame) -> DataFrame:
     """The likeliest pairs of an unmatched product and an unmatched SKU, each used at most once.
 
     ``confidence`` is the chance that not all of the pair's ``clues`` are wrong.
     """
     unmatched = pointers.where(F.col("known_sku").isNull())
     pairs = (
-        lookup(unmatched, merged_skus, SNAPSHOT_SKU, "left_anti")
+        lookup(unmatched, free_skus, SNAPSHOT_SKU, "left_semi")
         # The table of reliabilities has one row per clue.
         .join(F.broadcast(reliability), "clue_no")
         .groupBy(*SNAPSHOT_PRODUCT, "sku")
@@ -146,10 +149,16 @@ def choose_links(pointers: DataFrame, reliability: DataFrame, merged_skus: DataF
 
 
 def suggest_links(clean: Exports, folder: str) -> DataFrame:
-    """Suggested links for clean exports. What was learned goes to ``clue_reliability``."""
-    pointers, merged_skus = follow_clues(clean)
+    """Suggested links for clean exports. What was learned goes to ``clue_reliability``.
+
+    Clues are followed, and judged, in the snapshots that have an unmatched listing to give away.
+    """
+    products, listings = _products_and_listings(clean)
+    taken = never_broadcast(products.where("is_merged").select(*SNAPSHOT_SKU).distinct())
+    free_skus = materialize(listings.select(*SNAPSHOT_SKU).join(taken, SNAPSHOT_SKU, "left_anti"))
+    pointers = materialize(follow_clues(products, listings, free_skus.drop("sku").distinct()))
     reliability = write_table(learn_reliability(pointers), f"{folder}/clue_reliability")
-    return choose_links(pointers, reliability, merged_skus)
+    return choose_links(pointers, reliability, free_skus)
 
 
 def suggest_missing_links(

@@ -9,9 +9,10 @@ from functools import partial
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarbook.operators.joins import lookup, never_broadcast
 from cellarbook.plans.audit.links import trace_web_products
 from cellarbook.plans.models.evaluation import report_error
 from cellarbook.plans.reconcile.cleaning import load_clean
@@ -28,17 +29,14 @@ FALLBACK_PRICE = 15.0
 # Estimates stay within these bounds, whatever words a title piles up.
 _PRICE_RANGE = (0.01, 1e9)
 
-
-def _title_words() -> Column:
-    title = F.lower(F.coalesce("product_name", F.lit("")))
-    return F.regexp_extract_all(title, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words")
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def _commonest_words(titles: DataFrame) -> list[str]:
     """The words of the most titles. Rarer ones are mostly house names, which don't carry over."""
-    counts = titles.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    commonest = counts.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
-    return [row.word for row in commonest.collect()]
+    words = titles.select(F.explode(F.array_distinct("words")).alias("word"))
+    commonest = words.groupBy("word").count().orderBy(F.desc("count"), "word")
+    return [row.word for row in commonest.take(VOCABULARY_SIZE)]
 
 
 def _fit(examples: DataFrame) -> LinearRegressionModel | None:
@@ -48,32 +46,40 @@ def _fit(examples: DataFrame) -> LinearRegressionModel | None:
     return regression.fit(examples)
 
 
-def with_estimated_price(products: DataFrame) -> DataFrame:
-    """Add ``estimated_price`` to rows with ``shop_id``, ``product_name`` and, if known, ``price``.
-
-    A title counts once per shop however many months list it. ``products`` is read twice.
-    """
-    fold = F.pmod(F.xxhash64("shop_id"), F.lit(FOLDS))
-    titles = materialize(
-        products.groupBy("shop_id", "product_name")
-        .agg(F.avg(F.log("price")).alias("log_price"))
-        .select("shop_id", "log_price", _title_words())
-    )
+def _price_titles(titles: DataFrame) -> DataFrame:
+    """Estimate each shop's ``title`` from its ``words``, by the model that left that shop out."""
     encoder = CountVectorizerModel.from_vocabulary(
         _commonest_words(titles) or [""], inputCol="words", outputCol="features", binary=True
     )
-    examples = encoder.transform(titles.dropna(subset="log_price"))
+    scored = encoder.transform(titles)
+    examples = scored.dropna(subset="log_price")
+    fold = F.pmod(F.xxhash64("shop_id"), F.lit(FOLDS))
     fits = [partial(_fit, examples.where(fold != held_out)) for held_out in range(FOLDS)]
 
-    scored = encoder.transform(products.select("*", _title_words()))
     estimate = F.lit(FALLBACK_PRICE)
-    for held_out, model in enumerate(run_together(products.sparkSession, *fits)):
+    for held_out, model in enumerate(run_together(titles.sparkSession, *fits)):
         if model is not None:
             scored = model.setPredictionCol(f"log_price_{held_out}").transform(scored)
             estimate = F.when(fold == held_out, F.exp(f"log_price_{held_out}")).otherwise(estimate)
     lowest, highest = map(F.lit, _PRICE_RANGE)
     bounded = F.least(F.greatest(estimate, lowest), highest)
-    return scored.select(*products.columns, bounded.alias("estimated_price"))
+    return scored.select("shop_id", "title", bounded.alias("estimated_price"))
+
+
+def with_estimated_price(products: DataFrame) -> DataFrame:
+    """Add ``estimated_price`` to rows with ``shop_id``, ``product_name`` and, if known, ``price``.
+
+    A title is learned from and priced once per shop, however many months list it. Prices that are
+    not positive teach nothing. ``products`` is read twice.
+    """
+    titled = products.withColumn("title", F.coalesce("product_name", F.lit("")))
+    titles = materialize(
+        titled.groupBy("shop_id", "title")
+        .agg(F.avg(F.log("price")).alias("log_price"))
+        .withColumn("words", F.regexp_extract_all(F.lower("title"), F.lit(_WORD), 0))
+    )
+    estimates = never_broadcast(_price_titles(titles))
+    return lookup(titled, estimates, ["shop_id", "title"], "left").drop("title")
 
 
 def estimate_price_from_title(

@@ -1,7 +1,8 @@
 -- The eleven checks of the clean exports, for every snapshot.
 WITH cells AS (
     SELECT shop_id, period, 'erp' AS export_kind,
-           unnest(['product_id', 'onsale_web', 'price', 'stock_quantity', 'stock_status']) AS subject,
+           unnest(['product_id', 'onsale_web', 'price', 'stock_quantity',
+                   'stock_status']) AS subject,
            unnest([product_id::TEXT, onsale_web::TEXT, price::TEXT, stock_quantity::TEXT,
                    stock_status]) AS cell
     FROM clean_erp

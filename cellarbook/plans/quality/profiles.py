@@ -21,7 +21,7 @@ CANDIDATE_KEYS = {
 
 def count_stages(exports: Exports, segmented: DataFrame) -> DataFrame:
     """Per snapshot: the rows at every stage from the raw exports to the two segments."""
-    measured = measure_inputs(exports)
+    measured = [measure_inputs(exports)]
     for kind, rows in exports.items():
         kept_keys = rows.where(is_usable(kind)).select(*SNAPSHOT, EXPORT_KEY[kind]).distinct()
         measured.append(measure(kept_keys, SNAPSHOT, **{f"{kind}_clean": 1}))

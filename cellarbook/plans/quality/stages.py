@@ -64,9 +64,10 @@ def figures_with_expected(measured: list[DataFrame], expected: DataFrame | None)
     return figures.withColumns({field.name: F.lit(None).cast(field.dataType) for field in unknown})
 
 
-def measure_inputs(exports: Exports) -> list[DataFrame]:
+def measure_inputs(exports: Exports) -> DataFrame:
     """The raw rows of each export, as ``erp_raw``, ``bridge_raw`` and ``web_raw``."""
-    return [measure(rows, SNAPSHOT, **{f"{kind}_raw": 1}) for kind, rows in exports.items()]
+    counted = (measure(rows, SNAPSHOT, **{f"{kind}_raw": 1}) for kind, rows in exports.items())
+    return tally(SNAPSHOT, *counted)
 
 
 def measure_clean_exports(clean: Exports) -> list[DataFrame]:

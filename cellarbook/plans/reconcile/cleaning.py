@@ -38,7 +38,7 @@ def clean_export(kind: str, rows: DataFrame) -> DataFrame:
     keys = [*SNAPSHOT, EXPORT_KEY[kind]]
     present = set(rows.columns) - set(keys)
     others = [name for name in BUSINESS_COLUMNS[kind].names if name in present]
-    usable = rows.where(is_usable(kind)).select(*keys, "src_row", *others)
+    usable = rows.where(is_usable(kind)).selectExpr(*keys, "src_row", *others)
     return keep_first(usable, keys, ["src_row"])
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellarbook.functions.money import exact, sum_or_zero
+from cellarbook.functions.money import exact, line_revenue, sum_or_zero
 from cellarbook.functions.months import month_number
 from cellarbook.operators.dedup import top_rows
 from cellarbook.operators.running import running_sums
@@ -32,6 +32,37 @@ def revenue_trend(lines: DataFrame) -> DataFrame:
     )
 
 
+def explain_revenue_changes(lines: DataFrame) -> DataFrame:
+    """Split the change of each snapshot's revenue on the calendar month before by its cause.
+
+    For a product with revenue in both months, ``volume_effect`` is what the change in units would
+    have earned at the old price, and ``price_effect`` is the rest. Together with the products that
+    came and went, the effects add up to ``revenue_change`` to the cent.
+    """
+    product = Window.partitionBy(*SHOP_PRODUCT).orderBy("period")
+    was_sold = F.lag("period").over(product).eqNullSafe(F.add_months("period", -1))
+    sells_on = F.lead("period").over(product).eqNullSafe(F.add_months("period", 1))
+    now, before = exact("revenue"), exact(F.lag("revenue").over(product))
+    at_old_price = exact(line_revenue(F.lag("price").over(product), F.col("total_sales")))
+    measured = measure(
+        lines.dropna(subset="revenue"),
+        SNAPSHOT,
+        price_effect=F.when(was_sold, now - at_old_price),
+        volume_effect=F.when(was_sold, at_old_price - before),
+        new_products_effect=F.when(~was_sold, now),
+        lost_next_month=F.when(~sells_on, now),
+    )
+    last_month = Window.partitionBy("shop_id").orderBy(month_number()).rangeBetween(-1, -1)
+    lost = -F.sum("lost_next_month").over(last_month)
+    months = tally(SNAPSHOT, measured).withColumn("lost_products_effect", lost).dropna()
+    effects = ["price_effect", "volume_effect", "new_products_effect", "lost_products_effect"]
+    return months.select(
+        *SNAPSHOT,
+        sum(map(F.col, effects)).cast("double").alias("revenue_change"),
+        *(F.col(effect).cast("double") for effect in effects),
+    )
+
+
 def roll_up_revenue(segmented: DataFrame) -> DataFrame:
     """Rows, units and revenue by month, segment and shop, with subtotals named by ``grain``.
 
@@ -104,6 +135,11 @@ def revenue_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_trend(load_revenue(spark, data_dir))
 
 
+def revenue_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether a shop's revenue moved because of prices, of units or of its range."""
+    return explain_revenue_changes(load_revenue(spark, data_dir))
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by month, segment and shop, with subtotals and a grand total."""
     return roll_up_revenue(with_segments(load_prices(spark, data_dir, "total_sales", "revenue")))

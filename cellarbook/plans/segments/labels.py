@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.money import round_half_away
 from cellarbook.operators.joins import with_group_values
-from cellarbook.operators.zscore import deviation, has_spread, is_above, moments, with_zscore, zscore
+from cellarbook.operators.zscore import (
+    deviation,
+    has_spread,
+    is_above,
+    moments,
+    with_zscore,
+    zscore,
+)
 from cellarbook.plans.reconcile.revenue import load_revenue
 from cellarbook.schemas import SNAPSHOT, SNAPSHOT_PRODUCT
 from cellarbook.workspace import materialize
@@ -66,7 +73,7 @@ def summarize_segments(products: DataFrame, threshold: float = PREMIUM_THRESHOLD
 
 
 def load_prices(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Keys, price and ``columns`` of the revenue lines, stored for the passes that scoring takes."""
+    """Keys, price and ``columns`` of the revenue lines, stored because scoring takes two passes."""
     return materialize(load_revenue(spark, data_dir).select(*SNAPSHOT_PRODUCT, "price", *columns))
 
 

@@ -2,11 +2,18 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from cellarbook.functions import csv_text
 from cellarbook.functions.text_values import parse_as
-from cellarbook.sources.deliveries import RAGGED, Layouts, typed_records, with_positions
+from cellarbook.sources.deliveries import (
+    RAGGED,
+    Layouts,
+    column_types,
+    pick_cells,
+    typed_records,
+    with_positions,
+)
+from cellarbook.workspace import spread_over_cores
 
 
 def file_header() -> Column:
@@ -28,11 +35,6 @@ def split_rows(files: DataFrame) -> DataFrame:
     )
 
 
-def _read_field(raw_field: Column, data_type: DataType) -> tuple[Column, Column]:
-    text = csv_text.field_text(raw_field)
-    return text.isNotNull(), parse_as(text, data_type)
-
-
 def _declared_header(layouts: Layouts) -> Column:
     kind = F.col("export_kind")
     return F.coalesce(*(F.when(kind == name, F.lit(one.names)) for name, one in layouts.items()))
@@ -44,11 +46,16 @@ def csv_records(files: DataFrame, layouts: Layouts, by_position: bool = False) -
     Columns are found by exact header name, the first if it is repeated. With ``by_position`` the
     header is skipped unread, and every record must have just the declared columns, in order.
     """
-    wanted = files.where(F.col("export_kind").isin(*layouts))
+    wanted = spread_over_cores(files.where(F.col("export_kind").isin(*layouts)), "file_id")
     header = _declared_header(layouts) if by_position else file_header()
-    rows = split_rows(with_positions(wanted, header, layouts))
+    rows = split_rows(with_positions(wanted.withColumn("header", header), layouts))
     found, needed = F.array_size("cells"), F.array_size("header")
     is_ragged = (F.col("row_no") > 0) & (found != needed)
-    detail = F.format_string("%d fields instead of %d", found, needed)
-    rows = rows.withColumns({"fault": F.when(is_ragged, RAGGED), "detail": F.when(is_ragged, detail)})
-    return typed_records(rows, layouts, _read_field)
+    unquoted = pick_cells(rows, layouts).withColumns(
+        {
+            **{name: csv_text.field_text(F.col(name)) for name in column_types(layouts)},
+            "fault": F.when(is_ragged, RAGGED),
+            "detail": F.when(is_ragged, F.format_string("%d fields instead of %d", found, needed)),
+        }
+    )
+    return typed_records(unquoted, layouts, parse_as)

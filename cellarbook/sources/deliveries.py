@@ -30,9 +30,6 @@ NOT_SENT = "not_sent"
 # The declared columns of each kind of export that is to be read.
 Layouts = Mapping[str, StructType]
 
-# Given a cell and a type: whether the cell holds anything, and its value if that fits the type.
-CellReader = Callable[[Column, DataType], tuple[Column, Column]]
-
 
 def read_drop_folder(spark: SparkSession, path: str, extension: str) -> DataFrame:
     """Deliveries from files laid out as ``shop_id=7/period=2024-06-01/erp.<extension>``.
@@ -82,54 +79,66 @@ def column_types(layouts: Layouts) -> dict[str, DataType]:
     return {field.name: field.dataType for layout in layouts.values() for field in layout}
 
 
-def with_positions(rows: DataFrame, header: Column, layouts: Layouts) -> DataFrame:
-    """Add ``<column>_at``: a column's place in ``header`` from 1, or 0 if it is not there.
+def with_positions(rows: DataFrame, layouts: Layouts) -> DataFrame:
+    """Add ``<column>_at``: a column's place in the ``header`` array from 1, or 0 if it is absent.
 
     It is null for a column that the row's kind of export does not have.
     """
-    positions = {}
+    positions = []
     for name in column_types(layouts):
-        kinds = [kind for kind, layout in layouts.items() if name in layout.names]
-        place = F.array_position("header", name).cast("int")
-        positions[f"{name}_at"] = F.when(F.col("export_kind").isin(kinds), place)
-    return rows.withColumn("header", header).withColumns(positions)
+        kinds = ", ".join(f"'{kind}'" for kind, layout in layouts.items() if name in layout.names)
+        place = f"int(array_position(header, '{name}'))"
+        positions.append(f"CASE WHEN export_kind IN ({kinds}) THEN {place} END AS {name}_at")
+    return rows.selectExpr("*", *positions)
+
+
+def pick_cells(rows: DataFrame, layouts: Layouts) -> DataFrame:
+    """Add each declared column with its element of ``cells``. On header rows they are null."""
+    picked = (
+        f"CASE WHEN row_no > 0 THEN get(cells, {name}_at - 1) END AS {name}"
+        for name in column_types(layouts)
+    )
+    return rows.selectExpr("*", *picked)
 
 
-def typed_records(rows: DataFrame, layouts: Layouts, read_cell: CellReader) -> DataFrame:
-    """Turn rows of cells into records with the declared columns, ``fault`` and ``detail``.
+def typed_records(
+    rows: DataFrame, layouts: Layouts, value_of: Callable[[Column, DataType], Column]
+) -> DataFrame:
+    """Turn picked cells, null where empty, into records with ``fault`` and ``detail``.
 
-    ``rows`` has the delivery's keys, ``row_no``, ``cells``, the positions of the columns, and the
-    ``fault`` and ``detail`` that the format itself found.
+    ``value_of`` gives null for a cell that does not fit a type. ``rows`` already has the ``fault``
+    and ``detail`` that the format itself found, and these take precedence.
     """
     types = column_types(layouts)
-    is_header = F.col("row_no") == 0
-    picked = rows.withColumns(
-        {name: F.when(~is_header, F.get("cells", F.col(f"{name}_at") - 1)) for name in types}
-    )
-    values = {}
-    for name, data_type in types.items():
-        values[f"{name}_filled"], values[name] = read_cell(F.col(name), data_type)
-
-    def first_column(test: Callable[[str], Column]) -> Column:
-        return F.coalesce(*(F.when(test(name), name) for name in types))
-
-    absent = first_column(lambda name: is_header & (F.col(f"{name}_at") == 0))
-    unfit = first_column(lambda name: F.col(f"{name}_filled") & F.col(name).isNull())
-    found = picked.withColumns(values).withColumns({"absent": absent, "unfit": unfit})
-    has_absent, has_own = F.col("absent").isNotNull(), F.col("fault").isNotNull()
-    fault = (
-        F.when(has_own, F.col("fault"))
-        .when(has_absent, MISSING_COLUMN)
-        .when(F.col("unfit").isNotNull(), BAD_VALUE)
+
+    def first_column(test: str) -> Column:
+        branches = (f"WHEN {test.format(name=name)} THEN '{name}'" for name in types)
+        return F.expr(f"CASE {' '.join(branches)} END")
+
+    values = {f"{name}_value": value_of(F.col(name), kind) for name, kind in types.items()}
+    tests = {
+        "absent": first_column("row_no = 0 AND {name}_at = 0"),
+        "unfit": first_column("{name} IS NOT NULL AND {name}_value IS NULL"),
+    }
+    column_fault = f"WHEN absent IS NOT NULL THEN '{MISSING_COLUMN}'"
+    value_fault = f"WHEN unfit IS NOT NULL THEN '{BAD_VALUE}'"
+    return (
+        rows.withColumns(values)
+        .withColumns(tests)
+        .selectExpr(
+            *DELIVERY,
+            "row_no",
+            *(f"{name}_value AS {name}" for name in types),
+            f"coalesce(fault, CASE {column_fault} {value_fault} END) AS fault",
+            "coalesce(detail, absent, unfit) AS detail",
+        )
     )
-    detail = F.coalesce("detail", "absent", "unfit")
-    return found.select(*DELIVERY, "row_no", *types, fault.alias("fault"), detail.alias("detail"))
 
 
 def rejected_files(records: DataFrame) -> DataFrame:
     """One row per faulty file: its gravest fault, the first row that has it, and a detail."""
     gravity = F.array_position(F.lit(FAULTS), F.col("fault"))
-    faulty = records.where(F.col("fault").isNotNull()).select(*DELIVERY, "fault", "row_no", "detail")
+    faulty = records.select(*DELIVERY, "fault", "row_no", "detail").where("fault IS NOT NULL")
     return keep_first(faulty, DELIVERY, [gravity, "row_no"])
 
 

@@ -51,7 +51,8 @@ _LANDING_QUALITY = schema_of(
 
 def snapshot_readiness(exports: Exports) -> DataFrame:
     """Per snapshot: rows per export, when all three had begun to land, and whether in time."""
-    landed = {kind: F.when(F.col("export_kind") == kind, F.col("landed_at")) for kind in EXPORT_KINDS}
+    export_kind, landed_at = F.col("export_kind"), F.col("landed_at")
+    landed = {kind: F.when(export_kind == kind, landed_at) for kind in EXPORT_KINDS}
     counts = {f"{kind}_rows": F.count(at) for kind, at in landed.items()}
     ready_at = F.when(F.least(*counts.values()) > 0, F.greatest(*map(F.min, landed.values())))
     arrivals = exports.map(lambda _, rows: rows.select(*SNAPSHOT, "landed_at")).stacked()

@@ -59,8 +59,8 @@ class SnapshotView:
         received = PartitionedTable(spark, f"{folder}/received/{self.name}", batch.schema)
         months = received.append(batch)
         touched = batch.select(*SNAPSHOT).distinct()
-        exports = Exports.from_stacked(lookup(received.read(months), touched, SNAPSHOT, "left_semi"))
-        lines = reconcile(exports)
+        rows = lookup(received.read(months), touched, SNAPSHOT, "left_semi")
+        lines = reconcile(Exports.from_stacked(rows))
         with cached(lines) if self.reads_lines_twice else nullcontext():
             self.table(spark, folder).replace(touched, self.derive(lines), months)
 

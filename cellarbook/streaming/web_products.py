@@ -59,7 +59,9 @@ def merge_web_rows(batch: DataFrame, batch_id: int, folder: str) -> None:
     table.overwrite_partitions(merged.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
 
-def maintain_web_products(web: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def maintain_web_products(
+    web: DataFrame, folder: str, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """Keep one row per snapshot and SKU: the earliest in the export, whenever it arrives."""
     return start_job(
         web,

@@ -42,7 +42,7 @@ def raw_layer(spark: SparkSession, folder: str) -> PartitionedTable:
 
 
 def take_in_workbooks(batch: DataFrame, folder: str) -> None:
-    """Log a batch of workbooks, and store the rows of those that are now the latest of their export.
+    """Log a batch of workbooks, and store the rows of those that are now their export's latest.
 
     The log decides what is latest, so an old delivery that arrives after a newer one changes
     nothing, and neither does a batch that is handed over again.
@@ -65,14 +65,16 @@ def take_in_workbooks(batch: DataFrame, folder: str) -> None:
             raw.replace(latest.select(*SNAPSHOT_EXPORT), new_rows, months)
 
 
-def maintain_raw_layer(files: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def maintain_raw_layer(
+    files: DataFrame, folder: str, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """Convert workbooks as they are dropped."""
     progress = f"{folder}/progress/raw_rows"
     return start_job(files, lambda batch, _: take_in_workbooks(batch, folder), progress, trigger)
 
 
 def intake_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Per export: how often it was delivered, and whether its latest workbook opens and is filled."""
+    """Per export: how often it was sent, and whether its latest workbook opens and is filled."""
     latest = F.max(F.struct("landed_at", "file_id", "n_rows"))
     exports = delivery_log(spark, folder).read().groupBy(*SNAPSHOT_EXPORT)
     return exports.agg(
@@ -87,5 +89,6 @@ def intake_status(spark: SparkSession, folder: str) -> DataFrame:
 def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the delivered workbooks through ``maintain_raw_layer`` and return the final status."""
     folder = output_folder(spark)
-    replay(lambda feed: maintain_raw_layer(feed, folder), read_input(spark, data_dir, "workbook_files"))
+    files = read_input(spark, data_dir, "workbook_files")
+    replay(lambda feed: maintain_raw_layer(feed, folder), files)
     return intake_status(spark, folder)

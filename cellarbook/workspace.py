@@ -53,6 +53,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Repartition by ``keys`` ahead of work that takes much time per byte, such as unpacking files.
+
+    Spark sizes partitions by their bytes and would leave cores idle. This gives every core a
+    partition, and more than that to an input with more files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, len(rows.inputFiles())), *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block, for work that ends inside that block."""

@@ -17,6 +17,7 @@ _APPROXIMATE = {
     **dict.fromkeys(["z_score", "overall_z", "smoothed_z"], 1.1e-6),
     **dict.fromkeys(["mean_price", "std_price", "premium_above", "slope", "intercept"], 1e-9),
     **dict.fromkeys(["stock_value", "unsold_value", "running_share", "change_ratio"], 1e-9),
+    "usual_price": 1e-9,
 }
 
 

@@ -8,18 +8,20 @@ from pyspark.sql import SparkSession
 
 from tests import odd_data
 
+# Many tiny jobs are quickest on a JVM that does not try to optimize them.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Many tiny jobs are quickest on a JVM that does not try to optimize them. The time zone is far
-    # from UTC and has summer time, to show that no result depends on it.
+    # The time zone is far from UTC and has summer time, to show that no result depends on it.
     return (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -142,11 +142,11 @@ def typed_rows(delivery: dict, layout, by_position: bool = False) -> list[dict]:
         if len(record) != len(header):
             raise Rejected("ragged", number)
     types = {field.name: field.dataType.simpleString() for field in layout}
-    rows = []
+    rows, from_sheet = [], "file_bytes" in delivery
     for number, record in enumerate(records, start=1):
         cells = {name: record[header.index(name)] for name in types}
         try:
-            rows.append({k: _typed(v, types[k], "file_bytes" in delivery) for k, v in cells.items()})
+            rows.append({name: _typed(cells[name], types[name], from_sheet) for name in types})
         except Rejected:
             raise Rejected("bad_value", number) from None
     return rows

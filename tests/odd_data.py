@@ -165,10 +165,10 @@ def _add_events(tables: Tables) -> None:
 def _add_files(tables: Tables) -> None:
     sound, shorter, header_only = (export_grids(p) for p in (ONE_PREMIUM, [4.0, 5.0], []))
     erp_header = sound["erp"][0]
-    wide_header = ["post_date", "sku", "sku", "post_type", "post_title", "post_excerpt", "total_sales"]
+    wide_header = "post_date sku sku post_type post_title post_excerpt total_sales".split()
     texts = [text for text in ODD_TEXTS if "\x07" not in text]
     odd_grids = [
-        ("erp", [erp_header[::-1] + ["x"], [7, 1, 2.5, 1, 9, None], [None] * 6, [None] * 5 + ["y"]]),
+        ("erp", [[*erp_header[::-1], "x"], [7, 1, 2.5, 1, 9, None], [None] * 6, [None] * 5 + [0]]),
         ("erp", [erp_header, [Number("1.2e1"), Number("1.0"), Number(".5"), 2**63 - 1, " a "]]),
         ("erp", [erp_header, [1, 1, 2.0, 2**63, "instock"]]),
         ("erp", [erp_header, [1, 1, 2.0, 1, "instock"], [2, 1, 2.0, 1.5, "instock"]]),
@@ -177,7 +177,7 @@ def _add_files(tables: Tables) -> None:
         ("erp", [erp_header, [], [1, False, 3, 1, Number("5.0")], [""] * 5]),
         ("erp", [["id", *erp_header[1:]], [1, 1, 2.0, 1, "instock"]]),
         ("bridge", [["product_id"], [1], [""], [3]]),
-        ("web", [wide_header, *([45000.4999999, Number("50123.0"), "x", "", t, t, 1] for t in texts)]),
+        ("web", [wide_header, *([45000.4999999, 50123.0, "x", "", t, t, 1] for t in texts)]),
         ("web", [wide_header, ["2024-01-31 10:00:00", "007", "x", "product", "t", "e", None]]),
     ]
     for build in (build_workbook, build_csv):
@@ -195,7 +195,7 @@ def _add_files(tables: Tables) -> None:
     for damaged in (b"", build_workbook(sound["erp"])[:-40], build_workbook(sound["erp"], True)):
         tables.add_file(-6, MONTHS[0], "erp", damaged)
     tables.add_file(-7, MONTHS[0], "erp", build_workbook([]))
-    tables.add_file(-8, MONTHS[0], "erp", build_workbook([[], [], [None, "below an absent header"]]))
+    tables.add_file(-8, MONTHS[0], "erp", build_workbook([[], [], [None, "no header above"]]))
 
 
 def odd_tables() -> Tables:

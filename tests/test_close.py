@@ -119,7 +119,8 @@ def test_closing_from_a_folder_of_dropped_files(spark, tmp_path):
 
 
 def test_a_report_runs_by_name(spark, two_months, tmp_path):
-    assert cli.main(["report", "total_revenue", "--input", two_months, "--output", str(tmp_path)]) == 0
+    folders = ["--input", two_months, "--output", str(tmp_path)]
+    assert cli.main(["report", "total_revenue", *folders]) == 0
     stored = spark.read.parquet(f"{tmp_path}/results/total_revenue")
     assert_rows(stored, [(1, month, 6, 6, 150.0) for month in MONTHS[:2]])
 
@@ -141,7 +142,8 @@ def test_files_are_delivered_while_the_database_is_down(spark, two_months, caplo
 
 def test_the_database_check_passes_a_good_load_and_catches_a_stale_one(spark, two_months, tmp_path):
     outputs, database = Outputs(spark, str(tmp_path)), embedded_database(spark)
-    expected, products = read_expected_values(spark, two_months), segment_products(spark, two_months)
+    expected = read_expected_values(spark, two_months)
+    products = segment_products(spark, two_months)
     with pytest.raises(FileNotFoundError):
         publishing.publish(outputs, database, expected)
     outputs.write(products.where(F.col("period") == MONTHS[1]))

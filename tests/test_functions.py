@@ -15,7 +15,8 @@ few_large_examples = settings(max_examples=4, deadline=None, database=None, dera
 
 def evaluate(spark, values: list, type_name: str, *expressions) -> list[tuple]:
     rows = spark.createDataFrame([(value,) for value in values], f"value {type_name}").coalesce(1)
-    return [tuple(row) for row in rows.select(*(of(F.col("value")) for of in expressions)).collect()]
+    results = rows.select(*(expression(F.col("value")) for expression in expressions))
+    return [tuple(row) for row in results.collect()]
 
 
 def test_rounding_works_on_the_scaled_double(spark):
@@ -45,7 +46,8 @@ EDGE_NUMBERS = [
     *("12", "12.0", "+12.", "-0.0", ".0", ".5", "1e3", "1.25e1", "1250e-2", "007", "0e99"),
     *("9223372036854775807", "9223372036854775808", "-9223372036854775808.000"),
     *("9.223372036854775807e18", "1.00000000000000000000001", "1.00000000000000000000001e0"),
-    *("1e-30", "1e999", " 12", "12 ", "12\n", "1d", "NaN", "Infinity", "12,50", "٣", ".", "-", "e1"),
+    *("1e-30", "1e999", " 12", "12 ", "12\n", "1d", "NaN", "Infinity"),
+    *("12,50", "٣", ".", "-", "e1"),
 ]
 
 

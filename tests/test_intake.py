@@ -35,7 +35,8 @@ def read_snapshot(sent: dict[str, list[dict]], which: int) -> dict[str, list[dic
     """The rows of each export's first or last delivery; None if one is absent or rejected."""
     if len(sent) == len(NEEDED_COLUMNS):
         with suppress(files.Rejected):
-            return {kind: files.typed_rows(sent[kind][which], NEEDED_COLUMNS[kind]) for kind in sent}
+            layouts = NEEDED_COLUMNS.items()
+            return {kind: files.typed_rows(sent[kind][which], layout) for kind, layout in layouts}
     return None
 
 
@@ -70,10 +71,12 @@ def test_typed_rows(spark, data_dir, tmp_path, read, table, kind, first_number,
             rejected.append((delivery["file_id"], rejection.args[0]))
             continue
         for number, row in enumerate(rows, start=first_number):
-            wanted.append((delivery["file_id"], number, *values(delivery, *SNAPSHOT), *row.values()))
+            source = delivery["file_id"], number, *values(delivery, *SNAPSHOT)
+            wanted.append((*source, *row.values()))
     assert wanted and rejected
     assert_rows(result, wanted)
-    assert_rows(spark.read.parquet(f"{tmp_path}/rejected_files").select("file_id", "fault"), rejected)
+    reported = spark.read.parquet(f"{tmp_path}/rejected_files")
+    assert_rows(reported.select("file_id", "fault"), rejected)
 
 
 def test_validation_names_the_fault_and_its_first_record(spark, data_dir):
@@ -84,7 +87,8 @@ def test_validation_names_the_fault_and_its_first_record(spark, data_dir):
             status, record = "ok" if rows else "no_records", None
         except files.Rejected as rejection:
             status, record = rejection.args
-        wanted.append((*values(delivery, *DELIVERY), status, len(files.grid_of(delivery)) - 1, record))
+        n_records = len(files.grid_of(delivery)) - 1
+        wanted.append((*values(delivery, *DELIVERY), status, n_records, record))
     assert len({row[4] for row in wanted}) == 5
     assert_rows(validate_csv_files(spark, data_dir), wanted)
 
@@ -100,9 +104,10 @@ def test_types_are_inferred_file_by_file(spark, data_dir):
         header, *records = files.grid_of(delivery)
         for at, name in enumerate(header):
             cells = [record[at] for record in records if len(record) == len(header) and record[at]]
-            fitting = [k for k, shape in shapes.items() if all(re.fullmatch(shape, c) for c in cells)]
+            fitting = [k for k in shapes if all(re.fullmatch(shapes[k], cell) for cell in cells)]
             found = fitting[0] if cells and fitting else "string"
-            wanted.append((delivery["file_id"], at + 1, delivery["export_kind"], name, len(cells), found))
+            column = delivery["file_id"], at + 1, delivery["export_kind"], name
+            wanted.append((*column, len(cells), found))
     assert_rows(infer_csv_schemas(spark, data_dir), wanted)
 
 
@@ -155,7 +160,8 @@ def test_close_from_workbooks_delivers_only_sound_snapshots(spark, data_dir, tmp
         statuses[snapshot] = ("missing" if len(sent) < 3 else "unreadable", None, None, None)
         if rows := read_snapshot(sent, -1):
             exports[snapshot], statuses[snapshot] = rows, ("failed", None, None, None)
-    figures = "SELECT shop_id, period, n_report_rows, n_premium, total_revenue FROM delivered_summary"
+    columns = "shop_id, period, n_report_rows, n_premium, total_revenue"
+    figures = f"SELECT {columns} FROM delivered_summary"
     passed = run_sql(standalone(figures), as_export_tables(tmp_path / "in", exports)).to_pylist()
     for row in passed:
         statuses[values(row, *SNAPSHOT)] = ("ok", *list(row.values())[2:])

@@ -71,7 +71,8 @@ def test_titles_predict_prices_better_than_the_median(spark, data_dir, tmp_path)
     actual = np.log(known.actual_price)
     error = (np.log(known.estimated_price) - actual).abs().mean()
     assert error < 0.7 * (actual - actual.median()).abs().mean()
-    assert spark.read.parquet(f"{tmp_path}/title_errors").first().model_error == pytest.approx(error)
+    reported = spark.read.parquet(f"{tmp_path}/title_errors").first()
+    assert reported.model_error == pytest.approx(error)
 
 
 def test_a_shops_own_prices_never_move_its_estimates(spark, sample_dir):
@@ -91,23 +92,26 @@ def test_the_forecast_beats_repeating_the_last_figure(spark, data_dir, tmp_path)
     rows = demand.forecast_units(spark, data_dir, str(tmp_path)).collect()
     web = table("clean_web", data_dir).sort_values("period")
     is_target = web.period == web.period.max()
-    last = web[~is_target].dropna(subset="total_sales").groupby(["shop_id", "sku"]).total_sales.last()
+    history = web[~is_target].dropna(subset="total_sales")
+    last = history.groupby(["shop_id", "sku"]).total_sales.last()
     assert len(rows) == is_target.sum()
     assert all(0 <= row.forecast_units < math.inf for row in rows)
 
     known = [row for row in rows if row.actual_units is not None]
     error = np.mean([abs(row.forecast_units - row.actual_units) for row in known])
-    baseline = np.mean([abs(last.get((row.shop_id, row.sku), 0) - row.actual_units) for row in known])
+    baseline = np.mean([abs(last.get((r.shop_id, r.sku), 0) - r.actual_units) for r in known])
     assert error < 0.9 * baseline
     reported = spark.read.parquet(f"{tmp_path}/forecast_errors").first()
     assert tuple(reported) == pytest.approx((len(known), error, baseline))
 
 
 def test_the_forecast_does_not_see_its_own_month(spark):
+    goal = MONTHS[2]
+
     def forecast(history: list[tuple], units: int) -> dict:
-        rows = [*history, *((1, MONTHS[2], sku, units) for sku in ("a", "b", "new"))]
-        sales = spark.createDataFrame(rows, "shop_id long, period date, sku string, total_sales long")
-        return dict(demand.forecast_latest_month(sales).select("sku", "forecast_units").collect())
+        rows = [*history, *((1, goal, sku, units) for sku in ("a", "b", "new"))]
+        sales = spark.createDataFrame(rows, [*SNAPSHOT_SKU, "total_sales"])
+        return {row.sku: row.forecast_units for row in demand.forecast_month(sales, goal).collect()}
 
     history = [(1, MONTHS[0], "a", 8), (1, MONTHS[0], "b", -3), (1, MONTHS[1], "a", None)]
     assert forecast(history, 0) == forecast(history, 999) == {"a": 8.0, "b": 8.0, "new": 8.0}

@@ -34,7 +34,7 @@ def test_one_to_one_promotes_no_loser(spark):
 
 
 def test_group_values_reach_every_row_once(spark):
-    rows = spark.range(-3000, 3000).selectExpr("nullif(id * 977, 0) AS id", "nullif(id % 2, 0) AS g")
+    rows = spark.range(-3000, 3000).selectExpr("nullif(id * 977, 0) AS id", "nullif(id % 2, 0) g")
     grouped = with_group_values(rows, ["g"], [F.count("*").alias("n")], spread_by="id")
     wanted = [(None, 3000, 3000), (1, 1500, 1500), (-1, 1500, 1500)]
     assert_rows(grouped.groupBy("g", "n").count(), wanted)
@@ -50,7 +50,8 @@ def test_a_score_of_exactly_two_is_never_above_two(spark, partitions):
 def test_scores_need_a_value_and_a_spread(spark):
     groups = {"skewed": [*ONE_PREMIUM, NAN, None], "constant": [0.1] * 7, "single": [1.0]}
     rows = [(group, 0, x) for group, values in groups.items() for x in values]
-    scored = with_zscore(spark.createDataFrame(rows, "g string, id long, x double"), "x", ["g"], "id")
+    table = spark.createDataFrame(rows, "g string, id long, x double")
+    scored = with_zscore(table, "x", ["g"], "id")
     known = scored.where("z_score IS NOT NULL").select("x", F.round("z_score", 6))
     assert_rows(known, [(10.0, -0.408248)] * 5 + [(100.0, 2.041241)])
 
@@ -133,7 +134,7 @@ def banded(spark, groups: dict[str, list[float]], **options):
 
 def test_bands_are_the_best_of_all_cuts(spark):
     draw = random.Random(2)
-    groups = {f"random {n}": [round(draw.expovariate(1), 1) for _ in range(n)] for n in range(8, 30)}
+    groups = {f"size {n}": [round(draw.expovariate(1), 1) for _ in range(n)] for n in range(8, 30)}
     groups |= {"one": [2.0] * 3, "two": [1.0, 5.0, 5.0], "close": [1.0, 1.0000001, 9.0]}
     for group, rows in banded(spark, groups).items():
         values = np.sort(groups[group])

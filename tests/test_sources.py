@@ -1,7 +1,6 @@
 """Round trips through CSV, workbooks, partitioned tables and a database."""
 
 import traceback
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -13,7 +12,7 @@ from cellarbook.plans.reports import report_workbooks
 from cellarbook.plans.segments.lists import read_lists_with_positions, write_lists
 from cellarbook.schemas import DATE, LONG, TEXT, schema_of
 from cellarbook.sources import tables, xlsx
-from cellarbook.sources.database import Database, DatabaseError
+from cellarbook.sources.database import Database, DatabaseError, embedded_database
 from cellarbook.sources.partitioned import PartitionedTable
 from tests import files
 from tests.compare import assert_rows, run_sql
@@ -68,7 +67,7 @@ def test_a_long_list_runs_on_in_order_across_files(spark, tmp_path, settings, mo
 def test_replacing_keys_leaves_other_keys_and_months_alone(spark, tmp_path):
     table = PartitionedTable(spark, f"{tmp_path}/notes", NOTES)
     changed, emptied, untouched = MONTHS[:3]
-    stored = [(changed, 1, "old"), (changed, 2, "kept"), (emptied, 1, "gone"), (untouched, 1, "kept")]
+    stored = [(changed, 1, "old"), (changed, 2, "kept"), (emptied, 1, "gone"), (untouched, 1, "a")]
     table.append(spark.createDataFrame(stored, NOTES))
     files_before = set(tmp_path.glob(f"notes/period={untouched}/*"))
     keys = spark.createDataFrame([(changed, 1), (emptied, 1)], "period date, id long")
@@ -132,11 +131,20 @@ def test_oversized_snapshots_are_listed_and_damaged_reports_raise(spark, data_di
         report_workbooks.verify_report_workbooks(written, str(tmp_path))
 
 
+def test_rows_that_were_inserted_twice_are_noticed(spark):
+    database = embedded_database(spark)
+    rows = spark.createDataFrame([(MONTHS[0], None, "a")], NOTES)
+    database.recreate_table(spark, "notes", NOTES)
+    database.fill_table("notes", rows)
+    assert_rows(database.read_table(spark, "notes", spread_by="id"), rows.collect())
+    with pytest.raises(DatabaseError, match="holds 2 rows"):
+        database.fill_table("notes", rows)
+
+
 def test_database_errors_never_show_the_connection(spark):
     # These credentials are made up for the test.
     secret = "swordfish"
     database = Database(f"jdbc:nothing://host/db?password={secret}", {"password": secret})
-    rows = spark.createDataFrame([(date(2024, 1, 1), 1, "a")], NOTES)
     with pytest.raises(DatabaseError) as raised:
-        database.replace_table(rows, "notes")
+        database.recreate_table(spark, "notes", NOTES)
     assert secret not in "".join(traceback.format_exception(raised.value)) + repr(database)
