@@ -29,12 +29,8 @@ def with_three_bands(
     counts = materialize(rows.groupBy(*by, F.col(value).alias("x")).count())
     bands = materialize(_fit_bands(_histogram(counts, by, resolution, bins), by))
     band = F.array_size(F.filter("_bands", lambda band: F.col(value) >= band[0]))
-    return (
-        lookup(rows, bands, by)
-        .withColumn("band", band)
-        .withColumn("centre", F.element_at("_bands", F.col("band"))[1])
-        .drop("_bands")
-    )
+    centre = F.element_at("_bands", band)[1]
+    return lookup(rows, bands, by).select(*rows.columns, band.alias("band"), centre.alias("centre"))
 
 
 def _histogram(counts: DataFrame, by: Sequence[str], resolution: float, bins: int) -> DataFrame:

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarbook.operators.tally import tally
 from cellarbook.plans.close.outputs import Outputs
 from cellarbook.plans.close.verdicts import CloseResult, judge, passing
 from cellarbook.plans.quality import stages
@@ -16,8 +17,9 @@ from cellarbook.plans.reconcile.cleaning import clean_exports
 from cellarbook.plans.reconcile.merging import merge_exports
 from cellarbook.plans.reconcile.revenue import revenue_lines
 from cellarbook.plans.segments.labels import with_segments
+from cellarbook.schemas import SNAPSHOT
 from cellarbook.sources.exports import Exports, read_expected_values, read_exports
-from cellarbook.workspace import materialize, output_folder
+from cellarbook.workspace import materialize, output_folder, run_together
 
 
 def run_close(
@@ -31,11 +33,18 @@ def run_close(
     if month is not None:
         exports = exports.where(F.col("period") == month)
     clean = clean_exports(exports)
-    lines = materialize(revenue_lines(merge_exports(clean)))
-    segmented = materialize(with_segments(lines))
+
+    def segment() -> DataFrame:
+        return materialize(with_segments(materialize(revenue_lines(merge_exports(clean)))))
+
+    def measure_exports() -> DataFrame:
+        measured = [stages.measure_inputs(exports), *stages.measure_clean_exports(clean)]
+        return materialize(tally(SNAPSHOT, *measured))
+
+    segmented, export_figures = run_together(outputs.spark, segment, measure_exports)
+    lines = segmented.drop("z_score", "segment")
     measured = [
-        stages.measure_inputs(exports),
-        *stages.measure_clean_exports(clean),
+        export_figures,
         stages.measure_join(lines),
         stages.measure_revenue(lines),
         stages.measure_lists(lines, segmented),

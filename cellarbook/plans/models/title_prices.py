@@ -21,7 +21,9 @@ from cellarbook.workspace import materialize, output_folder, run_together
 
 FOLDS = 3
 VOCABULARY_SIZE = 256
-RIDGE_PENALTY = 0.01
+
+# Pulls a word's effect towards 0 about as strongly as this many titles in which it has none.
+RIDGE_PENALTY = 1.0
 
 # The estimate when no other shop has any price to learn from.
 FALLBACK_PRICE = 15.0
@@ -40,10 +42,11 @@ def _commonest_words(titles: DataFrame) -> list[str]:
 
 
 def _fit(examples: DataFrame) -> LinearRegressionModel | None:
-    if examples.isEmpty():
+    n_titles = examples.count()
+    if n_titles == 0:
         return None
-    regression = LinearRegression(labelCol="log_price", regParam=RIDGE_PENALTY, solver="normal")
-    return regression.fit(examples)
+    regression = LinearRegression(labelCol="log_price", standardization=False, solver="normal")
+    return regression.setRegParam(RIDGE_PENALTY / n_titles).fit(examples)
 
 
 def _price_titles(titles: DataFrame) -> DataFrame:

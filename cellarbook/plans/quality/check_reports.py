@@ -83,8 +83,8 @@ def report_segment_checks(
     products: DataFrame, lists: DataFrame, expected: DataFrame | None = None
 ) -> DataFrame:
     """Per snapshot: whether stored lists are right and complete for the products' prices."""
-    figures = stages.figures_with_expected([stages.measure_lists(products, lists)], expected)
-    return figures.select(
+    measured = stages.measure_lists(products, lists, stages.LISTED_PRICE_DECIMALS)
+    return stages.figures_with_expected([measured], expected).select(
         *SNAPSHOT,
         "n_rows",
         "n_premium",
@@ -101,7 +101,8 @@ def report_leftover_lists(products: DataFrame, leftovers: DataFrame) -> DataFram
 
     A leftover row without a segment is on neither list, but shows that there was such a run.
     """
-    figures = tally(SNAPSHOT, stages.measure_lists(products, leftovers))
+    measured = stages.measure_lists(products, leftovers, stages.LISTED_PRICE_DECIMALS)
+    figures = tally(SNAPSHOT, measured)
     return figures.where((F.col("n_rows") > 0) & (F.col("n_stored") > 0)).select(
         *SNAPSHOT,
         "n_rows",

@@ -9,7 +9,7 @@ from cellarbook.sources.exports import Exports, read_exports
 PRICE_FRACTIONS = [0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 # The rank of a reported price is off by about one part in this many.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_000
 
 # The column whose distinct values are counted in each export, within a shop.
 _PRODUCT_COLUMN = {"erp": "product_id", "bridge": "id_web", "web": "sku"}

@@ -51,8 +51,8 @@ CHECKS_BY_STAGE = {
     "segments": SEGMENT_CHECKS,
 }
 
-# Listed prices are matched with the products' prices at this many decimals.
-_PRICE_DECIMALS = 4
+# Lists that were stored as text, perhaps by another tool, are matched at this many decimals.
+LISTED_PRICE_DECIMALS = 4
 
 
 def figures_with_expected(measured: list[DataFrame], expected: DataFrame | None) -> DataFrame:
@@ -101,14 +101,14 @@ def measure_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
-def measure_lists(products: DataFrame, lists: DataFrame) -> DataFrame:
+def measure_lists(products: DataFrame, lists: DataFrame, decimals: int | None = None) -> DataFrame:
     """Compare ``lists`` (rows with a ``segment``) with segments recomputed from ``products``.
 
-    Stored scores are not trusted, and rows are matched by price: a product is wrong if its price
-    is on the other segment's list. Both sides are counted per price instead of being joined, so a
-    price that many products share costs no more than any other.
+    Stored scores are not trusted. Rows are matched by price, exactly or at ``decimals``: a product
+    is wrong if its price is on the other segment's list. Both sides are counted per price instead
+    of being joined, so a price that many products share costs no more than any other.
     """
-    price = round_half_even(F.col("price"), _PRICE_DECIMALS)
+    price = F.col("price") if decimals is None else round_half_even(F.col("price"), decimals)
     per_price = [*SNAPSHOT, "price"]
     premium, ordinary = F.col("segment") == PREMIUM, F.col("segment") == ORDINARY
     due = with_segments(products).withColumn("price", price)

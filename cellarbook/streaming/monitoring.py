@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellarbook.functions.missing import all_missing
 from cellarbook.functions.months import is_late
 from cellarbook.plans.reconcile.cleaning import is_usable
 from cellarbook.schemas import (
@@ -71,10 +70,11 @@ def snapshot_readiness(exports: Exports) -> DataFrame:
 
 def landing_quality(web: DataFrame) -> DataFrame:
     """Per day of arrival: all rows, blank rows, products, products without sales, and late rows."""
+    is_blank = F.expr(" AND ".join(f"{name} IS NULL" for name in WEB_COLUMNS.names))
     is_product = is_usable("web")
     days = web.groupBy(F.col("landed_at").cast("date").alias("landing_day")).agg(
         F.count("*").alias("n_rows"),
-        F.count_if(all_missing(WEB_COLUMNS)).alias("n_blank"),
+        F.count_if(is_blank).alias("n_blank"),
         F.count_if(is_product).alias("n_products"),
         F.count_if(is_product & F.col("total_sales").isNull()).alias("n_missing_sales"),
         F.count_if(is_late()).alias("n_late"),

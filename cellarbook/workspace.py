@@ -17,13 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from cellarbook.sources import filesystem
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is a local one, whose tasks share its process and its disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not runs_in_one_process(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cellarbook-"))
     return context.getCheckpointDir()

@@ -124,6 +124,9 @@ def _add_planted_snapshots(tables: Tables) -> None:
     tables.add("bridge", -4, fourth)
     for kind in NEEDED_COLUMNS:
         tables.add(kind, -5, date(2022, 2, 1))
+    tables.add("web", -5, first, average_rating=NAN)
+    # A premium price that equals an ordinary one at four decimals.
+    tables.add_snapshot(-6, first, [10.0] * 6 + [10.00001])
 
 
 def _add_random_dirt(tables: Tables) -> None:
