@@ -1,5 +1,6 @@
 """A stored catalog with the latest known state of every product that was ever merged."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +15,15 @@ _CATALOG = schema_of(
     schema_of(shop_id=LONG, product_id=LONG), _STATE, first_period=DATE, last_period=DATE
 )
 
-# Products are spread evenly over this many folders. A stored catalog depends on the number.
-_BUCKETS = 4
+# Every upsert rewrites the whole table, so a few even partitions are all that it needs.
+_PARTITIONING = {"bucket": "pmod(xxhash64(shop_id, product_id), 4)"}
 
 
 class Catalog:
     """The table under ``path``. Batches may come in any order and any number of times."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, schema_of(_CATALOG, bucket=LONG), "bucket")
+        self._table = PartitionedTable(spark, path, _CATALOG, _PARTITIONING)
 
     def upsert(self, merged: DataFrame) -> None:
         """Insert new products and update known ones from merged rows of whole months.
@@ -38,7 +39,7 @@ class Catalog:
             F.col("period").alias("last_period"),
             F.lit(True).alias("is_incoming"),
         )
-        stored = self._table.read().drop("bucket").withColumn("is_incoming", F.lit(False))
+        stored = self._table.read().withColumn("is_incoming", F.lit(False))
         latest = F.max_by(F.struct(*_STATE.names), F.struct("last_period", "is_incoming"))
         products = (
             stored.unionByName(incoming)
@@ -49,12 +50,11 @@ class Catalog:
                 F.max("last_period").alias("last_period"),
             )
         )
-        bucket = F.pmod(F.xxhash64(*SHOP_PRODUCT), F.lit(_BUCKETS)).alias("bucket")
-        self._table.overwrite_partitions(products.select("*", "state.*", bucket))
+        self._table.overwrite_partitions(products.select("*", "state.*"))
 
     def read(self) -> DataFrame:
         """The stored products, with whether each was in its shop's latest merged month."""
-        return with_is_current(self._table.read().drop("bucket"), "last_period")
+        return with_is_current(self._table.read(), "last_period")
 
 
 def upsert_current_catalog(
@@ -67,8 +67,7 @@ def upsert_current_catalog(
     catalog = Catalog(spark, f"{output_folder(spark, output_dir)}/catalog")
     merged = materialize(load_merged(spark, data_dir).drop("stock_status"))
     months = sorted(row.period for row in merged.select("period").distinct().collect())
-    starts = [-(-len(months) * number // n_batches) for number in range(n_batches + 1)]
-    batches = [months[start:end] for start, end in zip(starts, starts[1:])]
+    batches = [list(batch) for batch in np.array_split(months, n_batches)]
     for batch in [*batches, batches[0]]:
         catalog.upsert(merged.where(F.col("period").isin(batch)))
     return catalog.read()

@@ -14,7 +14,7 @@ from cellarbook.sources.deliveries import (
     latest_deliveries,
     sound_exports,
 )
-from cellarbook.sources.partitioned import PartitionedTable
+from cellarbook.sources.partitioned import PartitionedTable, snapshot_table
 from cellarbook.sources.tables import read_input, write_findings
 from cellarbook.workspace import materialize, output_folder
 
@@ -22,7 +22,7 @@ from cellarbook.workspace import materialize, output_folder
 def revenue_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The stored revenue lines, each with the number of the run that wrote it."""
     schema = schema_of(PRODUCT_REVENUE, run_no=IntegerType())
-    return PartitionedTable(spark, f"{folder}/product_revenue", schema)
+    return snapshot_table(spark, folder, "product_revenue", schema)
 
 
 def load_snapshots(files: DataFrame, folder: str, run_no: int) -> None:

@@ -14,6 +14,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names in a folder that start with ``prefix``; none if there is no such folder."""
+    system, location = _resolve(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if name.startswith(prefix))
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and root spelled out, so that it means the same in any task."""
     system, location = _resolve(spark, path)

@@ -1,9 +1,9 @@
 """A Parquet table that is kept current by rewriting only the partitions that change."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,61 +11,96 @@ from cellarbook.operators.joins import lookup
 from cellarbook.sources import filesystem
 from cellarbook.sources.tables import no_rows, write_table
 
+# A new table of snapshots gets one bucket of shops per month for this many cores of the cluster.
+CORES_PER_BUCKET = 8
+
+_BUCKETS_MARKER = "_SHOP_BUCKETS_"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """Plain Parquet under ``path``, partitioned by a column with few values, such as the month.
+    """Plain Parquet under ``path``, in a bounded number of partitions.
+
+    ``partitioning`` maps each partition column to the SQL expression that gives its value. A
+    partition is named by its folder, such as ``period=2024-06-01/shop_bucket=3``.
 
-    Spark swaps a partition in only after all its tasks have succeeded, so failed tasks and lost
+    Spark swaps a partition in only after all tasks have succeeded, so failed tasks and lost
     executors leave the table as it was. The swap is not atomic: there must be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    partition_by: str = "period"
+    partitioning: Mapping[str, str]
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(value) for name, value in self.partitioning.items()})
+
+    def _partition(self) -> Column:
+        folders = (f"'{name}=' || {name}" for name in self.partitioning)
+        return F.expr(" || '/' || ".join(folders))
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
+    def read(self, partitions: list[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written has no rows."""
-        if not filesystem.exists(self.spark, self.path):
+        if not filesystem.names_in(self.spark, self.path, f"{next(iter(self.partitioning))}="):
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-        return rows if partitions is None else rows.where(F.col(self.partition_by).isin(partitions))
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        if partitions is not None:
+            rows = rows.where(self._partition().isin(partitions))
+        return rows.selectExpr(*self.schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> list:
+    def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+        return [row[0] for row in self._placed(rows).select(self._partition()).distinct().collect()]
 
-    def _write(self, rows: DataFrame, mode: str) -> list:
+    def _write(self, rows: DataFrame, mode: str) -> list[str]:
         written = Observation()
         (
-            rows.select(*self.schema.names)
-            .hint("rebalance", self.partition_by)
-            .observe(written, F.collect_set(self.partition_by).alias("partitions"))
+            self._placed(rows.selectExpr(*self.schema.names))
+            .hint("rebalance", *self.partitioning)
+            .observe(written, F.collect_set(self._partition()).alias("partitions"))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition_by)
+            .partitionBy(*self.partitioning)
             .parquet(self.path)
         )
-        return written.get["partitions"]
+        return list(written.get["partitions"])
 
-    def append(self, rows: DataFrame) -> list:
+    def append(self, rows: DataFrame) -> list[str]:
         """Add ``rows``, and return the partitions that they fell into."""
         return self._write(rows, "append")
 
-    def overwrite_partitions(self, rows: DataFrame) -> list:
+    def overwrite_partitions(self, rows: DataFrame) -> list[str]:
         """Make ``rows`` the whole content of the partitions they fall into, and return those."""
         return self._write(rows, "overwrite")
 
-    def replace(self, keys: DataFrame, rows: DataFrame, partitions: Sequence | None = None) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame, touched: list[str] | None = None) -> None:
         """Put ``rows`` in the place of all stored rows that match ``keys``. Safe to repeat.
 
-        ``keys`` includes the partition column. A key without new rows ends up with none. Pass
-        the ``partitions`` of the keys if they are already known.
+        ``keys`` must determine the partition. A key without new rows ends up with none. Pass the
+        ``touched`` partitions, those of the keys, if they are already known.
         """
-        partitions = self.partitions_of(keys) if partitions is None else partitions
-        kept = lookup(self.read(partitions), keys, keys.columns, "left_anti")
-        written = self.overwrite_partitions(kept.unionByName(rows.select(*self.schema.names)))
-        for emptied in set(partitions) - set(written):
-            content = no_rows(self.spark, self.schema).drop(self.partition_by)
-            write_table(content, f"{self.path}/{self.partition_by}={emptied}")
+        touched = self.partitions_of(keys) if touched is None else touched
+        kept = lookup(self.read(touched), keys, keys.columns, "left_anti")
+        written = self.overwrite_partitions(kept.unionByName(rows.selectExpr(*self.schema.names)))
+        for emptied in set(touched) - set(written):
+            content = no_rows(self.spark, self.schema).drop(*self.partitioning)
+            write_table(content, f"{self.path}/{emptied}")
+
+
+def snapshot_table(
+    spark: SparkSession, folder: str, name: str, schema: StructType
+) -> PartitionedTable:
+    """The table ``<folder>/<name>`` by month and bucket of shops, so that a change stays local.
+
+    The number of buckets follows the size of the cluster that first uses ``folder``. It is noted
+    there and then holds for all its tables, so a snapshot is in the same partition of each.
+    """
+    noted = filesystem.names_in(spark, folder, _BUCKETS_MARKER)
+    if noted:
+        buckets = int(noted[0].removeprefix(_BUCKETS_MARKER))
+    else:
+        buckets = max(1, int(spark.sparkContext.defaultParallelism / CORES_PER_BUCKET))
+        filesystem.touch(spark, f"{folder}/{_BUCKETS_MARKER}{buckets}")
+    partitioning = {"period": "period", "shop_bucket": f"pmod(xxhash64(shop_id), {buckets})"}
+    return PartitionedTable(spark, f"{folder}/{name}", schema, partitioning)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from functools import partial
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -19,12 +19,16 @@ Trigger = Mapping[str, object]
 # Work through whatever has landed, then stop.
 CATCH_UP: Trigger = MappingProxyType({"availableNow": True})
 
+# A backlog is worked off in batches of at most this many files per feed.
+FILES_PER_BATCH = 10_000
+
 REPLAY_DROPS = 3
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that land in ``folder`` or below it, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
+    return reader.schema(schema).parquet(folder)
 
 
 def start_job(
@@ -48,6 +52,23 @@ def start_job(
     )
 
 
+class _ReplayedFeed:
+    """A scratch landing folder, and the rows of one table waiting to land in it drop by drop."""
+
+    def __init__(self, rows: DataFrame, drop: Column):
+        self._spark = rows.sparkSession
+        folder = scratch_folder(self._spark)
+        self._waiting, self._landed = f"{folder}/waiting", f"{folder}/landed"
+        rows.withColumn("drop", drop).write.partitionBy("drop").parquet(self._waiting)
+        filesystem.make_folder(self._spark, self._landed)
+        self.stream = read_feed(self._spark, self._landed, rows.schema)
+
+    def land(self, drop: int) -> None:
+        waiting = f"{self._waiting}/drop={drop}"
+        if filesystem.exists(self._spark, waiting):
+            filesystem.move(self._spark, waiting, f"{self._landed}/{drop}")
+
+
 def replay(
     start: Callable[..., StreamingQuery], *tables: DataFrame, drops: int = REPLAY_DROPS
 ) -> None:
@@ -56,22 +77,15 @@ def replay(
     ``start`` gets one stream per table. It is called after every drop and runs until it has caught
     up, so the job is stopped and resumed along the way.
     """
-    spark = tables[0].sparkSession
-    landed = F.unix_date(F.col("landed_at").cast("date"))
+    day = F.unix_date(F.col("landed_at").cast("date"))
     arrivals = stack(rows.select("landed_at") for rows in tables)
-    first_day, last_day = arrivals.agg(F.min(landed), F.max(landed)).first()
+    first_day, last_day = arrivals.agg(F.min(day), F.max(day)).first()
     if first_day is None:
         return
-    drop = F.width_bucket(landed, F.lit(first_day), F.lit(last_day + 1), drops)
-    folders = [scratch_folder(spark) for _ in tables]
-    writers = [rows.withColumn("drop", drop).write.partitionBy("drop") for rows in tables]
-    run_together(spark, *(partial(w.parquet, f"{f}/waiting") for w, f in zip(writers, folders)))
-    for folder in folders:
-        filesystem.make_folder(spark, f"{folder}/landed")
-    feeds = [read_feed(spark, f"{f}/landed", rows.schema) for f, rows in zip(folders, tables)]
-    for number in range(1, drops + 1):
-        for folder in folders:
-            waiting = f"{folder}/waiting/drop={number}"
-            if filesystem.exists(spark, waiting):
-                filesystem.move(spark, waiting, f"{folder}/landed/{number}")
-        start(*feeds).awaitTermination()
+    span = F.width_bucket(day, F.lit(first_day), F.lit(last_day + 1), drops)
+    preparations = (partial(_ReplayedFeed, rows, span) for rows in tables)
+    feeds = run_together(arrivals.sparkSession, *preparations)
+    for drop in range(1, drops + 1):
+        for feed in feeds:
+            feed.land(drop)
+        start(*(feed.stream for feed in feeds)).awaitTermination()

@@ -22,7 +22,7 @@ from cellarbook.schemas import (
     schema_of,
 )
 from cellarbook.sources.exports import Exports, read_exports
-from cellarbook.sources.partitioned import PartitionedTable
+from cellarbook.sources.partitioned import PartitionedTable, snapshot_table
 from cellarbook.sources.tables import read_input
 from cellarbook.streaming.feeds import CATCH_UP, Trigger, replay, start_job
 from cellarbook.workspace import cached, output_folder
@@ -38,13 +38,7 @@ _READINESS = schema_of(
 )
 
 _LANDING_QUALITY = schema_of(
-    landing_day=DATE,
-    n_rows=LONG,
-    n_blank=LONG,
-    n_products=LONG,
-    n_missing_sales=LONG,
-    n_late=LONG,
-    landing_year=LONG,
+    landing_day=DATE, n_rows=LONG, n_blank=LONG, n_products=LONG, n_missing_sales=LONG, n_late=LONG
 )
 
 
@@ -72,24 +66,24 @@ def landing_quality(web: DataFrame) -> DataFrame:
     """Per day of arrival: all rows, blank rows, products, products without sales, and late rows."""
     is_blank = F.expr(" AND ".join(f"{name} IS NULL" for name in WEB_COLUMNS.names))
     is_product = is_usable("web")
-    days = web.groupBy(F.col("landed_at").cast("date").alias("landing_day")).agg(
+    return web.groupBy(F.col("landed_at").cast("date").alias("landing_day")).agg(
         F.count("*").alias("n_rows"),
         F.count_if(is_blank).alias("n_blank"),
         F.count_if(is_product).alias("n_products"),
         F.count_if(is_product & F.col("total_sales").isNull()).alias("n_missing_sales"),
         F.count_if(is_late()).alias("n_late"),
     )
-    return days.withColumn("landing_year", F.year("landing_day").cast("long"))
 
 
 def readiness_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The stored result of ``snapshot_readiness``."""
-    return PartitionedTable(spark, f"{folder}/readiness", _READINESS)
+    return snapshot_table(spark, folder, "readiness", _READINESS)
 
 
 def landing_quality_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The stored result of ``landing_quality``."""
-    return PartitionedTable(spark, f"{folder}/landing_quality", _LANDING_QUALITY, "landing_year")
+    by_year = {"landing_year": "year(landing_day)"}
+    return PartitionedTable(spark, f"{folder}/landing_quality", _LANDING_QUALITY, by_year)
 
 
 def _upsert(table: PartitionedTable, changed: DataFrame, keys: list[str]) -> None:
@@ -113,8 +107,7 @@ def maintain_landing_quality(
     """Keep the daily counts of the web feed current."""
 
     def store(changed: DataFrame, _: int) -> None:
-        table = landing_quality_table(changed.sparkSession, folder)
-        _upsert(table, changed, ["landing_year", "landing_day"])
+        _upsert(landing_quality_table(changed.sparkSession, folder), changed, ["landing_day"])
 
     progress = f"{folder}/progress/landing_quality"
     return start_job(landing_quality(web), store, progress, trigger, "update")
@@ -133,4 +126,4 @@ def stream_landing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = output_folder(spark)
     web = read_input(spark, data_dir, "web_export")
     replay(lambda feed: maintain_landing_quality(feed, folder), web)
-    return landing_quality_table(spark, folder).read().drop("landing_year")
+    return landing_quality_table(spark, folder).read()

@@ -28,7 +28,7 @@ from cellarbook.schemas import (
     subset,
 )
 from cellarbook.sources.exports import Exports, read_exports
-from cellarbook.sources.partitioned import PartitionedTable
+from cellarbook.sources.partitioned import PartitionedTable, snapshot_table
 from cellarbook.streaming.feeds import CATCH_UP, Trigger, replay, start_job
 from cellarbook.workspace import cached, output_folder
 
@@ -48,7 +48,7 @@ class SnapshotView:
 
     def table(self, spark: SparkSession, folder: str) -> PartitionedTable:
         """The view's table under ``folder``."""
-        return PartitionedTable(spark, f"{folder}/{self.name}", self.schema)
+        return snapshot_table(spark, folder, self.name, self.schema)
 
     def apply_batch(self, batch: DataFrame, folder: str) -> None:
         """Log stacked export rows and replace the results of the snapshots that they belong to.
@@ -56,13 +56,13 @@ class SnapshotView:
         A repeated batch logs its rows twice, which is harmless: cleaning keeps one row per key.
         """
         spark = batch.sparkSession
-        received = PartitionedTable(spark, f"{folder}/received/{self.name}", batch.schema)
-        months = received.append(batch)
+        received = snapshot_table(spark, folder, f"received/{self.name}", batch.schema)
+        partitions = received.append(batch)
         touched = batch.select(*SNAPSHOT).distinct()
-        rows = lookup(received.read(months), touched, SNAPSHOT, "left_semi")
+        rows = lookup(received.read(partitions), touched, SNAPSHOT, "left_semi")
         lines = reconcile(Exports.from_stacked(rows))
         with cached(lines) if self.reads_lines_twice else nullcontext():
-            self.table(spark, folder).replace(touched, self.derive(lines), months)
+            self.table(spark, folder).replace(touched, self.derive(lines), partitions)
 
     def maintain(self, feeds: Exports, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         """Keep the view current from three streams of raw export rows."""

@@ -5,15 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellarbook.plans.reconcile.cleaning import is_usable
-from cellarbook.schemas import (
-    INPUT_TABLES,
-    LONG,
-    SNAPSHOT_SKU,
-    TIMESTAMP,
-    schema_of,
-    subset,
-)
-from cellarbook.sources.partitioned import PartitionedTable
+from cellarbook.schemas import INPUT_TABLES, LONG, SNAPSHOT_SKU, TIMESTAMP, schema_of, subset
+from cellarbook.sources.partitioned import PartitionedTable, snapshot_table
 from cellarbook.sources.tables import read_input
 from cellarbook.streaming.feeds import CATCH_UP, Trigger, replay, start_job
 from cellarbook.workspace import output_folder
@@ -28,14 +21,14 @@ _TABLE = schema_of(
 
 
 def _table(spark: SparkSession, folder: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{folder}/web_products", _TABLE)
+    return snapshot_table(spark, folder, "web_products", _TABLE)
 
 
 def merge_web_rows(batch: DataFrame, batch_id: int, folder: str) -> None:
-    """Merge raw web rows into the months of the table that they belong to.
+    """Merge raw web rows into the partitions of the table that they belong to.
 
     Every stored row remembers the last batch that it took in, so a batch that is handed over again
-    is not counted twice, even if only some of its months were written the first time.
+    is not counted twice, even if only some of its partitions were written the first time.
     """
     table = _table(batch.sparkSession, folder)
     arrived = batch.where(is_usable("web")).select(

@@ -18,7 +18,7 @@ from cellarbook.schemas import (
     subset,
 )
 from cellarbook.sources.deliveries import distinct_deliveries, latest_deliveries
-from cellarbook.sources.partitioned import PartitionedTable
+from cellarbook.sources.partitioned import PartitionedTable, snapshot_table
 from cellarbook.sources.tables import read_input
 from cellarbook.sources.workbooks import sheet_rows
 from cellarbook.streaming.feeds import CATCH_UP, Trigger, replay, start_job
@@ -32,13 +32,13 @@ _ARRIVAL = [*DELIVERY, "landed_at"]
 def delivery_log(spark: SparkSession, folder: str) -> PartitionedTable:
     """Every workbook seen, with its row count or its ``damage``. A row may be there twice."""
     schema = schema_of(subset(DELIVERY_COLUMNS, *_ARRIVAL), n_rows=LONG, damage=TEXT)
-    return PartitionedTable(spark, f"{folder}/delivery_log", schema)
+    return snapshot_table(spark, folder, "delivery_log", schema)
 
 
 def raw_layer(spark: SparkSession, folder: str) -> PartitionedTable:
     """The cell texts of each export's latest workbook, by row; none if that one is damaged."""
     schema = schema_of(subset(DELIVERY_COLUMNS, *DELIVERY), row_no=LONG, cells=ArrayType(TEXT))
-    return PartitionedTable(spark, f"{folder}/raw_rows", schema)
+    return snapshot_table(spark, folder, "raw_rows", schema)
 
 
 def take_in_workbooks(batch: DataFrame, folder: str) -> None:
@@ -50,19 +50,18 @@ def take_in_workbooks(batch: DataFrame, folder: str) -> None:
     spark = batch.sparkSession
     deliveries, raw = delivery_log(spark, folder), raw_layer(spark, folder)
     files = distinct_deliveries(batch).select(*_ARRIVAL, "file_bytes")
-    with cached(sheet_rows(files).withColumn("cells", F.col("cells.text"))) as rows:
-        damage = F.max("damage")
-        opened = rows.groupBy(*_ARRIVAL).agg(
-            F.when(damage.isNull(), F.max("row_no")).alias("n_rows"), damage.alias("damage")
-        )
-        with cached(opened):
-            months = deliveries.append(opened)
-            if not opened.dropna(subset="damage").isEmpty():
-                log.warning("Unreadable workbooks have landed; see damage in %s", deliveries.path)
-            latest = latest_deliveries(deliveries.read(months)).join(opened, DELIVERY, "left_semi")
-            readable = latest.where(F.col("damage").isNull())
-            new_rows = lookup(rows, readable, ["file_id"], "left_semi")
-            raw.replace(latest.select(*SNAPSHOT_EXPORT), new_rows, months)
+    rows = sheet_rows(files).withColumn("cells", F.col("cells.text"))
+    damage = F.max("damage")
+    opened = rows.groupBy(*_ARRIVAL).agg(
+        F.when(damage.isNull(), F.max("row_no")).alias("n_rows"), damage.alias("damage")
+    )
+    with cached(rows), cached(opened):
+        partitions = deliveries.append(opened)
+        if not opened.dropna(subset="damage").isEmpty():
+            log.warning("Unreadable workbooks have landed; see damage in %s", deliveries.path)
+        latest = latest_deliveries(deliveries.read(partitions)).join(opened, DELIVERY, "left_semi")
+        new_rows = lookup(rows, latest.where(F.col("damage").isNull()), ["file_id"], "left_semi")
+        raw.replace(latest.select(*SNAPSHOT_EXPORT), new_rows, partitions)
 
 
 def maintain_raw_layer(

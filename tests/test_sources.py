@@ -11,9 +11,8 @@ from cellarbook.plans.reconcile.revenue import load_revenue
 from cellarbook.plans.reports import report_workbooks
 from cellarbook.plans.segments.lists import read_lists_with_positions, write_lists
 from cellarbook.schemas import DATE, LONG, TEXT, schema_of
-from cellarbook.sources import tables, xlsx
+from cellarbook.sources import partitioned, tables, xlsx
 from cellarbook.sources.database import Database, DatabaseError, embedded_database
-from cellarbook.sources.partitioned import PartitionedTable
 from tests import files
 from tests.compare import assert_rows, run_sql
 from tests.odd_data import MONTHS, ODD_TEXTS
@@ -64,18 +63,24 @@ def test_a_long_list_runs_on_in_order_across_files(spark, tmp_path, settings, mo
     assert_rows(placed, [(400 - price, price) for price in range(400)])
 
 
-def test_replacing_keys_leaves_other_keys_and_months_alone(spark, tmp_path):
-    table = PartitionedTable(spark, f"{tmp_path}/notes", NOTES)
-    changed, emptied, untouched = MONTHS[:3]
-    stored = [(changed, 1, "old"), (changed, 2, "kept"), (emptied, 1, "gone"), (untouched, 1, "a")]
-    table.append(spark.createDataFrame(stored, NOTES))
-    files_before = set(tmp_path.glob(f"notes/period={untouched}/*"))
-    keys = spark.createDataFrame([(changed, 1), (emptied, 1)], "period date, id long")
+def test_replacing_snapshots_leaves_all_others_alone(spark, tmp_path, monkeypatch):
+    schema = schema_of(period=DATE, shop_id=LONG, note=TEXT)
+    changed, emptied = MONTHS[:2]
+    others = [(changed, shop_id, "kept") for shop_id in range(2, 30)]
+    with monkeypatch.context() as on_a_cluster:
+        cores = spark.sparkContext.defaultParallelism
+        on_a_cluster.setattr(partitioned, "CORES_PER_BUCKET", cores / 4)
+        table = partitioned.snapshot_table(spark, str(tmp_path), "notes", schema)
+    table.append(spark.createDataFrame([(changed, 1, "old"), (emptied, 1, "old"), *others], schema))
+    files_before = set(tmp_path.glob(f"notes/period={changed}/*/part-*"))
+
+    table = partitioned.snapshot_table(spark, str(tmp_path), "notes", schema)
+    keys = spark.createDataFrame([(changed, 1), (emptied, 1)], "period date, shop_id long")
     for _ in range(2):
-        table.replace(keys, spark.createDataFrame([(changed, 1, "new")], NOTES))
-        assert_rows(table.read(), [(changed, 1, "new"), stored[1], stored[3]])
-    assert set(tmp_path.glob(f"notes/period={untouched}/*")) == files_before
-    table.replace(table.read().select("period"), tables.no_rows(spark, NOTES))
+        table.replace(keys, spark.createDataFrame([(changed, 1, "new")], schema))
+        assert_rows(table.read(), [(changed, 1, "new"), *others])
+    assert sorted(file.exists() for file in files_before) == [False, True, True, True]
+    table.replace(table.read().drop("note"), tables.no_rows(spark, schema))
     assert_rows(table.read(), [])
 
 
