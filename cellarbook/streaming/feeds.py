@@ -1,6 +1,7 @@
 """Landing folders as streams, and the replay of stored history through them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from types import MappingProxyType
 
@@ -31,25 +32,48 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame
     return reader.schema(schema).parquet(folder)
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block. A query that starts in it keeps its own copy."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def start_job(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
     progress_folder: str,
     trigger: Trigger,
-    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Run ``apply_batch`` on every micro-batch.
+    """Run ``apply_batch`` on the new or changed rows of every micro-batch.
 
     After a stop, Spark hands over the unfinished batch again under the same id, so applying a
     batch twice must give the same result as applying it once.
+
+    An aggregation commits each of its ``state_partitions`` in every batch, so their number should
+    suit the size of the state, and not that of the session's largest shuffle.
     """
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_batch)
-        .option("checkpointLocation", progress_folder)
-        .trigger(**trigger)
-        .start()
-    )
+    settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with _settings(stream.sparkSession, settings):
+        return (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(apply_batch)
+            .option("checkpointLocation", progress_folder)
+            .trigger(**trigger)
+            .start()
+        )
 
 
 class _ReplayedFeed:

@@ -98,7 +98,8 @@ def maintain_readiness(feeds: Exports, folder: str, trigger: Trigger = CATCH_UP)
         _upsert(readiness_table(changed.sparkSession, folder), changed, SNAPSHOT)
 
     progress = f"{folder}/progress/readiness"
-    return start_job(snapshot_readiness(feeds), store, progress, trigger, "update")
+    cores = feeds.erp.sparkSession.sparkContext.defaultParallelism
+    return start_job(snapshot_readiness(feeds), store, progress, trigger, state_partitions=cores)
 
 
 def maintain_landing_quality(
@@ -110,7 +111,7 @@ def maintain_landing_quality(
         _upsert(landing_quality_table(changed.sparkSession, folder), changed, ["landing_day"])
 
     progress = f"{folder}/progress/landing_quality"
-    return start_job(landing_quality(web), store, progress, trigger, "update")
+    return start_job(landing_quality(web), store, progress, trigger, state_partitions=4)
 
 
 def stream_snapshot_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
