@@ -69,7 +69,7 @@ def convert_workbooks(files: DataFrame, folder: str) -> DataFrame:
             yield kept.append_column("damage", pa.array(damage, pa.string()))
 
     result = schema_of(subset(DELIVERY_COLUMNS, *DELIVERY), csv_name=TEXT, damage=TEXT)
-    return materialize(spread_over_cores(named, "file_id").mapInArrow(convert_batches, result))
+    return materialize(spread_over_cores(named).mapInArrow(convert_batches, result))
 
 
 def describe_converted(converted: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """A look inside each delivered CSV file: does it fit its schema, and what types does it hold?"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.functions.csv_text import field_text
@@ -8,7 +8,6 @@ from cellarbook.plans.intake.typed_rows import load_csv_files
 from cellarbook.schemas import DELIVERY, NEEDED_COLUMNS
 from cellarbook.sources.csv_deliveries import csv_records, file_header, split_rows
 from cellarbook.sources.deliveries import BAD_VALUE, MISSING_COLUMN, RAGGED
-from cellarbook.workspace import spread_over_cores
 
 # A superfluous leading zero marks a code such as a SKU, which a number type would damage.
 _INTEGER = r"-?(?:0|[1-9][0-9]{0,17})"
@@ -24,21 +23,25 @@ _SHAPES = {
 def validate_files(files: DataFrame) -> DataFrame:
     """Per file: its ``status``, its number of records, and the first record with that fault."""
 
-    def first_row_with(fault: str):
+    def first_row_with(fault: str) -> Column:
         return F.min(F.when(F.col("fault") == fault, F.col("row_no")))
 
+    header, ragged, unfit = map(first_row_with, (MISSING_COLUMN, RAGGED, BAD_VALUE))
     n_records = F.max("row_no")
-    status, first_bad_record = F.when(n_records == 0, "no_records").otherwise("ok"), F.lit(None)
-    for fault in (BAD_VALUE, RAGGED, MISSING_COLUMN):
-        status = F.when(first_row_with(fault).isNotNull(), fault).otherwise(status)
-        first_bad_record = F.coalesce(first_row_with(fault), first_bad_record)
+    status = (
+        F.when(header.isNotNull(), MISSING_COLUMN)
+        .when(ragged.isNotNull(), RAGGED)
+        .when(unfit.isNotNull(), BAD_VALUE)
+        .when(n_records == 0, "no_records")
+        .otherwise("ok")
+    )
     return (
         csv_records(files, NEEDED_COLUMNS)
         .groupBy(*DELIVERY)
         .agg(
             status.alias("status"),
             n_records.alias("n_records"),
-            F.when(first_bad_record > 0, first_bad_record).alias("first_bad_record"),
+            F.when(header.isNull(), F.coalesce(ragged, unfit)).alias("first_bad_record"),
         )
     )
 
@@ -49,7 +52,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     Spark's own inference finds one schema for all files together, which hides the drift that this
     is meant to show.
     """
-    rows = split_rows(spread_over_cores(files, "file_id").withColumn("header", file_header()))
+    rows = split_rows(files.withColumn("header", file_header()))
     well_formed = F.when(F.array_size("cells") == F.array_size("header"), F.col("cells"))
     value = F.col("value")
     shape = F.coalesce(
@@ -62,7 +65,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     )
     n_values = F.count(value)
 
-    def all_are(*shapes: str):
+    def all_are(*shapes: str) -> Column:
         return (n_values > 0) & (F.count_if(F.col("shape").isin(*shapes)) == n_values)
 
     inferred_type = (

@@ -8,13 +8,14 @@ from cellarbook.functions.text_values import parse_as
 from cellarbook.sources.deliveries import (
     RAGGED,
     Layouts,
-    column_types,
-    pick_cells,
+    column_positions,
+    declared_cells,
     typed_records,
-    with_positions,
 )
 from cellarbook.workspace import spread_over_cores
 
+ROWS_PER_CHUNK = 10_000
+
 
 def file_header() -> Column:
     """The column names that a delivery's ``file_text`` starts with; none if it is empty."""
@@ -24,14 +25,23 @@ def file_header() -> Column:
 def split_rows(files: DataFrame) -> DataFrame:
     """Replace ``file_text`` by a row per record, with ``row_no`` and the still quoted ``cells``.
 
-    An empty file keeps one row, as if it had a header without cells.
+    Only finding where a file's records end is left to one task. They are then dealt out in chunks,
+    so a huge file is read by many. An empty file keeps one row, like a header without cells.
     """
-    records = F.posexplode_outer(csv_text.records(F.col("file_text"))).alias("row_no", "record")
+    records, first_row = F.col("records"), F.col("first_row")
+    last_row = F.greatest(F.array_size(records) - 1, F.lit(0))
+    chunks = (
+        files.withColumn("records", csv_text.records(F.col("file_text")))
+        .withColumn("first_row", F.explode(F.sequence(F.lit(0), last_row, F.lit(ROWS_PER_CHUNK))))
+        .withColumn("records", F.slice(records, first_row + 1, ROWS_PER_CHUNK))
+        .drop("file_text")
+    )
     return (
-        files.select("*", records)
-        .withColumn("row_no", F.coalesce("row_no", F.lit(0)).cast("long"))
+        spread_over_cores(chunks)
+        .select("*", F.posexplode_outer(records).alias("place", "record"))
+        .withColumn("row_no", (first_row + F.coalesce("place", F.lit(0))).cast("long"))
         .withColumn("cells", csv_text.raw_fields(F.col("record")))
-        .drop("file_text", "record")
+        .drop("records", "first_row", "place", "record")
     )
 
 
@@ -46,16 +56,18 @@ def csv_records(files: DataFrame, layouts: Layouts, by_position: bool = False) -
     Columns are found by exact header name, the first if it is repeated. With ``by_position`` the
     header is skipped unread, and every record must have just the declared columns, in order.
     """
-    wanted = spread_over_cores(files.where(F.col("export_kind").isin(*layouts)), "file_id")
+    wanted = files.where(F.col("export_kind").isin(*layouts))
     header = _declared_header(layouts) if by_position else file_header()
-    rows = split_rows(with_positions(wanted.withColumn("header", header), layouts))
-    found, needed = F.array_size("cells"), F.array_size("header")
+    bound = wanted.withColumn("header", header).withColumns(
+        {"positions": column_positions(layouts), "n_fields": F.array_size("header")}
+    )
+    found, needed = F.array_size("cells"), F.col("n_fields")
     is_ragged = (F.col("row_no") > 0) & (found != needed)
-    unquoted = pick_cells(rows, layouts).withColumns(
+    rows = split_rows(bound).withColumns(
         {
-            **{name: csv_text.field_text(F.col(name)) for name in column_types(layouts)},
+            "declared": F.transform(declared_cells(), csv_text.field_text),
             "fault": F.when(is_ragged, RAGGED),
             "detail": F.when(is_ragged, F.format_string("%d fields instead of %d", found, needed)),
         }
     )
-    return typed_records(unquoted, layouts, parse_as)
+    return typed_records(rows, layouts, parse_as)

@@ -30,6 +30,9 @@ NOT_SENT = "not_sent"
 # The declared columns of each kind of export that is to be read.
 Layouts = Mapping[str, StructType]
 
+# Gives a cell's value as the type asked for, or null if it does not fit that type.
+ValueReader = Callable[[Column, DataType], Column]
+
 
 def read_drop_folder(spark: SparkSession, path: str, extension: str) -> DataFrame:
     """Deliveries from files laid out as ``shop_id=7/period=2024-06-01/erp.<extension>``.
@@ -79,57 +82,64 @@ def column_types(layouts: Layouts) -> dict[str, DataType]:
     return {field.name: field.dataType for layout in layouts.values() for field in layout}
 
 
-def with_positions(rows: DataFrame, layouts: Layouts) -> DataFrame:
-    """Add ``<column>_at``: a column's place in the ``header`` array from 1, or 0 if it is absent.
+def column_positions(layouts: Layouts) -> Column:
+    """For each declared column, its place from 1 in the row's ``header``, or 0 if it is absent.
 
-    It is null for a column that the row's kind of export does not have.
+    The place is null for a column that the row's kind of export does not have.
     """
-    positions = []
+    places = []
     for name in column_types(layouts):
         kinds = ", ".join(f"'{kind}'" for kind, layout in layouts.items() if name in layout.names)
-        place = f"int(array_position(header, '{name}'))"
-        positions.append(f"CASE WHEN export_kind IN ({kinds}) THEN {place} END AS {name}_at")
-    return rows.selectExpr("*", *positions)
+        places.append(f"if(export_kind IN ({kinds}), int(array_position(header, '{name}')), NULL)")
+    return F.expr(f"array({', '.join(places)})")
 
 
-def pick_cells(rows: DataFrame, layouts: Layouts) -> DataFrame:
-    """Add each declared column with its element of ``cells``. On header rows they are null."""
-    picked = (
-        f"CASE WHEN row_no > 0 THEN get(cells, {name}_at - 1) END AS {name}"
-        for name in column_types(layouts)
-    )
-    return rows.selectExpr("*", *picked)
+def declared_cells() -> Column:
+    """The elements of ``cells`` at ``positions``, one per declared column; null on a header row."""
+    return F.when(F.col("row_no") > 0, F.transform("positions", lambda at: F.get("cells", at - 1)))
 
 
-def typed_records(
-    rows: DataFrame, layouts: Layouts, value_of: Callable[[Column, DataType], Column]
-) -> DataFrame:
-    """Turn picked cells, null where empty, into records with ``fault`` and ``detail``.
+def _with_values(rows: DataFrame, types: dict[str, DataType], value_of: ValueReader) -> DataFrame:
+    """Add the declared columns, converting all those of one type in a single ``transform``.
 
-    ``value_of`` gives null for a cell that does not fit a type. ``rows`` already has the ``fault``
-    and ``detail`` that the format itself found, and these take precedence.
+    One conversion per column would make Spark generate a method too long for the JVM to compile.
+    """
+
+    def converted(names: list[str], data_type: DataType) -> Column:
+        cells = F.array(*(F.expr(f"declared[{list(types).index(name)}]") for name in names))
+        return F.transform(cells, lambda cell: F.when(cell.isNotNull(), value_of(cell, data_type)))
+
+    arrays, columns = {}, []
+    for data_type in dict.fromkeys(types.values()):
+        names = [name for name in types if types[name] == data_type]
+        array = f"{data_type.typeName()}_values"
+        arrays[array] = converted(names, data_type)
+        columns += [f"{array}[{at}] AS {name}" for at, name in enumerate(names)]
+    return rows.withColumns(arrays).selectExpr("*", *columns)
+
+
+def typed_records(rows: DataFrame, layouts: Layouts, value_of: ValueReader) -> DataFrame:
+    """Turn the ``declared`` cells, null where empty, into records with ``fault`` and ``detail``.
+
+    ``rows`` already has the ``fault`` and ``detail`` that the format found, which take precedence.
     """
     types = column_types(layouts)
 
-    def first_column(test: str) -> Column:
-        branches = (f"WHEN {test.format(name=name)} THEN '{name}'" for name in types)
-        return F.expr(f"CASE {' '.join(branches)} END")
-
-    values = {f"{name}_value": value_of(F.col(name), kind) for name, kind in types.items()}
-    tests = {
-        "absent": first_column("row_no = 0 AND {name}_at = 0"),
-        "unfit": first_column("{name} IS NOT NULL AND {name}_value IS NULL"),
-    }
-    column_fault = f"WHEN absent IS NOT NULL THEN '{MISSING_COLUMN}'"
-    value_fault = f"WHEN unfit IS NOT NULL THEN '{BAD_VALUE}'"
+    def first_column(test: str) -> str:
+        tests = {name: test.format(at=at, name=name) for at, name in enumerate(types)}
+        return "CASE " + "".join(f"WHEN {tests[name]} THEN '{name}' " for name in types) + "END"
+
+    absent = first_column("row_no = 0 AND positions[{at}] = 0")
+    unfit = first_column("{name} IS NULL AND declared[{at}] IS NOT NULL")
+    column_fault = f"nvl2(absent, '{MISSING_COLUMN}', nvl2(unfit, '{BAD_VALUE}', NULL))"
     return (
-        rows.withColumns(values)
-        .withColumns(tests)
+        _with_values(rows, types, value_of)
+        .selectExpr("*", f"{absent} AS absent", f"{unfit} AS unfit")
         .selectExpr(
             *DELIVERY,
             "row_no",
-            *(f"{name}_value AS {name}" for name in types),
-            f"coalesce(fault, CASE {column_fault} {value_fault} END) AS fault",
+            *types,
+            f"coalesce(fault, {column_fault}) AS fault",
             "coalesce(detail, absent, unfit) AS detail",
         )
     )

@@ -59,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Repartition by ``keys`` ahead of work that takes much time per byte, such as unpacking files.
+    """Repartition, evenly or by ``keys``, ahead of work that is slow per byte, like unpacking.
 
     Spark sizes partitions by their bytes and would leave cores idle. This gives every core a
     partition, and more than that to an input with more files.

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cellarbook.schemas import INPUT_TABLES, NEEDED_COLUMNS
+from cellarbook.sources.csv_deliveries import ROWS_PER_CHUNK
 from tests.files import Number, build_csv, build_workbook
 
 MONTHS = [date(2023, 11, 1), date(2023, 12, 1), date(2024, 1, 1), date(2024, 3, 1)]
@@ -195,6 +196,9 @@ def _add_files(tables: Tables) -> None:
         tables.add_file(-2, MONTHS[0], "web", build(shorter["web"]), day=-200)
         tables.add_file(-3, MONTHS[0], "erp", build([["broken"]]), day=200)
         tables.add_file(-4, date(2020, 1, 1), "erp", build(header_only["erp"]), day=1)
+    long_grid = export_grids([float(price) for price in range(ROWS_PER_CHUNK)])["erp"]
+    tables.add_file(-9, MONTHS[0], "erp", build_csv(long_grid))
+    tables.add_file(-9, MONTHS[1], "erp", build_csv([*long_grid, [1, 1, "n/c", 1, "instock"]]))
     for damaged in (b"", build_workbook(sound["erp"])[:-40], build_workbook(sound["erp"], True)):
         tables.add_file(-6, MONTHS[0], "erp", damaged)
     tables.add_file(-7, MONTHS[0], "erp", build_workbook([]))
