@@ -1,6 +1,6 @@
 """Run the monthly close, a report or a streaming job.
 
-The exit status is 1 if a snapshot was stopped by a check, so that a scheduler can raise an alert.
+A close that had to hold back snapshots exits with status 3, which calls for an alert, not a retry.
 """
 
 import argparse
@@ -30,6 +30,8 @@ from cellarbook.streaming.feeds import CATCH_UP, read_feed
 
 log = logging.getLogger(__name__)
 
+SNAPSHOTS_STOPPED = 3
+
 # Each streaming job with the landing folder that it reads; None stands for all three exports.
 STREAMS = {
     "web-products": (web_products.maintain_web_products, "web_export"),
@@ -72,7 +74,7 @@ def _close(spark: SparkSession, options: argparse.Namespace) -> int:
         result.raise_on_failure()
     except CloseFailed as failure:
         log.error("%s The failed checks are in %s.", failure, options.output)
-        return 1
+        return SNAPSHOTS_STOPPED
     return 0
 
 
@@ -84,7 +86,7 @@ def _close_files(spark: SparkSession, options: argparse.Namespace) -> int:
     _publish_if_configured(outputs, expected)
     counts = dict(statuses.groupBy("status").count().collect())
     log.info("Snapshots by status: %s", counts)
-    return int(any(status != "ok" for status in counts))
+    return SNAPSHOTS_STOPPED if set(counts) - {"ok"} else 0
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -106,7 +108,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
-def _month(text: str) -> date:
+def year_and_month(text: str) -> date:
+    """The period that ``2024-06`` stands for."""
     return date.fromisoformat(f"{text}-01")
 
 
@@ -127,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
 
     close = command("close", _close, "close months from the export tables", "the input tables")
     which = close.add_mutually_exclusive_group()
-    which.add_argument("--month", type=_month, metavar="YYYY-MM", help="close only this month")
+    which.add_argument("--month", type=year_and_month, help="close only this month, as YYYY-MM")
     which.add_argument("--newest", action="store_true", help="close only the newest month")
     close.add_argument("--workbooks", action="store_true", help="also write the report as XLSX")
     close.add_argument("--run-id", help="store every stage; give the same id again to resume")

@@ -90,7 +90,11 @@ def find_odd_twins(web: DataFrame) -> DataFrame:
 def quarantine_dropped_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every dropped raw row whole in a quarantine, and list which rows went and why."""
+    """Store every dropped raw row whole in a quarantine, and list which rows went and why.
+
+    The ``reason`` is ``blank``, ``no_key``, ``incomplete`` (ERP), ``not_product`` (web) or
+    ``duplicate``. The quarantine and the clean rows together make up each export.
+    """
     folder = output_folder(spark, output_dir)
 
     def quarantine(kind: str, rows: DataFrame) -> DataFrame:
@@ -102,10 +106,16 @@ def quarantine_dropped_rows(
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find repeated keys for which the choice of the surviving row changes the results."""
+    """Find repeated keys for which the choice of the surviving row changes the results.
+
+    One row per such key, with how many different versions it has and which row was kept.
+    """
     return read_exports(spark, data_dir).map(find_conflicts).stacked()
 
 
 def attachment_twin_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the exceptions to the assumption that lets web cleaning drop all attachments."""
+    """List the exceptions to the assumption that lets web cleaning drop all attachments.
+
+    The ``finding`` is ``orphan`` (no product), ``no_twin``, ``sales_differ`` or ``several_twins``.
+    """
     return find_odd_twins(read_input(spark, data_dir, "web_export"))

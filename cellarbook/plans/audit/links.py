@@ -98,20 +98,33 @@ def propose_earlier_links(clean: Exports) -> DataFrame:
 
 
 def unmatched_web_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List web products whose sales are missing from revenue because the join loses them."""
+    """List web products whose sales are missing from revenue because the join loses them.
+
+    The ``reason`` is ``no_mapping``, or ``no_erp_row`` if the mapped product is not in the ERP.
+    """
     return find_unmatched_web_products(load_clean(spark, data_dir))
 
 
 def erp_products_not_online(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List ERP products that never reach the web sales figures, and where their link breaks."""
+    """List ERP products that never reach the web sales figures, and where their link breaks.
+
+    The ``reason`` is ``no_bridge_row``, ``no_web_id`` or ``not_on_web``.
+    """
     return find_offline_erp_products(load_clean(spark, data_dir))
 
 
 def fanout_skus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List SKUs whose sales are counted once for each of several ERP products."""
+    """List SKUs whose sales are counted once for each of several ERP products.
+
+    ``surplus_revenue`` is what the totals would lose if only the smallest product id kept the SKU.
+    """
     return find_shared_skus(load_revenue(spark, data_dir))
 
 
 def repair_links_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose repairs for broken mappings from the links that held in earlier months."""
+    """Propose repairs for broken mappings from the links that held in earlier months.
+
+    Only the most recent link is tried, and ``from_period`` says how old it is. Two products may be
+    offered the same SKU.
+    """
     return propose_earlier_links(load_clean(spark, data_dir))

@@ -111,7 +111,7 @@ def compare_with_deadline(exports: Exports) -> DataFrame:
     """
     late_rows = [measure(rows, SNAPSHOT, n_late_rows=1) for rows in exports.where(is_late())]
     late = materialize(tally(SNAPSHOT, *late_rows))
-    affected = exports.map(lambda _, rows: lookup(rows, late, SNAPSHOT, "left_semi"))
+    affected = exports.within(late)
     figures = tally(
         SNAPSHOT,
         late,
@@ -143,7 +143,10 @@ def find_rounding_gaps(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_revenue_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far revenue would be overstated if the exports were joined uncleaned."""
+    """Measure how far revenue would be overstated if the exports were joined uncleaned.
+
+    Attachments and repeated rows multiply in a raw join. ``inflation`` is the excess in euros.
+    """
     return compare_with_raw_join(read_exports(spark, data_dir))
 
 
@@ -153,7 +156,10 @@ def strict_bridge_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_rows_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which figures of the run on the 15th must be restated now that late rows are in."""
+    """Show which figures of the run on the 15th must be restated now that late rows are in.
+
+    One row per snapshot with late rows; ``restated`` is false if they changed nothing.
+    """
     return compare_with_deadline(read_exports(spark, data_dir))
 
 

@@ -63,7 +63,10 @@ def newest_month(exports: Exports) -> date | None:
 def monthly_close(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date | None = None
 ) -> DataFrame:
-    """Close all months, or the one given, and return the delivered products."""
+    """Close all months, or the one given, and return the delivered products.
+
+    The campaign lists, the revenue report and the failed checks are written to ``output_dir``.
+    """
     outputs = Outputs(spark, output_folder(spark, output_dir))
     expected = read_expected_values(spark, data_dir)
     return run_close(read_exports(spark, data_dir), expected, outputs, month).products

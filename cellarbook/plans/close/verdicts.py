@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellarbook.operators.checks import Check
 from cellarbook.operators.joins import lookup
 from cellarbook.plans.quality.stages import figures_with_expected
-from cellarbook.schemas import EXPECTED_VALUES, SNAPSHOT
+from cellarbook.schemas import CONTROL_FIGURES, SNAPSHOT
 
 
 class CloseFailed(RuntimeError):
@@ -42,8 +42,7 @@ def _plain_number(figure: Column) -> Column:
 
 def measured_so_far(verdicts: DataFrame) -> DataFrame:
     """The figures behind ``verdicts``, ready to be tallied with those of a later stage."""
-    control_figures = [name for name in EXPECTED_VALUES.names if name not in SNAPSHOT]
-    return verdicts.drop("failures", "failed_stage", *control_figures)
+    return verdicts.drop("failures", "failed_stage", *CONTROL_FIGURES)
 
 
 def passing(rows: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -113,15 +113,27 @@ def find_segment_moves(segmented: DataFrame) -> DataFrame:
 
 
 def price_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the monthly ERP snapshots into a price history with validity intervals."""
+    """Turn the monthly ERP snapshots into a price history with validity intervals.
+
+    A new price or a month without the product ends an interval. ``is_current`` marks those that
+    reach the shop's latest month.
+    """
     return find_price_intervals(clean_export("erp", read_input(spark, data_dir, "erp_export")))
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the full monthly snapshots into a feed of changes."""
+    """Turn the full monthly snapshots into a feed of changes.
+
+    Each row is a product that was ``added``, ``removed`` or ``changed`` since ``prev_period``, the
+    shop's last month with merged rows. Only SKU and price count as a change.
+    """
     return find_catalog_changes(load_prices(spark, data_dir, "sku"))
 
 
 def segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List who entered or left the premium list, and whether the price or the threshold moved."""
+    """List who entered or left the premium list, and whether the price or the threshold moved.
+
+    Only consecutive calendar months are compared. The ``cause`` is ``repriced`` or
+    ``threshold_moved``.
+    """
     return find_segment_moves(with_segments(load_prices(spark, data_dir)))

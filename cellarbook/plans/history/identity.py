@@ -45,6 +45,10 @@ def group_linked_products(clean_bridge: DataFrame, task_limit: int = EDGES_PER_T
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every product id the smallest id that the monthly mappings ever connect it with."""
+    """Give every product id the smallest id that the monthly mappings ever connect it with.
+
+    One row per shop and product, with that ``group_id`` and the group's numbers of products and
+    SKUs.
+    """
     bridge = read_input(spark, data_dir, "bridge_export")
     return group_linked_products(clean_export("bridge", bridge))

@@ -83,10 +83,16 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every CSV delivery against its export's schema and point to the first bad record."""
+    """Validate every CSV delivery against its export's schema and point to the first bad record.
+
+    The ``status`` is ``missing_column``, ``ragged``, ``bad_value``, ``no_records`` or ``ok``.
+    """
     return validate_files(load_csv_files(spark, data_dir))
 
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each CSV file's column types, to spot a drift that would break a join."""
+    """Infer each CSV file's column types, to spot a drift that would break a join.
+
+    The type is ``bigint``, ``double``, ``timestamp`` or ``string``. A single ``007`` makes it text.
+    """
     return infer_column_types(load_csv_files(spark, data_dir))

@@ -164,5 +164,9 @@ def suggest_links(clean: Exports, folder: str) -> DataFrame:
 def suggest_missing_links(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Suggest the mappings that would bring lost web sales back into revenue."""
+    """Suggest the mappings that would bring lost web sales back into revenue.
+
+    One row per suggested pair of ``product_id`` and ``sku`` in a snapshot, with the ``clues`` that
+    agree on it and a ``confidence`` between 0 and 1.
+    """
     return suggest_links(load_clean(spark, data_dir), output_folder(spark, output_dir))

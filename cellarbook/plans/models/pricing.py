@@ -37,10 +37,16 @@ def fit_elasticity(products: DataFrame) -> DataFrame:
 
 
 def learn_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn three price bands per month over all shops, as an alternative to the z-score cut."""
+    """Learn three price bands per month over all shops, as an alternative to the z-score cut.
+
+    One row per product with a positive price. Band 1 is the cheapest.
+    """
     return fit_price_bands(load_prices(spark, data_dir))
 
 
 def learn_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit for each shop how units sold fall as the price rises, to guide campaign pricing."""
+    """Fit for each shop how units sold fall as the price rises, to guide campaign pricing.
+
+    A ``slope`` of -0.5 means that a wine which costs 10% more sells about 5% less.
+    """
     return fit_elasticity(load_merged(spark, data_dir))

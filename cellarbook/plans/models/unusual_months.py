@@ -111,6 +111,10 @@ def flag_unusual(described: DataFrame) -> DataFrame:
 
 
 def detect_unusual_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every snapshot against its shop's normal month, and flag the odd ones."""
+    """Score every snapshot against its shop's normal month, and flag the odd ones.
+
+    ``usual_products`` and ``usual_revenue`` can stand in for control figures. A flagged snapshot
+    has a ``reason`` such as ``n_products_low``; a shop with too few months has no ``score``.
+    """
     exports = read_exports(spark, data_dir)
     return flag_unusual(materialize(describe_snapshots(reconcile(exports), exports.snapshots())))

@@ -15,9 +15,9 @@ from cellarbook.plans.reconcile.cleaning import (
 )
 from cellarbook.plans.reconcile.merging import merge_exports
 from cellarbook.plans.reconcile.revenue import reconcile
-from cellarbook.plans.segments.labels import PREMIUM, load_prices, segment_products, with_segments
+from cellarbook.plans.segments.labels import PREMIUM, segment_products, with_segments
 from cellarbook.plans.segments.lists import read_lists, write_lists
-from cellarbook.schemas import EXPORT_KEY, SNAPSHOT, SNAPSHOT_PRODUCT
+from cellarbook.schemas import CONTROL_FIGURES, EXPORT_KEY, SNAPSHOT, SNAPSHOT_PRODUCT
 from cellarbook.sources.exports import Exports, read_expected_values, read_exports
 from cellarbook.workspace import materialize, output_folder
 
@@ -146,13 +146,20 @@ def report_expected_values(segmented: DataFrame, expected: DataFrame) -> DataFra
 
 
 def check_clean_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the three clean exports for repeated keys and missing values before the join."""
+    """Check the three clean exports for repeated keys and missing values before the join.
+
+    Every snapshot gets all eleven checks, also for an export that it lacks. ``n_bad`` counts the
+    offending rows among ``n_rows``.
+    """
     exports = read_exports(spark, data_dir)
     return report_clean_checks(clean_exports(exports), exports.snapshots())
 
 
 def check_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each web product comes out of the join exactly once."""
+    """Check that each web product comes out of the join exactly once.
+
+    One row per snapshot. ``surplus_skus`` counts extra rows for SKUs that several products share.
+    """
     exports = read_exports(spark, data_dir)
     clean = clean_exports(exports)
     expected = read_expected_values(spark, data_dir)
@@ -160,14 +167,21 @@ def check_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each month's revenue lines by recomputing them, and its total if one is expected."""
+    """Check each month's revenue lines by recomputing them, and its total if one is expected.
+
+    One row per snapshot. A single negative line fails it; a difference of one cent does not.
+    """
     exports = read_exports(spark, data_dir)
     expected = read_expected_values(spark, data_dir)
     return report_revenue_checks(reconcile(exports), exports.snapshots(), expected)
 
 
 def check_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the campaign lists, and check the files against freshly computed z-scores."""
+    """Write the campaign lists, and check the files against freshly computed z-scores.
+
+    One row per merged snapshot. ``wrong_premium`` counts ordinary products whose price is on the
+    premium list, and ``wrong_ordinary`` the opposite.
+    """
     folder = output_folder(spark, output_dir)
     segmented = materialize(segment_products(spark, data_dir))
     write_lists(segmented, folder)
@@ -177,12 +191,22 @@ def check_segments(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def check_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the months whose price deviation is zero or undefined."""
+    """Find the months whose price deviation is zero or undefined.
+
+    One row per snapshot, whose ``problem`` is ``no_products``, ``one_product``, ``constant_price``
+    or null.
+    """
     exports = read_exports(spark, data_dir)
     return report_price_spread(reconcile(exports), exports.snapshots())
 
 
 def check_expected_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare row counts, revenue and premium counts with the figures that staff entered."""
-    segmented = with_segments(load_prices(spark, data_dir, "revenue"))
-    return report_expected_values(segmented, read_expected_values(spark, data_dir))
+    """Compare row counts, revenue and premium counts with the figures that staff entered.
+
+    One row per figure entered. Only the snapshots that have a figure are reconciled.
+    """
+    expected = read_expected_values(spark, data_dir)
+    entered = expected.dropna(how="all", subset=CONTROL_FIGURES)
+    lines = reconcile(read_exports(spark, data_dir).within(entered))
+    prices = materialize(lines.select(*SNAPSHOT_PRODUCT, "price", "revenue"))
+    return report_expected_values(with_segments(prices), entered)

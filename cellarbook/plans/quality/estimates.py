@@ -66,10 +66,16 @@ def estimate_distinct_keys(exports: Exports) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each month's price distribution over all shops, to see how skewed it is."""
+    """Estimate each month's price distribution over all shops, to see how skewed it is.
+
+    One row per month and entry of ``PRICE_FRACTIONS``. The count of prices is exact.
+    """
     return estimate_price_quantiles(load_merged(spark, data_dir))
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many products each export holds per month, and has held so far."""
+    """Estimate how many products each export holds per month, and has held so far.
+
+    A product is a shop together with its id in that export. The count of keyed rows is exact.
+    """
     return estimate_distinct_keys(read_exports(spark, data_dir))

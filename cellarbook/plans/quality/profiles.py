@@ -116,7 +116,11 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_raw_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test which keys are unique in the raw exports, before cleaning hides the repeats."""
+    """Test which keys are unique in the raw exports, before cleaning hides the repeats.
+
+    One row per snapshot and entry of ``CANDIDATE_KEYS``. ``n_surplus`` is how many rows would have
+    to go to make the key unique.
+    """
     profiles = []
     for kind, rows in read_exports(spark, data_dir).items():
         for key in CANDIDATE_KEYS[kind]:
@@ -127,7 +131,10 @@ def check_raw_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every business column of the raw exports, month by month."""
+    """Profile every business column of the raw exports, month by month.
+
+    ``n_surplus`` counts the rows that repeat a value which the same shop already has in that month.
+    """
     return (
         read_exports(spark, data_dir)
         .map(lambda kind, rows: profile_columns(rows, BUSINESS_COLUMNS[kind]))

@@ -10,6 +10,7 @@ from cellarbook.plans.reconcile.cleaning import clean_checks, measure_clean
 from cellarbook.plans.segments.labels import ORDINARY, PREMIUM, with_segments
 from cellarbook.schemas import EXPECTED_VALUES, EXPORT_KINDS, SNAPSHOT
 from cellarbook.sources.exports import Exports
+from cellarbook.sources.tables import no_rows
 
 MERGED_REQUIRED_COLUMNS = ["product_id", "sku", "price", "total_sales"]
 
@@ -57,11 +58,9 @@ LISTED_PRICE_DECIMALS = 4
 
 def figures_with_expected(measured: list[DataFrame], expected: DataFrame | None) -> DataFrame:
     """The figures of every measured snapshot beside its control figures, null where unknown."""
-    figures = tally(SNAPSHOT, *measured)
-    if expected is not None:
-        return figures.join(expected, SNAPSHOT, "left")
-    unknown = [field for field in EXPECTED_VALUES if field.name not in SNAPSHOT]
-    return figures.withColumns({field.name: F.lit(None).cast(field.dataType) for field in unknown})
+    if expected is None:
+        expected = no_rows(measured[0].sparkSession, EXPECTED_VALUES)
+    return tally(SNAPSHOT, *measured).join(expected, SNAPSHOT, "left")
 
 
 def measure_inputs(exports: Exports) -> DataFrame:

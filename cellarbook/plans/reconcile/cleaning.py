@@ -80,17 +80,28 @@ def load_clean(spark: SparkSession, data_dir: str) -> Exports:
 
 
 def clean_erp(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one complete ERP row per product. Odd values, such as negative prices, are kept."""
+    """Store one complete ERP row per product. Odd values, such as negative prices, are kept.
+
+    The stored rows are checked for repeated keys and missing values; see ``clean_erp_failures``.
+    """
     return store_clean_export("erp", read_input(spark, data_dir, "erp_export"), output_dir)
 
 
 def clean_bridge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one mapping per ERP product. Its SKU may be null or shared with other products."""
+    """Store one mapping per ERP product. Its SKU may be null or shared with other products.
+
+    The earliest row wins even if only a later one has a SKU. Failed checks of the stored rows go to
+    ``clean_bridge_failures``.
+    """
     return store_clean_export("bridge", read_input(spark, data_dir, "bridge_export"), output_dir)
 
 
 def clean_web(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one product row per SKU with all its columns, without blanks and attachments."""
+    """Store one product row per SKU with all its columns, without blanks and attachments.
+
+    Products without a sales figure are kept, and their snapshots are listed in
+    ``clean_web_failures``.
+    """
     return store_clean_export("web", read_input(spark, data_dir, "web_export"), output_dir)
 
 

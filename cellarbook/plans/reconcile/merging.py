@@ -46,5 +46,8 @@ def load_merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each product's ERP price and stock beside its web title and sales."""
+    """Store each product's ERP price and stock beside its web title and sales.
+
+    Products whose link is broken drop out here; the ``audit`` reports list them.
+    """
     return write_table(load_merged(spark, data_dir), f"{output_folder(spark, output_dir)}/merged")

@@ -131,7 +131,10 @@ def value_stock(segmented: DataFrame) -> DataFrame:
 
 
 def revenue_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's revenue trend: the change on the month before and the year to date."""
+    """Each shop's revenue trend: the change on the month before and the year to date.
+
+    The comparison is null after a skipped month.
+    """
     return revenue_trend(load_revenue(spark, data_dir))
 
 
@@ -141,22 +144,35 @@ def revenue_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by month, segment and shop, with subtotals and a grand total."""
+    """Revenue by month, segment and shop, with subtotals and a grand total.
+
+    ``grain`` names the columns that a row is grouped by; the others are null.
+    """
     return roll_up_revenue(with_segments(load_prices(spark, data_dir, "total_sales", "revenue")))
 
 
 def top_products_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's ten best-earning premium and ordinary products of the month."""
+    """Each shop's ten best-earning premium and ordinary products of the month.
+
+    Ties go to the smaller product id, and products without a sales figure take no part.
+    """
     lines = load_prices(spark, data_dir, "sku", "product_name", "revenue")
     return pick_best_earners(with_segments(lines))
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how few of a shop's products earn most of its revenue."""
+    """Show how few of a shop's products earn most of its revenue.
+
+    One row per product with a positive total. ``running_share`` rises to 1 along ``revenue_rank``.
+    """
     return rank_by_total_revenue(load_revenue(spark, data_dir))
 
 
 def stock_value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much stock each segment holds, how much did not sell, and what is sold out."""
+    """Show how much stock each segment holds, how much did not sell, and what is sold out.
+
+    Stock is valued at the selling price. The quantity decides what is sold out, not the status
+    flag.
+    """
     columns = [*SNAPSHOT_PRODUCT, "price", "stock_quantity", "total_sales"]
     return value_stock(with_segments(materialize(load_merged(spark, data_dir).select(*columns))))

@@ -83,5 +83,8 @@ def segment_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per segmentation, with the statistics behind it and the size of both lists."""
+    """One line per segmentation, with the statistics behind it and the size of both lists.
+
+    ``premium_above`` is the price that a product must exceed, and is null where prices don't vary.
+    """
     return summarize_segments(load_prices(spark, data_dir))

@@ -92,22 +92,36 @@ def find_high_events(events: DataFrame, threshold: float = PREMIUM_THRESHOLD) ->
 
 
 def segment_across_shops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which products are premium on the whole market, and which only in their own shop."""
+    """Show which products are premium on the whole market, and which only in their own shop.
+
+    One row per merged product. ``segment`` is judged within the shop, ``overall_z`` and
+    ``overall_segment`` among all products of the month.
+    """
     return label_across_shops(load_prices(spark, data_dir))
 
 
 def smoothed_threshold_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment against three months of prices, so that one odd month moves the threshold less."""
+    """Segment against three months of prices, so that one odd month moves the threshold less.
+
+    One row per merged product, with its usual ``segment`` beside the smoothed one. Months that the
+    shop skipped simply add no prices.
+    """
     return label_against_recent_months(load_prices(spark, data_dir))
 
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each premium list would be with a threshold from 1 to 3 deviations."""
+    """Show what each premium list would be with a threshold from 1 to 3 deviations.
+
+    One row per threshold for every snapshot that can be scored.
+    """
     return try_thresholds(load_prices(spark, data_dir, "revenue"))
 
 
 def peel_premium_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat the premium rule on what is left, so that extreme prices don't hide the next tier."""
+    """Repeat the premium rule on what is left, so that extreme prices don't hide the next tier.
+
+    One row per merged product. Tier 1 is the premium list, and 0 is what is left at the end.
+    """
     prices = load_prices(spark, data_dir)
     return with_outlier_tiers(prices, "price", SNAPSHOT, "product_id", PREMIUM_THRESHOLD)
 

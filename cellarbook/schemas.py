@@ -100,6 +100,8 @@ EXPECTED_VALUES = schema_of(
     SNAPSHOT_COLUMNS, expected_rows=LONG, expected_revenue=DOUBLE, expected_premium=LONG
 )
 
+CONTROL_FIGURES = [name for name in EXPECTED_VALUES.names if name not in SNAPSHOT]
+
 DELIVERY_COLUMNS = schema_of(
     file_id=LONG, shop_id=LONG, period=DATE, export_kind=TEXT, file_name=TEXT, landed_at=TIMESTAMP
 )

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarbook.operators.joins import lookup
 from cellarbook.operators.tally import stack
 from cellarbook.schemas import EXPECTED_VALUES, EXPORT_KINDS, NEEDED_COLUMNS, SNAPSHOT
 from cellarbook.sources import filesystem
@@ -42,6 +43,10 @@ class Exports(NamedTuple):
         """Filter all three exports alike."""
         return self.map(lambda _, rows: rows.where(condition))
 
+    def within(self, snapshots: DataFrame) -> "Exports":
+        """Only the rows of the given snapshots."""
+        return self.map(lambda _, rows: lookup(rows, snapshots, SNAPSHOT, "left_semi"))
+
     def stacked(self) -> DataFrame:
         """All rows in one table, tagged with ``export_kind``."""
         return stack(

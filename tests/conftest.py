@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -97,7 +97,7 @@ def test_reclosing_a_month_withdraws_it_and_touches_no_other(spark, two_months,
     corrected = Tables()
     corrected.add_snapshot(1, MONTHS[1], [-5.0, 6.0], expected_rows=3)
     again = ["close", "--newest", "--input", write_tables(tmp_path / "in", corrected)]
-    assert cli.main([*again, "--output", str(out)]) == 1
+    assert cli.main([*again, "--output", str(out)]) == cli.SNAPSHOTS_STOPPED
 
     assert data_files(out, f"**/period={MONTHS[0]}") == first_month
     assert_rows(Outputs(spark, str(out)).summary(), [(1, MONTHS[0], 1, 5, 6, 150.0)])
