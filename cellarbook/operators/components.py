@@ -26,7 +26,7 @@ def connected_components(
     small, large = split_by_size(materialize(downward.distinct()), by, task_limit)
     stars = _solve_in_tasks(small, by)
     if large is not None:
-        stars = stars.unionByName(_contract_to_stars(large, by))
+        stars = stars.unionByName(_rewire_into_stars(large, by))
     return stars.select(*by, F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -56,7 +56,7 @@ def _solve_in_tasks(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     return graphs.select(*by, F.explode(roots("edges.high", "edges.low")).alias("high", "low"))
 
 
-def _contract_to_stars(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+def _rewire_into_stars(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rewire edges until every node points straight at the smallest node of its component.
 
     This is the alternating method of Kiveris et al., "Connected Components in MapReduce and

@@ -106,7 +106,7 @@ def quarantine_dropped_rows(
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find repeated keys for which the choice of the surviving row changes the results.
+    """Tell harmless copies from those that disagree, where keeping the first is only a guess.
 
     One row per such key, with how many different versions it has and which row was kept.
     """

@@ -106,7 +106,7 @@ def unmatched_web_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def erp_products_not_online(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List ERP products that never reach the web sales figures, and where their link breaks.
+    """Show the part of the range that can earn nothing in the report, and the missing step.
 
     The ``reason`` is ``no_bridge_row``, ``no_web_id`` or ``not_on_web``.
     """
@@ -122,7 +122,7 @@ def fanout_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_links_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose repairs for broken mappings from the links that held in earlier months.
+    """Suggest restoring links that used to work, since most broken ones were merely left out.
 
     Only the most recent link is tried, and ``from_period`` says how old it is. Two products may be
     offered the same SKU.

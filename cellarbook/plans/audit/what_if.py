@@ -143,7 +143,7 @@ def find_rounding_gaps(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_revenue_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far revenue would be overstated if the exports were joined uncleaned.
+    """Put a figure on what cleaning is worth, by comparing revenue with that of a naive join.
 
     Attachments and repeated rows multiply in a raw join. ``inflation`` is the excess in euros.
     """

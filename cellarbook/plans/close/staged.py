@@ -47,7 +47,7 @@ class _Progress:
         marker = f"{self.outputs.path(name)}/_FINISHED_{self.run_id}"
         if not filesystem.exists(self.outputs.spark, marker):
             write()
-            filesystem.touch(self.outputs.spark, marker)
+            filesystem.write_marker(self.outputs.spark, marker)
 
     def store(self, layer: str, rows: DataFrame) -> DataFrame:
         path = self.outputs.path(f"stages/{layer}")

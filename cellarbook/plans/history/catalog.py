@@ -39,18 +39,18 @@ class Catalog:
             F.col("period").alias("last_period"),
             F.lit(True).alias("is_incoming"),
         )
-        stored = self._table.read().withColumn("is_incoming", F.lit(False))
         latest = F.max_by(F.struct(*_STATE.names), F.struct("last_period", "is_incoming"))
-        products = (
-            stored.unionByName(incoming)
-            .groupBy(*SHOP_PRODUCT)
-            .agg(
+
+        def merge(stored: DataFrame) -> DataFrame:
+            versions = stored.withColumn("is_incoming", F.lit(False)).unionByName(incoming)
+            products = versions.groupBy(*SHOP_PRODUCT).agg(
                 latest.alias("state"),
                 F.min("first_period").alias("first_period"),
                 F.max("last_period").alias("last_period"),
             )
-        )
-        self._table.overwrite_partitions(products.select("*", "state.*"))
+            return products.select("*", "state.*")
+
+        self._table.update(merge)
 
     def read(self) -> DataFrame:
         """The stored products, with whether each was in its shop's latest merged month."""

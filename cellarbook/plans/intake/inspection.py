@@ -83,7 +83,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every CSV delivery against its export's schema and point to the first bad record.
+    """Tell a shop whether each CSV file it sent is usable, and if not, where to start looking.
 
     The ``status`` is ``missing_column``, ``ragged``, ``bad_value``, ``no_records`` or ``ok``.
     """

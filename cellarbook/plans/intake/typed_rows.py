@@ -49,7 +49,7 @@ def _record_no() -> Column:
 def read_erp_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the ERP workbooks into typed rows that remember their file and sheet row."""
+    """Prices and stock from workbooks. ``sheet_row`` is the number that a spreadsheet shows."""
     records = workbook_records(load_workbooks(spark, data_dir), {"erp": ERP_COLUMNS})
     return accept_files(records, _sheet_row(), output_dir)
 
@@ -57,7 +57,7 @@ def read_erp_workbooks(
 def read_web_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the web workbooks, keeping SKUs as text and turning day numbers into timestamps."""
+    """Listings from workbooks. SKUs and dates that a spreadsheet made numbers are restored."""
     records = workbook_records(load_workbooks(spark, data_dir), {"web": _WEB_SHEET})
     return accept_files(records, _sheet_row(), output_dir)
 

@@ -37,7 +37,7 @@ def fit_elasticity(products: DataFrame) -> DataFrame:
 
 
 def learn_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn three price bands per month over all shops, as an alternative to the z-score cut.
+    """Let the month's market say where cheap, mid-range and dear begin, without a set threshold.
 
     One row per product with a positive price. Band 1 is the cheapest.
     """
@@ -45,7 +45,7 @@ def learn_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit for each shop how units sold fall as the price rises, to guide campaign pricing.
+    """Measure how price-sensitive each shop's customers are, as a guide for discounts.
 
     A ``slope`` of -0.5 means that a wine which costs 10% more sells about 5% less.
     """

@@ -66,7 +66,7 @@ def estimate_distinct_keys(exports: Exports) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each month's price distribution over all shops, to see how skewed it is.
+    """Sketch the market's prices by month. The longer their tail, the less a z-score means.
 
     One row per month and entry of ``PRICE_FRACTIONS``. The count of prices is exact.
     """
@@ -74,7 +74,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many products each export holds per month, and has held so far.
+    """Track the size of the catalog, by month and cumulatively, without a costly exact count.
 
     A product is a shop together with its id in that export. The count of keyed rows is exact.
     """

@@ -20,7 +20,7 @@ CANDIDATE_KEYS = {
 
 
 def count_stages(exports: Exports, segmented: DataFrame) -> DataFrame:
-    """Per snapshot: the rows at every stage from the raw exports to the two segments."""
+    """Per snapshot: its raw, clean, merged, premium and ordinary rows."""
     measured = [measure_inputs(exports)]
     for kind, rows in exports.items():
         kept_keys = rows.where(is_usable(kind)).select(*SNAPSHOT, EXPORT_KEY[kind]).distinct()
@@ -111,12 +111,12 @@ def profile_columns(rows: DataFrame, columns: StructType) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where each snapshot's rows go, from the raw exports to the two segments."""
+    """A funnel per snapshot, to see at a glance which stage loses the rows."""
     return count_stages(read_exports(spark, data_dir), with_segments(load_prices(spark, data_dir)))
 
 
 def check_raw_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test which keys are unique in the raw exports, before cleaning hides the repeats.
+    """Count the repeats that shops send, which can no longer be seen once the rows are clean.
 
     One row per snapshot and entry of ``CANDIDATE_KEYS``. ``n_surplus`` is how many rows would have
     to go to make the key unique.

@@ -144,7 +144,7 @@ def revenue_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by month, segment and shop, with subtotals and a grand total.
+    """One table to drill down through: overall revenue, then months, segments and shops.
 
     ``grain`` names the columns that a row is grouped by; the others are null.
     """
@@ -152,7 +152,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's ten best-earning premium and ordinary products of the month.
+    """A shortlist for campaigns: the top ten by revenue from each of a snapshot's two lists.
 
     Ties go to the smaller product id, and products without a sales figure take no part.
     """
@@ -169,7 +169,7 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much stock each segment holds, how much did not sell, and what is sold out.
+    """Show the money tied up in each segment's cellar, and the part that found no buyer.
 
     Stock is valued at the selling price. The quantity decides what is sold out, not the status
     flag.

@@ -101,7 +101,7 @@ def segment_across_shops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smoothed_threshold_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment against three months of prices, so that one odd month moves the threshold less.
+    """A steadier premium list, whose threshold comes from a rolling quarter of the shop's prices.
 
     One row per merged product, with its usual ``segment`` beside the smoothed one. Months that the
     shop skipped simply add no prices.
@@ -118,7 +118,7 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peel_premium_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat the premium rule on what is left, so that extreme prices don't hide the next tier.
+    """Grade dear wines in tiers. One trophy bottle can lift the threshold above all the others.
 
     One row per merged product. Tier 1 is the premium list, and 0 is what is left at the end.
     """

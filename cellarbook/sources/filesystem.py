@@ -1,5 +1,7 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,10 +30,17 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Make an empty file."""
+def size_of(spark: SparkSession, path: str) -> int:
+    """The length of a file, 0 if it does not exist."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen() if system.exists(location) else 0
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small file whose presence or content records how far a job has come."""
     system, location = _resolve(spark, path)
-    system.create(location).close()
+    with closing(system.create(location)) as stream:
+        stream.writeBytes(text)
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:

@@ -1,6 +1,6 @@
 """A Parquet table that is kept current by rewriting only the partitions that change."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +16,10 @@ CORES_PER_BUCKET = 8
 
 _BUCKETS_MARKER = "_SHOP_BUCKETS_"
 
+# Beside a table lie its latest update, and a marker that is empty unless that is being swapped in.
+_STAGED = ".staged"
+_SWAP_MARKER = ".swap"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -24,8 +28,9 @@ class PartitionedTable:
     ``partitioning`` maps each partition column to the SQL expression that gives its value. A
     partition is named by its folder, such as ``period=2024-06-01/shop_bucket=3``.
 
-    Spark swaps a partition in only after all tasks have succeeded, so failed tasks and lost
-    executors leave the table as it was. The swap is not atomic: there must be one writer at a time.
+    Swapping a partition is not atomic, so an update is first written in full beside the table. If
+    the job dies during the swap, the next update finishes it from that copy and no row is lost.
+    There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -53,26 +58,43 @@ class PartitionedTable:
         """The partitions into which ``rows`` fall."""
         return [row[0] for row in self._placed(rows).select(self._partition()).distinct().collect()]
 
-    def _write(self, rows: DataFrame, mode: str) -> list[str]:
+    def _write(self, rows: DataFrame, path: str, mode: str) -> list[str]:
         written = Observation()
         (
             self._placed(rows.selectExpr(*self.schema.names))
             .hint("rebalance", *self.partitioning)
             .observe(written, F.collect_set(self._partition()).alias("partitions"))
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partitioning)
-            .parquet(self.path)
+            .write.option("partitionOverwriteMode", "static")
+            .parquet(path, mode, partitionBy=list(self.partitioning))
         )
         return list(written.get["partitions"])
 
+    def _swap_in_staged(self) -> None:
+        filesystem.write_marker(self.spark, self.path + _SWAP_MARKER, "under way")
+        staged = self.spark.read.schema(self.schema).parquet(self.path + _STAGED)
+        writer = staged.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite", partitionBy=list(self.partitioning))
+        filesystem.write_marker(self.spark, self.path + _SWAP_MARKER)
+
     def append(self, rows: DataFrame) -> list[str]:
         """Add ``rows``, and return the partitions that they fell into."""
-        return self._write(rows, "append")
+        return self._write(rows, self.path, "append")
+
+    def update(
+        self, change: Callable[[DataFrame], DataFrame], touched: list[str] | None = None
+    ) -> None:
+        """Replace the rows of the ``touched`` partitions by what ``change`` makes of them.
 
-    def overwrite_partitions(self, rows: DataFrame) -> list[str]:
-        """Make ``rows`` the whole content of the partitions they fall into, and return those."""
-        return self._write(rows, "overwrite")
+        Without ``touched``, ``change`` gets all rows and must leave no partition empty.
+        """
+        if filesystem.size_of(self.spark, self.path + _SWAP_MARKER):
+            self._swap_in_staged()
+        written = self._write(change(self.read(touched)), self.path + _STAGED, "overwrite")
+        if written:
+            self._swap_in_staged()
+        for emptied in set(touched or ()) - set(written):
+            content = no_rows(self.spark, self.schema).drop(*self.partitioning)
+            write_table(content, f"{self.path}/{emptied}")
 
     def replace(self, keys: DataFrame, rows: DataFrame, touched: list[str] | None = None) -> None:
         """Put ``rows`` in the place of all stored rows that match ``keys``. Safe to repeat.
@@ -80,12 +102,12 @@ class PartitionedTable:
         ``keys`` must determine the partition. A key without new rows ends up with none. Pass the
         ``touched`` partitions, those of the keys, if they are already known.
         """
-        touched = self.partitions_of(keys) if touched is None else touched
-        kept = lookup(self.read(touched), keys, keys.columns, "left_anti")
-        written = self.overwrite_partitions(kept.unionByName(rows.selectExpr(*self.schema.names)))
-        for emptied in set(touched) - set(written):
-            content = no_rows(self.spark, self.schema).drop(*self.partitioning)
-            write_table(content, f"{self.path}/{emptied}")
+
+        def with_new_rows(stored: DataFrame) -> DataFrame:
+            kept = lookup(stored, keys, keys.columns, "left_anti")
+            return kept.unionByName(rows.selectExpr(*self.schema.names))
+
+        self.update(with_new_rows, self.partitions_of(keys) if touched is None else touched)
 
 
 def snapshot_table(
@@ -101,6 +123,6 @@ def snapshot_table(
         buckets = int(noted[0].removeprefix(_BUCKETS_MARKER))
     else:
         buckets = max(1, int(spark.sparkContext.defaultParallelism / CORES_PER_BUCKET))
-        filesystem.touch(spark, f"{folder}/{_BUCKETS_MARKER}{buckets}")
+        filesystem.write_marker(spark, f"{folder}/{_BUCKETS_MARKER}{buckets}")
     partitioning = {"period": "period", "shop_bucket": f"pmod(xxhash64(shop_id), {buckets})"}
     return PartitionedTable(spark, f"{folder}/{name}", schema, partitioning)

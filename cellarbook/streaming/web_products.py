@@ -1,4 +1,4 @@
-"""The clean web products, kept current while rows land late and out of order."""
+"""Web cleaning as a running job, whose result does not depend on when each row arrives."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,19 +37,19 @@ def merge_web_rows(batch: DataFrame, batch_id: int, folder: str) -> None:
         F.lit(1).alias("n_arrived"),
         F.col("landed_at").alias("last_landed_at"),
     )
-    stored = table.read(table.partitions_of(arrived))
     n_stored, n_arrived = F.coalesce(F.max("n_copies"), F.lit(0)), F.count("n_arrived")
     counted_before = F.max("batch_id").eqNullSafe(batch_id)
-    merged = (
-        stored.unionByName(arrived, allowMissingColumns=True)
-        .groupBy(*SNAPSHOT_SKU)
-        .agg(
+
+    def merge(stored: DataFrame) -> DataFrame:
+        copies = stored.unionByName(arrived, allowMissingColumns=True).groupBy(*SNAPSHOT_SKU)
+        return copies.agg(
             *(F.min_by(name, "src_row").alias(name) for name in _KEPT_VALUES),
             F.when(counted_before, n_stored).otherwise(n_stored + n_arrived).alias("n_copies"),
             F.max("last_landed_at").alias("last_landed_at"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
         )
-    )
-    table.overwrite_partitions(merged.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+    table.update(merge, table.partitions_of(arrived))
 
 
 def maintain_web_products(

@@ -1,5 +1,9 @@
 """Stored tables stay right when batches come twice, late or out of order."""
 
+import shutil
+
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cellarbook import cli
@@ -31,6 +35,24 @@ def test_a_repeated_batch_of_web_rows_is_counted_once(spark, tmp_path):
     assert_rows(read_web_products(spark, str(tmp_path)).select("total_sales", "n_copies"), [(0, 3)])
 
 
+def test_a_crash_in_the_middle_of_a_swap_loses_nothing(spark, tmp_path, monkeypatch):
+    web = web_copies(spark, tmp_path / "in", 3)
+    merge_web_rows(web.where("total_sales < 2"), 0, str(tmp_path))
+    write_parquet = DataFrameWriter.parquet
+
+    def die_once_the_old_partition_is_gone(writer, path, *arguments, **options):
+        if path.endswith("web_products"):
+            shutil.rmtree(tmp_path / f"web_products/period={MONTHS[0]}")
+            raise InterruptedError
+        write_parquet(writer, path, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "parquet", die_once_the_old_partition_is_gone)
+        merge_web_rows(web.where("total_sales = 2"), 1, str(tmp_path))
+    merge_web_rows(web.where("total_sales = 2"), 1, str(tmp_path))
+    assert_rows(read_web_products(spark, str(tmp_path)).select("total_sales", "n_copies"), [(0, 3)])
+
+
 def test_a_restarted_stream_takes_each_file_once(spark, tmp_path):
     web = web_copies(spark, tmp_path / "in", 2)
     command = ["stream", "web-products", "--input", str(tmp_path), "--output", f"{tmp_path}/out"]
