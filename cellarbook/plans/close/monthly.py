@@ -77,8 +77,8 @@ def close_newest_month(
 ) -> DataFrame:
     """The scheduled run: add the newest month to the outputs, and sum up all that they then hold.
 
-    Earlier months are delivered first only if the folder has no outputs yet. Otherwise their
-    export rows are not read and their files are not touched.
+    Earlier months are delivered first only if the folder has no outputs yet. Otherwise they are
+    not reconciled again and their files are not touched.
     """
     outputs = Outputs(spark, output_folder(spark, output_dir))
     exports, expected = read_exports(spark, data_dir), read_expected_values(spark, data_dir)

@@ -14,6 +14,9 @@ from cellarbook.sources.tables import no_rows, write_table
 # A new table of snapshots gets one bucket of shops per month for this many cores of the cluster.
 CORES_PER_BUCKET = 8
 
+# A partition is shared among up to this many writing tasks; Spark splits large shares further.
+_WRITERS_PER_PARTITION = 8
+
 _BUCKETS_MARKER = "_SHOP_BUCKETS_"
 
 # Beside a table lie its latest update, and a marker that is empty unless that is being swapped in.
@@ -62,7 +65,9 @@ class PartitionedTable:
         written = Observation()
         (
             self._placed(rows.selectExpr(*self.schema.names))
-            .hint("rebalance", *self.partitioning)
+            .withColumn("_writer", F.expr(f"pmod(hash(*), {_WRITERS_PER_PARTITION})"))
+            .hint("rebalance", *self.partitioning, "_writer")
+            .drop("_writer")
             .observe(written, F.collect_set(self._partition()).alias("partitions"))
             .write.option("partitionOverwriteMode", "static")
             .parquet(path, mode, partitionBy=list(self.partitioning))
