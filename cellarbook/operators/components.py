@@ -2,71 +2,32 @@
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.operators.joins import lookup, split_by_size
-from cellarbook.workspace import materialize
+from cellarbook.operators.joins import lookup
+from cellarbook.workspace import iterate
 
-EDGES_PER_TASK = 500_000
 
-
-def connected_components(
-    edges: DataFrame, by: Sequence[str], left: str, right: str, task_limit: int = EDGES_PER_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame, by: Sequence[str], left: str, right: str) -> DataFrame:
     """Label nodes with the smallest node of their component, separately for each group.
 
     Returns ``(*by, node, component)`` for every node that is not itself that smallest node.
-    A graph of at most ``task_limit`` edges is solved in one task, a larger one across the cluster.
+    Edges are rewired until each node points straight at it, by the alternating method of Kiveris
+    et al., "Connected Components in MapReduce and Beyond" (2014). That never adds edges, and in
+    practice takes a logarithmic number of rounds.
     """
     downward = edges.where(F.col(left) != F.col(right)).select(
         *by, F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     )
-    small, large = split_by_size(materialize(downward.distinct()), by, task_limit)
-    stars = _solve_in_tasks(small, by)
-    if large is not None:
-        stars = stars.unionByName(_rewire_into_stars(large, by))
+    stars = iterate(
+        downward.distinct(),
+        step=lambda graph: _small_star(_large_star(graph, by), by),
+        done=lambda graph: _is_stars(graph, by),
+    )
     return stars.select(*by, F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _union_find(highs: Sequence[int], lows: Sequence[int]) -> dict[int, int]:
-    """The root of every node that is not a root. The smallest node of a component is its root."""
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while node in parent:
-            parent[node] = parent.get(parent[node], parent[node])
-            node = parent[node]
-        return node
-
-    for high, low in zip(highs, lows):
-        smaller, larger = sorted((root(high), root(low)))
-        if smaller != larger:
-            parent[larger] = smaller
-    return {node: root(node) for node in parent}
-
-
-def _solve_in_tasks(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    @F.pandas_udf("map<long, long>")
-    def roots(highs: pd.Series, lows: pd.Series) -> pd.Series:
-        return pd.Series([_union_find(h.tolist(), low.tolist()) for h, low in zip(highs, lows)])
-
-    graphs = edges.groupBy(*by).agg(F.collect_list(F.struct("high", "low")).alias("edges"))
-    return graphs.select(*by, F.explode(roots("edges.high", "edges.low")).alias("high", "low"))
-
-
-def _rewire_into_stars(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Rewire edges until every node points straight at the smallest node of its component.
-
-    This is the alternating method of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). It never adds edges, and in practice takes a logarithmic number of passes.
-    """
-    while not _is_stars(edges, by):
-        edges = materialize(_small_star(materialize(_large_star(edges, by)), by))
-    return edges
-
-
 def _lowest_neighbours(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     return edges.groupBy(*by, "high").agg(F.min("low").alias("lowest"))
 

@@ -24,6 +24,14 @@ def never_broadcast(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def _in_common_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys in the wider of the two sides' types, since an int and a bigint hash differently."""
+    if all(left.schema[key].dataType == right.schema[key].dataType for key in keys):
+        return [F.col(key) for key in keys]
+    widened = left.select(*keys).union(right.select(*keys)).schema
+    return [F.col(field.name).cast(field.dataType) for field in widened]
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key.
 
@@ -32,7 +40,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     and so pin a hot key to one task. Joining on a hash of the keys as well prevents that, and
     gives the sort a selective first column.
     """
-    key_hash = F.hash(*keys).alias("_key_hash")
+    key_hash = F.hash(*_in_common_types(rows, table, keys)).alias("_key_hash")
     joined = rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.operators.components import EDGES_PER_TASK, connected_components
+from cellarbook.operators.components import connected_components
 from cellarbook.operators.joins import lookup, never_broadcast
 from cellarbook.plans.reconcile.cleaning import clean_export
 from cellarbook.schemas import SHOP_PRODUCT
@@ -11,7 +11,7 @@ from cellarbook.sources.tables import read_input
 from cellarbook.workspace import materialize
 
 
-def group_linked_products(clean_bridge: DataFrame, task_limit: int = EDGES_PER_TASK) -> DataFrame:
+def group_linked_products(clean_bridge: DataFrame) -> DataFrame:
     """Group the products of a shop that any chain of shared SKUs connects, over all months.
 
     Each SKU is given to its smallest product, its *owner*, and the SKU's other products get an
@@ -23,7 +23,7 @@ def group_linked_products(clean_bridge: DataFrame, task_limit: int = EDGES_PER_T
     linked = links.where(F.col("id_web").isNotNull())
     owners = linked.groupBy(*shop_sku).agg(F.min("product_id").alias("owner"))
     edges = lookup(linked, never_broadcast(owners), shop_sku)
-    labels = connected_components(edges, ["shop_id"], "product_id", "owner", task_limit)
+    labels = connected_components(edges, ["shop_id"], "product_id", "owner")
 
     # Each product counts the SKUs that it owns, so a group's sum counts every SKU once.
     facts = (

@@ -1,5 +1,6 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can reach."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -57,9 +58,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder that must not exist yet, and have it removed when the application ends."""
-    system, location = _resolve(spark, path)
-    if system.exists(location) or not system.mkdirs(location):
-        raise OSError(f"Could not make a new folder at {path}.")
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder with a random name under ``parent``, gone at the latest with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        if self._system.exists(self._location) or not self._system.mkdirs(self._location):
+            raise OSError(f"Could not make a new folder at {self.path}.")
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)

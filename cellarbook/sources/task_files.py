@@ -7,6 +7,8 @@ Arrow's file systems (local, HDFS, S3, GCS and Azure).
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 
 from cellarbook.sources import filesystem
 
+_BUFFER_BYTES = 1 << 20
+
 
 @dataclass
 class TaskFolder:
@@ -28,17 +32,23 @@ class TaskFolder:
     def _opened(self) -> tuple[FileSystem, str]:
         return FileSystem.from_uri(self.uri)
 
-    def put(self, name: str, content: bytes) -> None:
-        """Write a file. It appears whole or not at all, so a task may be retried or lost."""
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """A stream to a file that appears whole or not at all, so a task may be retried or lost."""
         system, root = self._opened
         path = f"{root}/{name}"
         folder = posixpath.dirname(path)
         unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
         system.create_dir(folder)
-        with system.open_output_stream(unfinished) as stream:
-            stream.write(content)
+        with system.open_output_stream(unfinished, None, _BUFFER_BYTES) as stream:
+            yield stream
         system.move(unfinished, path)
 
+    def put(self, name: str, content: bytes) -> None:
+        """Write a whole file."""
+        with self.create(name) as stream:
+            stream.write(content)
+
     def get(self, name: str) -> bytes:
         """Read a file."""
         system, root = self._opened
@@ -46,9 +56,19 @@ class TaskFolder:
             return stream.read()
 
 
+def _arrow_uri(spark_uri: str) -> str:
+    return re.sub(r"^s3[an]:", "s3:", spark_uri)
+
+
 def task_folder(spark: SparkSession, path: str) -> TaskFolder:
     """The folder that Spark knows as ``path``."""
-    return TaskFolder(re.sub(r"^s3[an]:", "s3:", filesystem.absolute_uri(spark, path)))
+    return TaskFolder(_arrow_uri(filesystem.absolute_uri(spark, path)))
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """A buffered stream over the raw bytes of a file that Spark has listed."""
+    system, path = FileSystem.from_uri(_arrow_uri(uri))
+    return system.open_input_stream(path, None, _BUFFER_BYTES)
 
 
 def file_content(folder: TaskFolder, name: Column | str) -> Column:

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -41,21 +41,60 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared folder. It is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    return filesystem.TemporaryFolder(spark, shared_folder(spark)).path
+
+
+class Scratch:
+    """Scratch tables that are released together, by hand or at the end of a ``with`` block."""
+
+    def __init__(self) -> None:
+        self._folders: list[filesystem.TemporaryFolder] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` into a new table in the shared folder, and return that table."""
+        spark = rows.sparkSession
+        folder = filesystem.TemporaryFolder(spark, shared_folder(spark))
+        self._folders.append(folder)
+        rows.write.parquet(f"{folder.path}/rows")
+        return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+    def release(self) -> None:
+        """Remove the tables stored so far. They cannot be read afterwards."""
+        while self._folders:
+            self._folders.pop().remove()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, for results that are read several times.
+    """Compute ``rows`` once into a scratch table that lasts as long as the application.
 
     Unlike a cache, the table cuts the lineage, lets each reader prune columns, and has a known
     size, which is what Spark checks before it broadcasts a join side.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch().store(rows)
+
+
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply ``step`` until ``done``. Every round is stored, and released once the next one is."""
+    scratch = Scratch()
+    rows = scratch.store(rows)
+    while not done(rows):
+        with scratch:
+            scratch = Scratch()
+            rows = scratch.store(step(rows))
+    return rows
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, which is set to suit the size of the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:

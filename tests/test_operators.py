@@ -95,8 +95,7 @@ def test_control_figures_are_optional_and_allow_one_cent(spark):
     assert_rows(rows.select("total", "control", passed), cases)
 
 
-@pytest.mark.parametrize("task_limit", [1000, 3])
-def test_components_match_repeated_relabelling(spark, task_limit):
+def test_components_match_repeated_relabelling(spark):
     shuffled = random.Random(1).sample(range(-10, 14), 24)
     edges = [("chain", *pair) for pair in itertools.pairwise(shuffled)]
     edges += [("hub", 99, leaf) for leaf in range(20)] + [("hub", 200, 201), ("hub", 300, 300)]
@@ -106,7 +105,7 @@ def test_components_match_repeated_relabelling(spark, task_limit):
         label[graph, a] = label[graph, b] = min(label[graph, a], label[graph, b])
 
     rows = spark.createDataFrame(edges, "graph string, a long, b long")
-    found = connected_components(rows, ["graph"], "a", "b", task_limit)
+    found = connected_components(rows, ["graph"], "a", "b")
     assert_rows(found, [(*key, lowest) for key, lowest in label.items() if lowest != key[1]])
 
 
