@@ -140,17 +140,21 @@ def _fit_views(
 
 
 def _exchange(pool: DataFrame, views: Views[_Classifier], confidence: float) -> Views[Quadratic]:
-    """Per view, the loss on all documents that the other view labels with confidence."""
+    """Per view, the loss on all documents that the other view labels with confidence.
+
+    Only the surer view teaches, so that two views which disagree do not just swap opinions.
+    """
+    least_odds = np.log(confidence / (1 - confidence))
 
     def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for batch in batches:
             features = _matrices(batch)
+            odds = [view.log_odds(seen) for view, seen in zip(views, features)]
             for pupil, teacher in ((0, 1), (1, 0)):
-                belief = sigmoid(views[teacher].log_odds(features[teacher]))
-                is_sure = np.maximum(belief, 1 - belief) >= confidence
-                regression = views[pupil].regression
-                loss = local_loss(regression, features[pupil][is_sure], belief[is_sure] > 0.5)
+                is_lesson = np.abs(odds[teacher]) > np.maximum(least_odds, np.abs(odds[pupil]))
+                labels = odds[teacher][is_lesson] > 0
+                loss = local_loss(views[pupil].regression, features[pupil][is_lesson], labels)
                 sums[pupil] = sums.get(pupil, 0) + loss.packed()
         if sums:
             yield pa.record_batch({"view": list(sums), "loss": list(sums.values())})
