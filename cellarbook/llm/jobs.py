@@ -28,6 +28,10 @@ from cellarbook.workspace import Scratch, materialize, output_folder
 
 # Sources take these weights in turn, in order of name.
 SOURCE_WEIGHTS = (5, 2, 1)
+
+# Shards promise equal bytes, so where bytes, tokens and rows pull apart, the others give way.
+BYTES_FIRST = (8.0, 1.0, 1.0)
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -178,7 +182,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
     checksum = F.crc32(F.coalesce("text", F.lit("")))
     items = sharding.measure_documents(docs).withColumn("text_crc32", checksum).drop("text")
-    return sharding.assign_shards(items).select(
+    return sharding.assign_shards(items, emphasis=BYTES_FIRST).select(
         *("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot"),
         F.lit(None).cast("int").alias("grown_shard"),
         "tokens",

@@ -72,7 +72,7 @@ def _placement(
 def assign_shards(
     items: DataFrame,
     shards: int = 16,
-    emphasis: tuple[float, float, float] = (8.0, 1.0, 1.0),
+    emphasis: tuple[float, float, float] = (1.0, 1.0, 1.0),
     groups_per_lane: int = 20_000,
 ) -> DataFrame:
     """Add ``shard`` and ``slot`` to rows with ``doc_id``, ``group_key``, ``size`` and ``tokens``.
