@@ -14,11 +14,11 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.llm.frames import carrying, restored
-from cellarbook.llm.tokens import ID_BYTES, token_ids
+from cellarbook.llm.tokens import ID_BYTES, tokenize
 from cellarbook.operators.running import running_sums_by_chunk
 from cellarbook.workspace import materialize, shuffle_partitions
 
@@ -38,18 +38,19 @@ def cut_pieces(
     32-bit numbers. All pieces of a document but its first are full. A null or empty text is just
     ``end_id``. Every row is cut, so a repeated row, or id, gives its pieces again.
     """
-    ids = F.concat(token_ids("text", tokenizer_file), F.lit(end_id.to_bytes(ID_BYTES, "little")))
+    ids = F.concat("ids", F.lit(end_id.to_bytes(ID_BYTES, "little")))
     total = (F.octet_length("ids") / ID_BYTES).cast("long")
     ends = F.sequence((total - 1) % capacity + 1, total, F.lit(capacity))
 
-    def piece(end):
+    def piece(end: Column) -> Column:
         start = F.greatest(end - capacity, F.lit(0))
         own = F.substr("ids", start * ID_BYTES + 1, (end - start) * ID_BYTES)
         return F.struct(start.alias("start"), (end - start).alias("length"), own.alias("ids"))
 
-    encoded = docs.select("doc_id", ids.alias("ids"))
-    cut = encoded.select("doc_id", F.posexplode(F.transform(ends, piece)).alias("piece", "cut"))
-    return cut.select("doc_id", "piece", "cut.*")
+    encoded = tokenize(docs, tokenizer_file).withColumn("ids", ids)
+    # No array is empty. The outer form only keeps Spark from building each twice to test that.
+    cut = F.posexplode_outer(F.transform(ends, piece)).alias("piece", "cut")
+    return encoded.select("doc_id", cut).select("doc_id", "piece", "cut.*")
 
 
 def fullest_combination(stock: Mapping[int, int], room: int) -> Counter[int]:

@@ -28,6 +28,13 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def blocks_of(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
+    """Consecutive runs of whole, non-null texts, each of about ``block_bytes``."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES)
+    cuts = np.flatnonzero(np.diff(ends // block_bytes)) + 1
+    return (slice(start, end) for start, end in pairwise([0, *cuts, len(texts)]))
+
+
 def block_function(
     compute: Callable[..., pa.Array], result: pa.DataType, block_bytes: int = 1 << 20
 ) -> Callable[..., Column]:
@@ -40,11 +47,9 @@ def block_function(
     @F.arrow_udf(from_arrow_type(result))
     def in_blocks(*columns: pa.Array) -> pa.Array:
         texts, others = columns[0].fill_null(""), columns[1:]
-        ends = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES)
-        cuts = np.flatnonzero(np.diff(ends // block_bytes)) + 1
         parts = [
-            compute(texts[start:end], *(other[start:end] for other in others)).cast(result)
-            for start, end in pairwise([0, *cuts, len(texts)])
+            compute(texts[block], *(other[block] for other in others)).cast(result)
+            for block in blocks_of(texts, block_bytes)
         ]
         return pa.concat_arrays(parts)
 

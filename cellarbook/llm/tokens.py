@@ -1,103 +1,105 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library."""
 
 import json
-from itertools import batched, chain
+from collections.abc import Iterator
+from contextlib import suppress
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import tiktoken
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from cellarbook.llm.text import block_function
+from cellarbook.llm.text import blocks_of
 
 ID_BYTES = 4
 
-_WORDS_PER_CALL = 256
-_TEXTS_PER_CALL = 64
-
-# Bytes that white space can begin with in UTF-8, from the tab to the ideographic space.
-_SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-
-
-def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes behind an array of texts, and the bounds of each text in them."""
-    _, offsets, data = values.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(values) + 1, values.offset * 4)
-    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
-def _cut(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
-    """The stretches of ``data`` between consecutive ``bounds``, without a copy."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32, copy=False)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
+# How a byte-level tokenizer cuts a text before merging (Radford et al., 2019).
+_SPLIT = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+
+# Its vocabulary spells these bytes as themselves, and the others as the characters from 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
+
+def _merge_ranks(settings: dict) -> dict[bytes, int] | None:
+    """The id of every token by its bytes, if the file is a plain byte-level BPE in merge order."""
+    model, splitting = settings["model"], settings["pre_tokenizer"] or {}
+    added = settings["added_tokens"]
+    is_plain = (
+        model["type"] == "BPE"
+        and settings["normalizer"] is None
+        and splitting.get("type") == "ByteLevel"
+        and splitting["use_regex"]
+        and not splitting["add_prefix_space"]
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+    )
+    if not is_plain or (np.diff([model["vocab"][a + b] for a, b in model["merges"]]) <= 0).any():
+        return None
+    to_byte = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=256))
+    added_ids = {token["id"] for token in added}
+    return {
+        token.translate(to_byte).encode("latin-1"): number
+        for token, number in model["vocab"].items()
+        if number not in added_ids
+    }
 
 
 class _Encoder:
-    """Encodes a block of texts, to the same ids as ``Tokenizer.encode`` on each.
+    """Gives each text the ids of ``Tokenizer.encode``, without truncation or padding.
 
-    A plain byte-level tokenizer always starts a new token at a space that stands before a word. So
-    texts are cut there, and each distinct word of a block is encoded once, which takes about a
-    third of the time. Any other kind of tokenizer is given the whole texts.
+    A plain byte-level vocabulary is run by ``tiktoken``, which makes the same merges in a sixth of
+    the time. Any other vocabulary is left to ``tokenizers``, and so is a text that ``tiktoken``
+    refuses, such as one with a million spaces in a row.
     """
 
     def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(self._tokenizer.to_str())
-        splitting, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        self._by_word = (
-            settings["normalizer"] is None
-            and splitting.get("type") == "ByteLevel"
-            and splitting["use_regex"]
-            and not splitting["add_prefix_space"]
-            and not any(token["lstrip"] or token["rstrip"] for token in added)
-            and not any(" " in token["content"] for token in added)
-        )
-        added_starts = [token["content"].encode()[0] for token in added]
-        self._starts_word = ~np.isin(np.arange(256), _SPACE_STARTS + added_starts)
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        for token in added:
-            self._token_bytes[token["id"]] = len(token["content"].encode())
-
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-            for some in batched(texts.to_pylist(), _TEXTS_PER_CALL)
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._definition = tokenizer.to_str()
+        settings = json.loads(self._definition)
+        self._ranks = _merge_ranks(settings)
+        self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+
+    @cached_property
+    def _general(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
+    @cached_property
+    def _quick(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "file", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens=self._added
         )
-        return pa.array([np.array(found.ids, "<u4").tobytes() for found in encodings], pa.binary())
-
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        spaces = np.flatnonzero(data[:-1] == ord(" ")).astype(np.int32)
-        return spaces[self._starts_word[data[1:][spaces]]]
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode many words per call, strung together, and part the ids by the bytes they cover."""
-        data, bounds = _buffers(words)
-        may_follow = np.isin(bounds, self._word_starts(data), kind="table")
-        may_follow[:-1] &= np.diff(bounds) > 1
-        may_follow[::_WORDS_PER_CALL] = False
-        encoded, _ = _buffers(self._encode_each(_cut(data, bounds[~may_follow], pa.string())))
-        covered = np.cumsum(self._token_bytes[encoded.view("<u4")])
-        return _cut(encoded, np.searchsorted(covered, bounds, "right") * ID_BYTES, pa.binary())
+
+    def _ids(self, text: str) -> np.ndarray:
+        if self._ranks is not None:
+            with suppress(ValueError):
+                return self._quick.encode_to_numpy(text, allowed_special="all")
+        return np.array(self._general.encode(text, add_special_tokens=False).ids)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if not self._by_word:
-            return self._encode_each(texts)
-        data, bounds = _buffers(texts.cast(pa.string()))
-        starts = self._word_starts(data)
-        places = np.searchsorted(starts, bounds)
-        words = _cut(data, np.insert(starts, places, bounds), pa.string()).dictionary_encode()
-        encoded, ends = _buffers(self._encode_words(words.dictionary).take(words.indices))
-        return _cut(encoded, ends[places + np.arange(len(bounds))], pa.binary())
+        encoded = [self._ids(text).astype("<u4").tobytes() for text in texts.to_pylist()]
+        return pa.array(encoded, pa.binary())
 
 
-def token_ids(text: Column | str, tokenizer_file: str) -> Column:
-    """The ids of a whole text as little-endian 32-bit numbers; none for a null text.
+def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``doc_id`` and the ``ids`` of its whole ``text``, as little-endian 32-bit numbers.
 
-    No special token is added. The file is read where the application starts and travels with the
-    tasks, so executors need no copy.
+    A null text has no ids, and no special token is added. The file is read where the application
+    starts and travels with the tasks, so executors need no copy.
     """
-    return block_function(_Encoder(tokenizer_file), pa.binary(), 24 << 20)(text)
+    encode = _Encoder(tokenizer_file)
+
+    # Ids take more room than their text, so each block is handed back as soon as it is done.
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].fill_null("")
+            for block in blocks_of(texts, 1 << 18):
+                ids = encode(texts[block])
+                yield pa.record_batch({"doc_id": batch["doc_id"][block], "ids": ids})
+
+    schema = StructType([docs.schema["doc_id"]]).add("ids", "binary")
+    return docs.select("doc_id", "text").mapInArrow(encode_batches, schema)
