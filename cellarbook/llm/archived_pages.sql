@@ -1,9 +1,10 @@
-SELECT page_id, payload_bytes, payload_digest,
+-- What the archives hold for each page once repeated payloads have become revisits.
+SELECT page_id, payload_bytes, sha1(payload) AS payload_digest,
        CASE WHEN is_revisit THEN 'revisit' ELSE 'response' END AS record_type,
        CASE WHEN is_revisit THEN largest_id END AS refers_to
 FROM (
-    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest,
-           max(page_id) OVER (PARTITION BY coalesce(html, '')) AS largest_id,
+    SELECT page_id, coalesce(html, '') AS payload, strlen(payload) AS payload_bytes,
+           max(page_id) OVER (PARTITION BY payload) AS largest_id,
            payload_bytes >= 1000 AND page_id < largest_id AS is_revisit
     FROM pages
 )

@@ -5,7 +5,8 @@ every group goes to the shard whose remaining capacity has the highest dot produ
 lands where there is most room for what it needs most.
 
 The few heavy groups are placed in one pass. The others are dealt into lanes of bounded size, and
-each lane is packed by a task into its own share of the capacity that the heavy ones left.
+each lane is packed by a task into its own share of the capacity that the heavy ones left. A lane
+holds groups of one order of magnitude, so none of them is too large for the rest to even out.
 """
 
 import math
@@ -24,8 +25,8 @@ from cellarbook.workspace import materialize, shuffle_partitions
 _LOADS = ["size", "tokens", "rows"]
 _PLACEMENT = "group_key string, part long, shard int"
 
-# A group is heavy from this part of a shard's capacity upwards, in any dimension.
-_HEAVY = 1 / 256
+# Orders of magnitude lie this far apart. The first, down from a shard's capacity, is the heavy one.
+_MAGNITUDE = 256.0
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
@@ -54,17 +55,22 @@ def _place(groups: pa.Table, room: np.ndarray, scale: np.ndarray) -> tuple[pa.Ta
 
 
 def _placement(
-    groups: DataFrame, capacity: np.ndarray, shards: int, scale: np.ndarray, lanes: int
+    groups: DataFrame, capacity: np.ndarray, shards: int, scale: np.ndarray, groups_per_lane: int
 ) -> DataFrame:
-    is_heavy = F.greatest(*(F.col(name) / most for name, most in zip(_LOADS, capacity))) >= _HEAVY
+    bulk = F.greatest(*(F.col(name) / most for name, most in zip(_LOADS, capacity)))
+    groups = groups.withColumn("order", F.floor(-F.log(_MAGNITUDE, bulk)))
+    is_heavy = F.col("order") <= 0
     heavy, room = _place(groups.where(is_heavy).toArrow(), np.tile(capacity, (shards, 1)), scale)
 
     def place_lane(lane: pa.Table) -> pa.Table:
         share = _loads(lane).sum(axis=0) / np.maximum(room.sum(axis=0), 1)
         return _place(lane, room * share, scale)[0]
 
-    lane = F.pmod(F.xxhash64("group_key", "part"), F.lit(lanes))
-    light = groups.where(~is_heavy).withColumn("lane", lane).groupBy("lane")
+    lanes = F.lit(1)
+    for order, count in groups.groupBy("order").count().collect():
+        lanes = F.when(F.col("order") == order, math.ceil(count / groups_per_lane)).otherwise(lanes)
+    lane = F.pmod(F.xxhash64("group_key", "part"), lanes)
+    light = groups.where(~is_heavy).withColumn("lane", lane).groupBy("order", "lane")
     placed_heavy = groups.sparkSession.createDataFrame(heavy, _PLACEMENT)
     return light.applyInArrow(place_lane, _PLACEMENT).unionByName(placed_heavy)
 
@@ -101,8 +107,7 @@ def assign_shards(
     rows = rows.join(F.broadcast(materialize(parts)), "group_key", "left")
     rows = rows.withColumn("part", F.pmod("draw", F.coalesce("parts", F.lit(1))))
     groups = materialize(rows.groupBy("group_key", "part").agg(*sums))
-    lanes = math.ceil(totals[-1] / groups_per_lane)
-    placement = _placement(groups, capacity, shards, np.array(emphasis) / totals, lanes)
+    placement = _placement(groups, capacity, shards, np.array(emphasis) / totals, groups_per_lane)
 
     salt = F.pmod("draw", F.lit(shuffle_partitions(items.sparkSession)))
     placed = materialize(lookup(rows, placement, ["group_key", "part"]).withColumn("salt", salt))
