@@ -14,34 +14,32 @@ from pyspark.sql import functions as F
 from cellarbook.operators.joins import lookup
 from cellarbook.workspace import materialize
 
-HISTOGRAM_BINS = 4096
+_LEAST_BINS = 1000
 
 
 def with_three_bands(
-    rows: DataFrame, value: str, by: Sequence[str], resolution: float, bins: int = HISTOGRAM_BINS
+    rows: DataFrame, value: str, by: Sequence[str], resolution: float
 ) -> DataFrame:
     """Add ``band`` (from 1, lowest first) and ``centre``, the mean value of that band.
 
-    A group with up to ``bins`` distinct values is cut exactly. In a larger one, neighbouring
-    values share a bin, at most ``resolution`` wide, so the size of the histogram depends on the
-    range of the values and not on their number. Fewer than three values get a band each.
+    Bands meet at the edges of bins that are ``resolution`` wide, or a thousandth of the group's
+    range if that is less. The histogram thus depends on the range of the values and not on their
+    number. Fewer than three values get a band each.
     """
     counts = materialize(rows.groupBy(*by, F.col(value).alias("x")).count())
-    bands = materialize(_fit_bands(_histogram(counts, by, resolution, bins), by))
+    bands = materialize(_fit_bands(_histogram(counts, by, resolution), by))
     band = F.array_size(F.filter("_bands", lambda band: F.col(value) >= band[0]))
     centre = F.element_at("_bands", band)[1]
     return lookup(rows, bands, by).select(*rows.columns, band.alias("band"), centre.alias("centre"))
 
 
-def _histogram(counts: DataFrame, by: Sequence[str], resolution: float, bins: int) -> DataFrame:
+def _histogram(counts: DataFrame, by: Sequence[str], resolution: float) -> DataFrame:
     """Per bin: its lowest value, its row count and the sum of its values."""
     x, lowest, highest = F.col("x"), F.col("lowest"), F.col("highest")
-    ranges = counts.groupBy(*by).agg(
-        F.count("*").alias("n_values"), F.min(x).alias("lowest"), F.max(x).alias("highest")
-    )
-    width = F.least((highest - lowest) / bins, F.lit(resolution))
+    ranges = counts.groupBy(*by).agg(F.min(x).alias("lowest"), F.max(x).alias("highest"))
+    width = F.least((highest - lowest) / _LEAST_BINS, F.lit(resolution))
     # The extremes keep bins of their own, so three distinct values always fill three bins.
-    alone = (F.col("n_values") <= bins) | (x == lowest) | (x == highest)
+    alone = (x == lowest) | (x == highest)
     own_bin = F.when(alone, x).alias("own_bin")
     shared_bin = F.when(~alone, F.floor((x - lowest) / width)).alias("shared_bin")
     return (

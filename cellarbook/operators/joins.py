@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.workspace import materialize
+from cellarbook.workspace import shuffle_partitions
 
 # A group is spread over at most this many salts, in blocks of 2**10 neighbouring ids.
 _SALTS = 1024
@@ -88,14 +88,17 @@ def with_group_values(
     return salted.join(per_salt, same_group, "left").drop("_salt", *renamed.values())
 
 
-def split_by_size(
-    rows: DataFrame, by: Sequence[str], limit: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the groups with at most ``limit`` rows from the larger ones, if there are any.
+def multiplying_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by: str
+) -> DataFrame:
+    """Join tables that both may have many rows per key, spreading a key's pairs over all tasks.
 
-    Small groups can then be solved inside one task each, and large ones by a distributed method.
+    Adaptive execution looks at a join's input and cannot see that its output is large. So ``left``
+    is salted by the column ``salt_by``, and ``right`` is repeated for each salt that its key has
+    there. ``left`` is read twice.
     """
-    large = materialize(rows.groupBy(*by).count().where(F.col("count") > limit).drop("count"))
-    if large.isEmpty():
-        return rows, None
-    return lookup(rows, large, by, "left_anti"), lookup(rows, large, by, "left_semi")
+    tasks, salted_keys = shuffle_partitions(left.sparkSession), [*keys, "_salt"]
+    salted = left.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(4 * tasks)))
+    repeated = lookup(right, salted.select(*salted_keys).distinct(), keys)
+    sides = [side.repartition(tasks, *salted_keys) for side in (salted, repeated)]
+    return sides[0].join(never_broadcast(sides[1]), salted_keys).drop("_salt")

@@ -1,85 +1,83 @@
 """Repeated removal of high outliers, each pass judging only the values that are left.
 
-A pass always removes the top of the sorted values, so a group's whole outcome is a short list of
-*floors*: the lowest value that each pass removed.
+A pass always removes the top of the sorted values, so what is left is a prefix of them. Running
+sums give the cut of every prefix at once. The passes are then a chain through those cuts, which is
+followed from the top, a block of distinct values at a time. The rows are read only to count the
+values and to be labelled.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarbook.operators.joins import lookup, split_by_size
-from cellarbook.operators.tally import stack
-from cellarbook.operators.zscore import cut_above, is_above, with_zscore
-from cellarbook.workspace import materialize
+from cellarbook.operators.joins import lookup
+from cellarbook.operators.running import running_sums
+from cellarbook.operators.zscore import cut_above
+from cellarbook.workspace import iterate, materialize
 
-VALUES_PER_TASK = 1_000_000
+VALUES_PER_BLOCK = 65_536
+
+_INFINITY = float("inf")
+
+
+def _prefix_cuts(counts: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
+    """Per value: its ``depth`` below the top, and the ``cut`` of a pass in which it is the top.
+
+    Values are taken as an ``offset`` from the group's ``origin``, its lowest one. Every prefix
+    holds that value, so the sums of squares lose no precision to a large mean.
+    """
+    origins = counts.groupBy(*by).agg(F.min("x").alias("origin"))
+    offset, weight = F.col("offset"), F.col("count")
+    shifted = lookup(counts, origins, by).withColumn("offset", F.col("x") - F.col("origin"))
+    sums = running_sums(
+        shifted, by, ["x"], nth=F.lit(1), n=weight, s1=weight * offset, s2=weight * offset * offset
+    )
+    mean = F.col("s1") / F.col("n")
+    deviation = F.sqrt(F.try_divide(F.col("s2") - F.col("s1") * mean, F.col("n") - 1))
+    cut = F.when(deviation > 0, mean + cut_above(threshold) * deviation)
+    depth = F.col("nth_final") - F.col("nth")
+    return sums.select(*by, "origin", "offset", cut.alias("cut"), depth.alias("depth"))
+
+
+def _blocks(prefixes: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """Runs of values from the top down. A cut in (``floor``, ``ceiling``] lands in one."""
+    steps = F.sort_array(F.collect_list(F.struct("depth", "offset", "cut")))
+    blocks = prefixes.groupBy(*by, "origin", F.floor(F.col("depth") / size).alias("block"))
+    gathered = materialize(blocks.agg(F.min("offset").alias("floor"), steps.alias("steps")))
+    ceiling = F.lag("floor", default=_INFINITY).over(Window.partitionBy(*by).orderBy("block"))
+    return gathered.join(gathered.select(*by, "block", ceiling.alias("ceiling")), [*by, "block"])
+
+
+def _extended(cuts: Column, step: Column) -> Column:
+    """The first value below the last cut is the next top. Minus infinity ends the chain."""
+    next_cut = F.when(step.offset >= step.cut, step.cut).otherwise(-_INFINITY)
+    is_top = step.offset < F.element_at(cuts, -1)
+    return F.when(is_top, F.array_append(cuts, next_cut)).otherwise(cuts)
 
 
 def with_outlier_tiers(
     rows: DataFrame,
     value: str,
     by: Sequence[str],
-    spread_by: str,
     threshold: float,
-    task_limit: int = VALUES_PER_TASK,
-) -> DataFrame:
-    """Add ``tier``: the pass, from 1, in which a row's z-score exceeded ``threshold``, else 0.
-
-    A group with at most ``task_limit`` distinct values is peeled in one task from the counts of
-    those values. Larger groups are peeled across the cluster, one aggregation per pass.
-    """
-    counts = materialize(rows.groupBy(*by, value).count())
-    small, large = split_by_size(counts, by, task_limit)
-    floors = _peel_in_tasks(small, value, by, threshold)
-    if large is not None:
-        large_rows = lookup(rows, large.select(*by).distinct(), by, "left_semi")
-        floors = floors.unionByName(_peel_across_tasks(large_rows, value, by, spread_by, threshold))
-    reached = F.transform("_floors", lambda floor: F.col(value) >= floor)
-    tier = F.coalesce(F.array_position(reached, True), F.lit(0)).cast("int")
-    return lookup(rows, floors, by, "left").withColumn("tier", tier).drop("_floors")
-
-
-def _floors_of(values: np.ndarray, counts: np.ndarray, cut: float) -> list[float]:
-    """Peel one group, given its distinct values in rising order and how often each occurs."""
-    floors = []
-    while len(values) > 1:
-        n = counts.sum()
-        offsets = values - values @ counts / n
-        deviation = np.sqrt(offsets**2 @ counts / (n - 1))
-        kept = offsets.searchsorted(cut * deviation)
-        if kept == len(values):
-            break
-        floors.append(float(values[kept]))
-        values, counts = values[:kept], counts[:kept]
-    return floors
-
-
-def _peel_in_tasks(counts: DataFrame, value: str, by: Sequence[str], threshold: float) -> DataFrame:
-    cut = cut_above(threshold)
-
-    @F.pandas_udf("array<double>")
-    def floors(values: pd.Series, weights: pd.Series) -> pd.Series:
-        return pd.Series([_floors_of(*group, cut) for group in zip(values, weights)])
-
-    histogram = F.sort_array(F.collect_list(F.struct(value, "count")))
-    groups = counts.groupBy(*by).agg(histogram.alias("histogram"))
-    return groups.select(*by, floors(f"histogram.{value}", "histogram.count").alias("_floors"))
-
-
-def _peel_across_tasks(
-    rows: DataFrame, value: str, by: Sequence[str], spread_by: str, threshold: float
+    block_size: int = VALUES_PER_BLOCK,
 ) -> DataFrame:
-    rows = materialize(rows.select(*by, value, spread_by))
-    remaining, passes = rows, []
-    while not passes or not passes[-1].isEmpty():
-        scored = with_zscore(remaining, value, by, spread_by)
-        removed = scored.where(is_above(F.col("z_score"), threshold))
-        passes.append(materialize(removed.groupBy(*by).agg(F.min(value).alias("_floor"))))
-        below = lookup(rows, passes[-1], by).where(F.col(value) < F.col("_floor"))
-        remaining = below.drop("_floor")
-    highest_first = F.sort_array(F.collect_list("_floor"), asc=False)
-    return stack(passes).groupBy(*by).agg(highest_first.alias("_floors"))
+    """Add ``tier``: the pass, from 1, in which a row's z-score exceeded ``threshold``, else 0."""
+    counts = materialize(rows.groupBy(*by, F.col(value).alias("x")).count())
+    blocks = _blocks(_prefix_cuts(counts, by, threshold), by, block_size)
+    last_cut = F.element_at("_cuts", -1)
+
+    def follow(chains: DataFrame) -> DataFrame:
+        lands = (F.col("floor") < last_cut) & (last_cut <= F.col("ceiling"))
+        entered = lookup(blocks, chains, by).where(lands)
+        moved = entered.withColumn("_cuts", F.aggregate("steps", "_cuts", _extended))
+        return chains.where(last_cut <= 0).union(moved.select(chains.columns))
+
+    unpeeled = blocks.where(F.col("block") == 0).select(
+        *by, F.col("origin").alias("_origin"), F.lit([_INFINITY]).alias("_cuts")
+    )
+    chains = iterate(unpeeled, follow, done=lambda chains: chains.where(last_cut > 0).isEmpty())
+    reached = F.transform("_cuts", lambda cut: (cut > 0) & (F.col(value) - F.col("_origin") >= cut))
+    tier = F.greatest(F.array_position(reached, True) - 1, F.lit(0)).cast("int")
+    return lookup(rows, chains, by, "left").withColumn("tier", tier).drop("_origin", "_cuts")

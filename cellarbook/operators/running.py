@@ -1,8 +1,8 @@
-"""Ranks and running totals over groups that are too large to sort in one task."""
+"""Ranks, running totals and neighbours over groups that are too large to sort in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cellarbook.workspace import materialize
@@ -41,13 +41,45 @@ def running_sums_by_chunk(
     return rows.join(carried, [*by, *chunk], "left").withColumns(sums)
 
 
+def _in_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number sampled ranges as ``_chunk``. They are stored, so every pass sees the same ones."""
+    return materialize(rows.repartitionByRange(*order).withColumn("_chunk", F.spark_partition_id()))
+
+
 def running_sums(
     rows: DataFrame, by: Sequence[str], order_by: Sequence[Column | str], **values: Column
 ) -> DataFrame:
-    """Add running sums of non-null ``values`` along a total order. Summing 1 gives the rank.
+    """Add running sums of non-null ``values`` along a total order. Summing 1 gives the rank."""
+    chunks = _in_chunks(rows, [*by, *order_by])
+    return running_sums_by_chunk(chunks, by, ["_chunk"], order_by, **values).drop("_chunk")
+
+
+def last_before(value: Column | str, ordered: WindowSpec) -> Column:
+    """The nearest non-null value among the earlier rows of a window, never the row's own."""
+    return F.last(value, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+
 
-    The chunks are sampled ranges. They are stored, so that both passes see the same ones.
+def with_neighbours(rows: DataFrame, by: Sequence[str], position: str, value: Column) -> DataFrame:
+    """Add the nearest non-null ``value`` ``below`` and ``above`` each row, however far away.
+
+    ``position`` is unique within a group. Each chunk is searched on its own, and is handed the
+    nearest values of the chunks on either side for the rows that find none.
     """
-    ranges = rows.repartitionByRange(*by, *order_by).withColumn("_chunk", F.spark_partition_id())
-    summed = running_sums_by_chunk(materialize(ranges), by, ["_chunk"], order_by, **values)
-    return summed.drop("_chunk")
+    chunks = _in_chunks(rows.withColumn("_value", value), [*by, position])
+    known_at = F.when(F.col("_value").isNotNull(), F.col(position))
+    ends = chunks.groupBy(*by, "_chunk").agg(
+        F.min_by("_value", known_at).alias("first"), F.max_by("_value", known_at).alias("last")
+    )
+    group, chunk = Window.partitionBy(*by), Window.partitionBy(*by, "_chunk")
+    handed = ends.select(
+        *by,
+        "_chunk",
+        last_before("last", group.orderBy("_chunk")).alias("below"),
+        last_before("first", group.orderBy(F.desc("_chunk"))).alias("above"),
+    )
+    neighbours = {
+        "below": F.coalesce(last_before("_value", chunk.orderBy(position)), "below"),
+        "above": F.coalesce(last_before("_value", chunk.orderBy(F.desc(position))), "above"),
+    }
+    joined = chunks.join(handed, [*by, "_chunk"], "left")
+    return joined.withColumns(neighbours).drop("_chunk", "_value")

@@ -13,11 +13,12 @@ A clue points to a listing only if exactly one in the snapshot has that attribut
 linear. How far each clue can be trusted is learned by trying it on the links that are known.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarbook.operators.dedup import keep_first
 from cellarbook.operators.joins import lookup, never_broadcast
+from cellarbook.operators.running import last_before, with_neighbours
 from cellarbook.plans.reconcile.cleaning import load_clean
 from cellarbook.plans.reconcile.merging import mappings
 from cellarbook.schemas import SHOP_PRODUCT, SNAPSHOT, SNAPSHOT_PRODUCT, SNAPSHOT_SKU
@@ -29,9 +30,6 @@ CLUES = ["spelling", "history", "title", "sequence"]
 
 _ATTRIBUTE_KEYS = [*SNAPSHOT, "clue_no", "attribute"]
 
-# Neighbours are looked for within blocks of 2**12 product ids, which bounds the sorted group.
-_NEIGHBOURHOOD_BITS = 12
-
 
 def _plain_spelling(sku: str) -> Column:
     return F.regexp_replace(F.lower(sku), r"\A[\s0]+|\s|\.0+\s*\z", "")
@@ -44,17 +42,12 @@ def _clue_rows(**attributes: Column) -> Column:
     return F.posexplode(F.array(*hashes)).alias("clue_no", "attribute")
 
 
-def _nearest_on_each_side(value: Column, group: WindowSpec, order: str) -> list[Column]:
-    """The nearest non-null value before a row and the nearest after it, never the row's own."""
-    sides = (group.orderBy(order), group.orderBy(F.desc(order)))
-    frames = (side.rowsBetween(Window.unboundedPreceding, -1) for side in sides)
-    return [F.last(value, ignorenulls=True).over(frame) for frame in frames]
-
-
 def _with_other_month(products: DataFrame) -> DataFrame:
     """Add the SKU and title of the product's last earlier link, or else of its next one."""
     link = F.when(F.col("is_merged"), F.struct("sku", "title"))
-    earlier, later = _nearest_on_each_side(link, Window.partitionBy(*SHOP_PRODUCT), "period")
+    months = Window.partitionBy(*SHOP_PRODUCT)
+    earlier = last_before(link, months.orderBy("period"))
+    later = last_before(link, months.orderBy(F.desc("period")))
     return products.withColumn("other_month", F.coalesce(earlier, later))
 
 
@@ -62,11 +55,12 @@ def _predicted_attributes(products: DataFrame) -> DataFrame:
     """What each clue expects of a product's listing, without a look at the listing it has."""
     position = F.col("product_id").cast("double")
     point = F.when(F.col("post_no").isNotNull(), F.struct(position.alias("position"), "post_no"))
-    neighbourhood = Window.partitionBy(*SNAPSHOT, "block")
-    below, above = _nearest_on_each_side(point, neighbourhood, "product_id")
-    step = F.try_divide(above.post_no - below.post_no, above.position - below.position)
-    blocks = products.withColumn("block", F.shiftright("product_id", _NEIGHBOURHOOD_BITS))
-    expected = blocks.withColumn("on_line", below.post_no + step * (position - below.position))
+    below, above = F.col("below"), F.col("above")
+    # Dividing last keeps a whole post number whole, whatever the spacing of the ids.
+    rise = (above.post_no - below.post_no) * (position - below.position)
+    on_line = below.post_no + F.try_divide(rise, above.position - below.position)
+    placed = with_neighbours(products, SNAPSHOT, "product_id", point)
+    expected = placed.withColumn("on_line", on_line)
     clues = _clue_rows(
         spelling=_plain_spelling("sku"),
         history=F.col("other_month.sku"),

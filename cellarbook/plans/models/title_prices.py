@@ -1,8 +1,12 @@
 """Estimating a wine's price from its name, which tells region, grade, vintage and bottle size.
 
-The model is a ridge regression of the log price on the words of the title. Shops are dealt into
-folds, and each fold is priced by a model trained on the others. An estimate thus never depends on
-the shop's own prices, so it can expose a mistyped one, and every reported error is held out.
+The log price is a sum of the effects of all words of the title. The words that most titles share
+overlap too much to be judged apart, and are solved together by ridge regression. Every other word
+then gets its effect from what that leaves unexplained, in a table that grows with the vocabulary.
+
+Shops with prices are dealt in turn into folds, and each fold is priced by a model trained on the
+others. An estimate thus never depends on the shop's own prices, so it can expose a mistyped one,
+and every reported error is held out.
 """
 
 from functools import partial
@@ -13,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.operators.joins import lookup, never_broadcast
+from cellarbook.operators.running import running_sums
 from cellarbook.plans.audit.links import trace_web_products
 from cellarbook.plans.models.evaluation import report_error
 from cellarbook.plans.reconcile.cleaning import load_clean
@@ -20,11 +25,14 @@ from cellarbook.schemas import SNAPSHOT_SKU
 from cellarbook.workspace import materialize, output_folder, run_together
 
 FOLDS = 3
-VOCABULARY_SIZE = 256
+JOINTLY_SOLVED_WORDS = 256
 
 # Pulls a word's effect towards 0 about as strongly as this many titles in which it has none.
 RIDGE_PENALTY = 1.0
 
+# The same for the rarer words. Most are house names, which carry over less from shop to shop.
+RARE_WORD_PENALTY = 10.0
+
 # The estimate when no other shop has any price to learn from.
 FALLBACK_PRICE = 15.0
 
@@ -35,10 +43,9 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def _commonest_words(titles: DataFrame) -> list[str]:
-    """The words of the most titles. Rarer ones are mostly house names, which don't carry over."""
     words = titles.select(F.explode(F.array_distinct("words")).alias("word"))
     commonest = words.groupBy("word").count().orderBy(F.desc("count"), "word")
-    return [row.word for row in commonest.take(VOCABULARY_SIZE)]
+    return [row.word for row in commonest.take(JOINTLY_SOLVED_WORDS)]
 
 
 def _fit(examples: DataFrame) -> LinearRegressionModel | None:
@@ -49,24 +56,57 @@ def _fit(examples: DataFrame) -> LinearRegressionModel | None:
     return regression.setRegParam(RIDGE_PENALTY / n_titles).fit(examples)
 
 
-def _price_titles(titles: DataFrame) -> DataFrame:
-    """Estimate each shop's ``title`` from its ``words``, by the model that left that shop out."""
+def _with_folds(titles: DataFrame) -> DataFrame:
+    """Deal the shops that have prices into folds in turn, so that any two can train each other."""
+    shops = titles.groupBy("shop_id").agg((F.count("log_price") > 0).cast("int").alias("is_priced"))
+    dealt = running_sums(shops, [], ["shop_id"], turn=F.col("is_priced"))
+    folds = dealt.select("shop_id", (F.col("turn") % FOLDS).cast("int").alias("fold"))
+    return lookup(titles, folds, ["shop_id"])
+
+
+def _with_guesses(titles: DataFrame, common: list[str]) -> DataFrame:
+    """Add ``guesses``: per fold, the log price by the common words of the model without it."""
     encoder = CountVectorizerModel.from_vocabulary(
-        _commonest_words(titles) or [""], inputCol="words", outputCol="features", binary=True
+        common, inputCol="words", outputCol="features", binary=True
     )
     scored = encoder.transform(titles)
     examples = scored.dropna(subset="log_price")
-    fold = F.pmod(F.xxhash64("shop_id"), F.lit(FOLDS))
-    fits = [partial(_fit, examples.where(fold != held_out)) for held_out in range(FOLDS)]
-
-    estimate = F.lit(FALLBACK_PRICE)
-    for held_out, model in enumerate(run_together(titles.sparkSession, *fits)):
+    fits = [partial(_fit, examples.where(F.col("fold") != fold)) for fold in range(FOLDS)]
+    guesses = []
+    for fold, model in enumerate(run_together(titles.sparkSession, *fits)):
         if model is not None:
-            scored = model.setPredictionCol(f"log_price_{held_out}").transform(scored)
-            estimate = F.when(fold == held_out, F.exp(f"log_price_{held_out}")).otherwise(estimate)
+            scored = model.setPredictionCol(f"guess_{fold}").transform(scored)
+        guesses.append(F.lit(None).cast("double") if model is None else F.col(f"guess_{fold}"))
+    return scored.select(*titles.columns, F.array(*guesses).alias("guesses"))
+
+
+def _rare_word_effects(titles: DataFrame) -> DataFrame:
+    """Per ``fold`` and ``word``, its share of the errors on the other folds' titles."""
+    trials = titles.dropna(subset="log_price").select(
+        "*", F.posexplode("guesses").alias("held_out", "guess")
+    )
+    shares = trials.where(F.col("held_out") != F.col("fold")).select(
+        F.col("held_out").alias("fold"),
+        F.explode("rare_words").alias("word"),
+        F.try_divide(F.col("log_price") - F.col("guess"), F.size("rare_words")).alias("share"),
+    )
+    effect = F.sum("share") / (F.count("*") + RARE_WORD_PENALTY)
+    return shares.groupBy("fold", "word").agg(effect.alias("effect"))
+
+
+def _price_titles(titles: DataFrame) -> DataFrame:
+    """Estimate each shop's ``title`` from its ``words``, by the model that left that shop out."""
+    common = _commonest_words(titles) or [""]
+    guessed = _with_guesses(materialize(_with_folds(titles)), common)
+    guessed = materialize(guessed.withColumn("rare_words", F.array_except("words", F.lit(common))))
+    own_guess = F.get("guesses", "fold").alias("guess")
+    word = F.explode_outer("rare_words").alias("word")
+    uses = guessed.select("shop_id", "title", "fold", own_guess, word)
+    estimate = F.exp(F.max("guess") + F.coalesce(F.sum("effect"), F.lit(0.0)))
     lowest, highest = map(F.lit, _PRICE_RANGE)
-    bounded = F.least(F.greatest(estimate, lowest), highest)
-    return scored.select("shop_id", "title", bounded.alias("estimated_price"))
+    bounded = F.least(F.greatest(F.coalesce(estimate, F.lit(FALLBACK_PRICE)), lowest), highest)
+    weighed = lookup(uses, _rare_word_effects(guessed), ["fold", "word"], "left")
+    return weighed.groupBy("shop_id", "title").agg(bounded.alias("estimated_price"))
 
 
 def with_estimated_price(products: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def flag_unusual(described: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("figure") == name, F.col(column)))
 
     score = F.max(F.abs("score"))
-    is_unusual = (score > SCORE_THRESHOLD).eqNullSafe(True)
+    is_unusual = score > SCORE_THRESHOLD
     finding = F.concat("figure", F.when(F.col("score") > 0, "_high").otherwise("_low"))
     worst_finding = F.max_by(finding, F.struct(F.abs("score"), "figure"))
     return (
@@ -114,7 +114,8 @@ def detect_unusual_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every snapshot against its shop's normal month, and flag the odd ones.
 
     ``usual_products`` and ``usual_revenue`` can stand in for control figures. A flagged snapshot
-    has a ``reason`` such as ``n_products_low``; a shop with too few months has no ``score``.
+    has a ``reason`` such as ``n_products_low``. A shop with too few months cannot be judged, so
+    both its ``score`` and ``is_unusual`` are null.
     """
     exports = read_exports(spark, data_dir)
     return flag_unusual(materialize(describe_snapshots(reconcile(exports), exports.snapshots())))

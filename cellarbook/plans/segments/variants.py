@@ -123,7 +123,7 @@ def peel_premium_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per merged product. Tier 1 is the premium list, and 0 is what is left at the end.
     """
     prices = load_prices(spark, data_dir)
-    return with_outlier_tiers(prices, "price", SNAPSHOT, "product_id", PREMIUM_THRESHOLD)
+    return with_outlier_tiers(prices, "price", SNAPSHOT, PREMIUM_THRESHOLD)
 
 
 def event_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Estimates and learned results, by their accuracy on data that they did not see."""
 
+import itertools
 import math
 
 import numpy as np
@@ -15,7 +16,7 @@ from cellarbook.schemas import SNAPSHOT_PRODUCT, SNAPSHOT_SKU
 from cellarbook.sources.exports import Exports
 from cellarbook.workspace import materialize
 from tests.compare import assert_rows, run_sql
-from tests.odd_data import MONTHS
+from tests.odd_data import MONTHS, Tables, write_tables
 
 
 def table(name: str, data_dir: str):
@@ -88,6 +89,23 @@ def test_a_shops_own_prices_never_move_its_estimates(spark, sample_dir):
     assert set(alone.values()) == {title_prices.FALLBACK_PRICE}
 
 
+def test_a_rare_word_moves_an_estimate(spark):
+    rows = [(shop, f"red common{n}", 10.0) for shop in range(6) for n in range(300)]
+    rows += [(0, "red rarity", 900.0), (1, "red rarity", None), (1, "red unheard", None)]
+    products = spark.createDataFrame(rows, "shop_id long, product_name string, price double")
+    scored = title_prices.with_estimated_price(products).where("shop_id = 1")
+    found = dict(scored.select("product_name", "estimated_price").collect())
+    assert found["red rarity"] > 1.3 * found["red unheard"]
+
+
+def test_any_two_shops_with_prices_train_each_other(spark):
+    rows = [(0, "red", 8.0), (1, "red", None), (2, "red", -1.0), (3, "red", 40.0)]
+    products = spark.createDataFrame(rows, "shop_id long, product_name string, price double")
+    scored = title_prices.with_estimated_price(products).where("price > 0")
+    found = dict(scored.select("shop_id", "estimated_price").collect())
+    assert found == pytest.approx({0: 40, 3: 8})
+
+
 def test_the_forecast_beats_repeating_the_last_figure(spark, data_dir, tmp_path):
     rows = demand.forecast_units(spark, data_dir, str(tmp_path)).collect()
     web = table("clean_web", data_dir).sort_values("period")
@@ -133,6 +151,18 @@ def test_hidden_links_are_found_again(spark, sample_dir, tmp_path):
     assert n_right > 0.98 * len(answered) and n_right > 0.95 * len(truth)
 
 
+def test_links_hidden_in_every_month_are_found_however_far_apart_the_ids(spark, tmp_path):
+    tables, spacings = Tables(), {1: 1, 2: 5000, 3: 10**12}
+    for (shop, spacing), month, n in itertools.product(spacings.items(), MONTHS[:2], range(12)):
+        tables.add_product(shop, month, n * spacing, 5.0, sku=f"w{n}")
+        tables["web_export"][-1]["guid"] = f"?p={700 + 3 * n}"
+        if n in (4, 5, 9):
+            tables["bridge_export"].pop()
+    suggested = link_suggestions.suggest_missing_links(spark, write_tables(tmp_path, tables))
+    wanted = [(n * gap, f"w{n}", "sequence") for gap in spacings.values() for n in (4, 5, 9)]
+    assert_rows(suggested.select("product_id", "sku", "clues"), wanted * 2)
+
+
 def test_planted_accidents_are_flagged_and_the_season_is_not(spark, sample_dir):
     scored = unusual_months.detect_unusual_snapshots(spark, sample_dir).toPandas()
     assert len(scored) == len(table("all_snapshots", sample_dir))
@@ -149,3 +179,5 @@ def test_planted_accidents_are_flagged_and_the_season_is_not(spark, sample_dir):
     )
     flagged = unusual_months.flag_unusual(months).where("is_unusual").select("shop_id", "reason")
     assert_rows(flagged, [(0, "n_products_low"), (1, "typical_price_high")])
+    unjudged = unusual_months.flag_unusual(months.where("id < 2")).select("score", "is_unusual")
+    assert_rows(unjudged, [(None, None)] * 2)

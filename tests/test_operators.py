@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cellarbook import workspace
 from cellarbook.operators import checks
 from cellarbook.operators.banding import with_three_bands
 from cellarbook.operators.components import connected_components
 from cellarbook.operators.dedup import keep_first, one_to_one
-from cellarbook.operators.joins import with_group_values
+from cellarbook.operators.joins import lookup, with_group_values
 from cellarbook.operators.peeling import with_outlier_tiers
-from cellarbook.operators.running import running_sums
+from cellarbook.operators.running import running_sums, with_neighbours
 from cellarbook.operators.tally import measure, tally
 from cellarbook.operators.zscore import is_above, with_zscore
 from tests.compare import assert_rows
@@ -33,6 +34,35 @@ def test_one_to_one_promotes_no_loser(spark):
     assert_rows(one_to_one(rows, "product", "sku", "n"), [(1, "a", 1), (3, "c", 5)])
 
 
+@pytest.mark.parametrize("narrow", ["int", "smallint", "decimal(9, 0)"])
+def test_keys_of_different_widths_match(spark, narrow):
+    wide, other = spark.range(3), spark.range(2).select(F.col("id").cast(narrow))
+    assert lookup(wide, other, ["id"]).count() == lookup(other, wide, ["id"]).count() == 2
+
+
+def test_a_loop_keeps_only_its_last_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    halved = workspace.iterate(
+        spark.range(8),
+        step=lambda rows: rows.selectExpr("id DIV 2 AS id").distinct(),
+        done=lambda rows: rows.count() == 1,
+    )
+    assert_rows(halved, [(0,)])
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_neighbours_are_found_across_empty_chunks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    known = [3, 4, 350]
+    rows = spark.range(420).selectExpr("id", "id < 400 AS g", "id * 1000000 AS position")
+    found = with_neighbours(rows, ["g"], "position", F.when(F.col("id").isin(known), F.col("id")))
+    wanted = [(id_, None, None) for id_ in range(400, 420)]
+    for id_ in range(400):
+        below, above = [k for k in known if k < id_], [k for k in known if k > id_]
+        wanted.append((id_, max(below, default=None), min(above, default=None)))
+    assert_rows(found.select("id", "below", "above"), wanted)
+
+
 def test_group_values_reach_every_row_once(spark):
     rows = spark.range(-3000, 3000).selectExpr("nullif(id * 977, 0) AS id", "nullif(id % 2, 0) g")
     grouped = with_group_values(rows, ["g"], [F.count("*").alias("n")], spread_by="id")
@@ -109,9 +139,11 @@ def test_components_match_repeated_relabelling(spark):
     assert_rows(found, [(*key, lowest) for key, lowest in label.items() if lowest != key[1]])
 
 
-@pytest.mark.parametrize("task_limit", [1000, 2])
-def test_tiers_match_peeling_by_hand(spark, task_limit):
+@pytest.mark.parametrize("block_size", [1000, 2])
+def test_tiers_match_peeling_by_hand(spark, block_size):
     groups = {"deep": [1.0] * 9 + [30.0, 900.0, 9e5], "edge": ON_THE_THRESHOLD, "one": ONE_PREMIUM}
+    groups |= {"far": [1e9 + x for x in ON_THE_THRESHOLD], "flat": [0.1] * 3}
+    groups |= {"wide": [*map(float, range(40)), 99.0, 100.0, 101.0, 500.0]}
     wanted = []
     for group, left in groups.items():
         for tier in itertools.count(1):
@@ -123,12 +155,12 @@ def test_tiers_match_peeling_by_hand(spark, task_limit):
             left = [x for x in left if x not in removed]
 
     rows = spark.createDataFrame([(g, 0, x) for g, x, _ in wanted], "g string, id long, x double")
-    assert_rows(with_outlier_tiers(rows, "x", ["g"], "id", 2.0, task_limit).drop("id"), wanted)
+    assert_rows(with_outlier_tiers(rows, "x", ["g"], 2.0, block_size).drop("id"), wanted)
 
 
-def banded(spark, groups: dict[str, list[float]], **options):
+def banded(spark, groups: dict[str, list[float]]):
     rows = spark.createDataFrame([(g, x) for g in groups for x in groups[g]], "g string, x double")
-    return dict(list(with_three_bands(rows, "x", ["g"], 0.002, **options).toPandas().groupby("g")))
+    return dict(list(with_three_bands(rows, "x", ["g"], 0.002).toPandas().groupby("g")))
 
 
 def test_bands_are_the_best_of_all_cuts(spark):
@@ -151,7 +183,7 @@ def test_binned_bands_keep_every_value_near_its_own_centre(spark):
         "wide": [draw.gauss(3, 0.7) for _ in range(3000)],
         "clump": [1 + draw.random() * 1e-9 for _ in range(50)] + [9.0],
     }
-    for rows in banded(spark, groups, bins=16).values():
+    for rows in banded(spark, groups).values():
         centres = rows.groupby("band").x.mean()
         assert list(centres.index) == [1, 2, 3]
         assert np.allclose(rows.centre, centres[rows.band])
