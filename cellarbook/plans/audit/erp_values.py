@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellarbook.operators.joins import lookup
+from cellarbook.operators.tally import measure, tally
 from cellarbook.plans.audit.links import trace_erp_products
 from cellarbook.plans.reconcile.cleaning import clean_export, load_clean
-from cellarbook.schemas import SHOP_PRODUCT, SNAPSHOT_PRODUCT
+from cellarbook.schemas import SHOP_PRODUCT, SNAPSHOT, SNAPSHOT_PRODUCT
 from cellarbook.sources.exports import Exports
 from cellarbook.sources.tables import read_input
 
+# A product that is on sale but does not merge contradicts the web shop only if there is an export
+# to ask and a SKU to ask for. ``is_alone`` says that its snapshot has no web or no bridge rows.
 CONTRADICTIONS = {
     "negative_stock": "stock_quantity < 0",
     "instock_without_stock": "stock_status = 'instock' AND stock_quantity <= 0",
     "outofstock_with_stock": "stock_status = 'outofstock' AND stock_quantity > 0",
-    "onsale_but_not_online": "onsale_web = 1 AND NOT is_merged",
+    "onsale_but_export_absent": "onsale_web = 1 AND is_alone",
+    "onsale_but_not_mapped": "onsale_web = 1 AND NOT is_alone AND sku IS NULL",
+    "onsale_but_not_online": "onsale_web = 1 AND NOT (is_alone OR sku IS NULL OR is_merged)",
     "online_but_not_onsale": "onsale_web = 0 AND is_merged",
 }
 
@@ -27,7 +33,9 @@ LEAST_MONTHS = 3
 def find_contradictions(clean: Exports) -> DataFrame:
     """One row per clean ERP row and ``finding`` from ``CONTRADICTIONS`` that holds for it."""
     findings = F.array(*(F.when(F.expr(test), name) for name, test in CONTRADICTIONS.items()))
-    found = trace_erp_products(clean).select(
+    sizes = tally(SNAPSHOT, *(measure(rows, SNAPSHOT, **{kind: 1}) for kind, rows in clean.items()))
+    alone = sizes.select(*SNAPSHOT, (F.least("web", "bridge") == 0).alias("is_alone"))
+    found = lookup(trace_erp_products(clean), alone, SNAPSHOT).select(
         *SNAPSHOT_PRODUCT,
         F.explode(findings).alias("finding"),
         "onsale_web",

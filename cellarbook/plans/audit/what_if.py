@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.money import exact, line_revenue, round_half_even, whole_cents
 from cellarbook.functions.months import is_late
-from cellarbook.operators.joins import lookup, never_broadcast
+from cellarbook.operators.joins import lookup, multiplying_join, never_broadcast
 from cellarbook.operators.tally import measure, tally
 from cellarbook.plans.reconcile.cleaning import clean_exports, strict_bridge
 from cellarbook.plans.reconcile.merging import mappings, merge_exports
@@ -67,7 +67,8 @@ def _measure_rounded_matches(prices: DataFrame, links: DataFrame, web: DataFrame
     )
     one_line = exact(line_revenue(F.col("price"), F.col("total_sales")))
     revenue = one_line * (F.col("n_prices") * F.col("n_sales"))
-    return measure(lookup(prices, sales_met, SNAPSHOT_PRODUCT), SNAPSHOT, raw_revenue=revenue)
+    pairs = multiplying_join(materialize(prices), sales_met, SNAPSHOT_PRODUCT, salt_by="price")
+    return measure(pairs, SNAPSHOT, raw_revenue=revenue)
 
 
 def compare_with_raw_join(exports: Exports) -> DataFrame:

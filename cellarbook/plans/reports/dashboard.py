@@ -36,26 +36,27 @@ def explain_revenue_changes(lines: DataFrame) -> DataFrame:
     """Split the change of each snapshot's revenue on the calendar month before by its cause.
 
     For a product with revenue in both months, ``volume_effect`` is what the change in units would
-    have earned at the old price, and ``price_effect`` is the rest. Together with the products that
-    came and went, the effects add up to ``revenue_change`` to the cent.
+    have earned at the old price, and ``price_effect`` is the rest. A product that was listed in
+    both but lacks a sales figure in one goes to ``unknown_sales_effect``. Together with the
+    products that came and went, the effects add up to ``revenue_change`` to the cent.
     """
     product = Window.partitionBy(*SHOP_PRODUCT).orderBy("period")
-    was_sold = F.lag("period").over(product).eqNullSafe(F.add_months("period", -1))
-    sells_on = F.lead("period").over(product).eqNullSafe(F.add_months("period", 1))
+    was_listed = F.lag("period").over(product).eqNullSafe(F.add_months("period", -1))
+    stays_listed = F.lead("period").over(product).eqNullSafe(F.add_months("period", 1))
     now, before = exact("revenue"), exact(F.lag("revenue").over(product))
+    both_known = now.isNotNull() & before.isNotNull()
     at_old_price = exact(line_revenue(F.lag("price").over(product), F.col("total_sales")))
-    measured = measure(
-        lines.dropna(subset="revenue"),
-        SNAPSHOT,
-        price_effect=F.when(was_sold, now - at_old_price),
-        volume_effect=F.when(was_sold, at_old_price - before),
-        new_products_effect=F.when(~was_sold, now),
-        lost_next_month=F.when(~sells_on, now),
-    )
+    causes = {
+        "price_effect": F.when(was_listed & both_known, now - at_old_price),
+        "volume_effect": F.when(was_listed & both_known, at_old_price - before),
+        "unknown_sales_effect": F.when(was_listed & ~both_known, F.coalesce(now, -before)),
+        "new_products_effect": F.when(~was_listed, now),
+    }
+    measured = measure(lines, SNAPSHOT, **causes, lost_next_month=F.when(~stays_listed, now))
     last_month = Window.partitionBy("shop_id").orderBy(month_number()).rangeBetween(-1, -1)
     lost = -F.sum("lost_next_month").over(last_month)
     months = tally(SNAPSHOT, measured).withColumn("lost_products_effect", lost).dropna()
-    effects = ["price_effect", "volume_effect", "new_products_effect", "lost_products_effect"]
+    effects = [*causes, "lost_products_effect"]
     return months.select(
         *SNAPSHOT,
         sum(map(F.col, effects)).cast("double").alias("revenue_change"),
