@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook import plans
 from cellarbook.plans.close.from_files import close_deliveries
-from cellarbook.plans.close.monthly import newest_month, run_close
+from cellarbook.plans.close.monthly import months_due, run_close
 from cellarbook.plans.close.outputs import Outputs
 from cellarbook.plans.close.publishing import publish
 from cellarbook.plans.close.staged import run_close_in_stages
@@ -24,7 +24,7 @@ from cellarbook.schemas import EXPECTED_VALUES, EXPORT_KINDS, INPUT_TABLES
 from cellarbook.sources.database import URL_VARIABLE, configured_database
 from cellarbook.sources.deliveries import read_drop_folder
 from cellarbook.sources.exports import Exports, read_expected_values, read_exports
-from cellarbook.sources.tables import read_csv, write_table
+from cellarbook.sources.tables import in_months, months_of, read_csv, write_table
 from cellarbook.streaming import monitoring, snapshots, web_products, workbook_intake
 from cellarbook.streaming.feeds import CATCH_UP, read_feed
 
@@ -60,15 +60,26 @@ def _publish_if_configured(outputs: Outputs, expected: DataFrame | None) -> None
         publish(outputs, database, expected)
 
 
+def _chosen_months(
+    options: argparse.Namespace, rows: DataFrame, outputs: Outputs
+) -> list[date] | None:
+    """The months that the options ask for among those of ``rows``; None stands for all."""
+    if options.newest:
+        return months_due(months_of(rows), outputs)
+    if options.month and rows.where(in_months([options.month])).isEmpty():
+        raise SystemExit(f"There is no input for {options.month:%Y-%m} in {options.input}.")
+    return [options.month] if options.month else None
+
+
 def _close(spark: SparkSession, options: argparse.Namespace) -> int:
     exports = read_exports(spark, options.input)
     expected = read_expected_values(spark, options.input)
     outputs = Outputs(spark, options.output, options.workbooks)
-    month = newest_month(exports) if options.newest else options.month
+    months = _chosen_months(options, exports.stacked(), outputs)
     if options.run_id:
-        result = run_close_in_stages(exports, expected, outputs, month, options.run_id)
+        result = run_close_in_stages(exports, expected, outputs, months, options.run_id)
     else:
-        result = run_close(exports, expected, outputs, month)
+        result = run_close(exports, expected, outputs, months)
     _publish_if_configured(outputs, expected)
     try:
         result.raise_on_failure()
@@ -82,7 +93,7 @@ def _close_files(spark: SparkSession, options: argparse.Namespace) -> int:
     files = read_drop_folder(spark, options.input, options.format)
     expected = options.expected and read_csv(spark, options.expected, EXPECTED_VALUES).distinct()
     outputs = Outputs(spark, options.output, workbooks=True)
-    statuses = write_table(close_deliveries(files, expected, outputs), outputs.path("statuses"))
+    statuses = close_deliveries(files, expected, outputs, _chosen_months(options, files, outputs))
     _publish_if_configured(outputs, expected)
     counts = dict(statuses.groupBy("status").count().collect())
     log.info("Snapshots by status: %s", counts)
@@ -129,9 +140,6 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     close = command("close", _close, "close months from the export tables", "the input tables")
-    which = close.add_mutually_exclusive_group()
-    which.add_argument("--month", type=year_and_month, help="close only this month, as YYYY-MM")
-    which.add_argument("--newest", action="store_true", help="close only the newest month")
     close.add_argument("--workbooks", action="store_true", help="also write the report as XLSX")
     close.add_argument("--run-id", help="store every stage; give the same id again to resume")
 
@@ -139,6 +147,13 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--format", choices=["xlsx", "csv"], default="xlsx")
     files.add_argument("--expected", help=f"CSV file with {', '.join(EXPECTED_VALUES.names)}")
 
+    for closing in (close, files):
+        which = closing.add_mutually_exclusive_group()
+        which.add_argument("--month", type=year_and_month, help="close only this month, as YYYY-MM")
+        which.add_argument(
+            "--newest", action="store_true", help="close the newest month and any undelivered one"
+        )
+
     report = command("report", _report, "run one report or job by name", "the input tables")
     report.add_argument("name", choices=sorted(reports()), metavar="name", help="%(choices)s")
 

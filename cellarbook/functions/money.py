@@ -7,6 +7,9 @@ from pyspark.sql.types import DecimalType
 MONEY = DecimalType(38, 2)
 ONE_CENT = 0.01
 
+# Ten digits short of ``MONEY``, so that ten billion such amounts still add up.
+_SUMMABLE_MONEY = DecimalType(28, 2)
+
 
 def round_half_away(value: Column, places: int) -> Column:
     """Scale the double, round halves away from zero, and scale back.
@@ -39,6 +42,11 @@ def exact(amount: Column | str) -> Column:
     return (F.col(amount) if isinstance(amount, str) else amount).cast(MONEY)
 
 
+def summable(amount: str) -> Column:
+    """Like ``exact``, but null instead of an error for an amount too large to be added safely."""
+    return F.col(amount).try_cast(_SUMMABLE_MONEY)
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """Sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))

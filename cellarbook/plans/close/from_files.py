@@ -1,13 +1,27 @@
 """The monthly close from its true inputs: three delivered files per shop and month."""
 
+import logging
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from cellarbook.operators.joins import lookup
-from cellarbook.operators.tally import stack
+from cellarbook.operators.tally import measure, stack, tally
 from cellarbook.plans.close.outputs import Outputs
-from cellarbook.plans.close.staged import run_close_in_stages
-from cellarbook.schemas import NEEDED_COLUMNS, SNAPSHOT
+from cellarbook.plans.close.staged import StagedRun
+from cellarbook.schemas import (
+    DELIVERED_CELLS,
+    DOUBLE,
+    LONG,
+    NEEDED_COLUMNS,
+    SNAPSHOT,
+    SNAPSHOT_COLUMNS,
+    TEXT,
+    schema_of,
+)
 from cellarbook.sources.csv_deliveries import csv_records
 from cellarbook.sources.deliveries import (
     NOT_SENT,
@@ -15,30 +29,25 @@ from cellarbook.sources.deliveries import (
     latest_deliveries,
     sound_exports,
 )
-from cellarbook.sources.tables import read_input, write_findings, write_table
+from cellarbook.sources.tables import in_months, months_of, read_input, read_months
 from cellarbook.sources.workbooks import workbook_records
 from cellarbook.workspace import output_folder
 
+log = logging.getLogger(__name__)
 
-def close_deliveries(files: DataFrame, expected: DataFrame | None, outputs: Outputs) -> DataFrame:
-    """Close every snapshot from the latest delivery of its exports, as workbooks or as CSV.
+STATUSES = schema_of(
+    SNAPSHOT_COLUMNS,
+    run_no=IntegerType(),
+    status=TEXT,
+    n_products=LONG,
+    n_premium=LONG,
+    total_revenue=DOUBLE,
+)
 
-    Returns one row per snapshot with its ``status``: ``missing`` if an export was never sent,
-    ``unreadable`` if a file does not fit its schema, ``failed`` if a check fails, else ``ok`` with
-    the headline figures. The details are stored in ``delivery_problems`` and ``failed_checks``.
-    """
-    to_records = workbook_records if "file_bytes" in files.columns else csv_records
-    latest = to_records(latest_deliveries(files), NEEDED_COLUMNS)
-    records = write_table(latest, outputs.path("stages/raw"))
-    problems = write_findings(
-        delivery_problems(records), outputs.path("delivery_problems"), "unreadable or missing files"
-    )
-    headers = records.where(F.col("row_no") == 0).select(*SNAPSHOT)
-    due = lookup(headers, problems, SNAPSHOT, "left_anti")
-    result = run_close_in_stages(sound_exports(records, problems), expected, outputs, due=due)
 
+def _statuses(verdicts: DataFrame, problems: DataFrame) -> DataFrame:
     ok = F.col("failed_stage").isNull()
-    closed = result.verdicts.select(
+    closed = verdicts.select(
         *SNAPSHOT,
         F.when(ok, "ok").otherwise("failed").alias("status"),
         F.when(ok, F.col("merged_rows")).alias("n_products"),
@@ -49,9 +58,92 @@ def close_deliveries(files: DataFrame, expected: DataFrame | None, outputs: Outp
     return stack([closed, problems.groupBy(*SNAPSHOT).agg(status.alias("status"))])
 
 
+def close_deliveries(
+    files: DataFrame,
+    expected: DataFrame | None,
+    outputs: Outputs,
+    months: Sequence[date] | None = None,
+    run_no: int = 1,
+) -> DataFrame:
+    """Close every snapshot from the latest delivery of its exports, as workbooks or as CSV.
+
+    Given ``months``, only their files are opened. The layers and outputs of a month without files
+    are left alone. The raw and clean layers hold every cell of a row in ``delivered``.
+
+    Stores and returns one row per snapshot with its ``status``: ``missing`` if an export was never
+    sent, ``unreadable`` if a file does not fit its schema, ``failed`` if a check fails, else ``ok``
+    with the headline figures. The details are in ``delivery_problems`` and ``failed_checks``.
+    """
+    if months is not None:
+        files = files.where(in_months(months))
+    run = StagedRun(outputs, months_of(files))
+    to_records = workbook_records if "file_bytes" in files.columns else csv_records
+    latest = to_records(latest_deliveries(files), NEEDED_COLUMNS, all_cells=True)
+    records = run.store("stages/raw", latest)
+    problems = run.store("delivery_problems", delivery_problems(records))
+    if not problems.isEmpty():
+        log.warning("Files are unreadable or missing; see %s", outputs.path("delivery_problems"))
+    headers = records.where(F.col("row_no") == 0).select(*SNAPSHOT)
+    due = lookup(headers, problems, SNAPSHOT, "left_anti")
+    result = run.reconcile(sound_exports(records, problems, "delivered"), expected, due)
+    statuses = _statuses(result.verdicts, problems).withColumn("run_no", F.lit(run_no))
+    stored = run.store("statuses", statuses.select(*STATUSES.names))
+    run.deliver(result)
+    return stored
+
+
+def stored_statuses(outputs: Outputs, months: Sequence[date]) -> DataFrame:
+    """The statuses of ``months``, and the filled cells in both web layers where it is ``ok``."""
+    spark = outputs.spark
+    cells = schema_of(SNAPSHOT_COLUMNS, delivered=DELIVERED_CELLS)
+    raw_cells = schema_of(cells, export_kind=TEXT, row_no=LONG)
+    raw = read_months(spark, outputs.path("stages/raw"), raw_cells, months)
+    clean = read_months(spark, outputs.path("stages/clean_web"), cells, months)
+    filled = F.array_size(F.array_compact("delivered.text"))
+    counts = tally(
+        SNAPSHOT,
+        measure(raw.where("export_kind = 'web' AND row_no > 0"), SNAPSHOT, raw_web_values=filled),
+        measure(clean, SNAPSHOT, clean_web_values=filled),
+    )
+    statuses = read_months(spark, outputs.path("statuses"), STATUSES, months)
+    ok = counts.withColumn("status", F.lit("ok"))
+    joined = statuses.join(ok, [*SNAPSHOT, "status"], "left")
+    return joined.select(*STATUSES.names, "raw_web_values", "clean_web_values")
+
+
 def monthly_close_from_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Workbooks in; segment lists and a two-sheet report workbook per passing snapshot out."""
     outputs = Outputs(spark, output_folder(spark, output_dir), workbooks=True)
-    return close_deliveries(read_input(spark, data_dir, "workbook_files"), None, outputs)
+    files = read_input(spark, data_dir, "workbook_files")
+    return close_deliveries(files, None, outputs).drop("run_no")
+
+
+def monthly_close_from_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Raw CSV files in; segment lists and a report workbook per passing snapshot out.
+
+    Each snapshot's status comes with the number of filled fields that its clean web layer kept.
+    """
+    outputs = Outputs(spark, output_folder(spark, output_dir), workbooks=True)
+    statuses = close_deliveries(read_input(spark, data_dir, "csv_files"), None, outputs)
+    return stored_statuses(outputs, months_of(statuses)).drop("run_no", "raw_web_values")
+
+
+def close_one_month_from_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date | None = None
+) -> DataFrame:
+    """Close one ``month`` from its workbooks, and list all snapshots that the folder then holds.
+
+    Without a month, the folder is filled in three runs: all but the last two months, then the
+    last, then the one that was skipped. ``run_no`` shows that no run touched another's months.
+    """
+    outputs = Outputs(spark, output_folder(spark, output_dir), workbooks=True)
+    files = read_input(spark, data_dir, "workbook_files")
+    months = months_of(files)
+    runs = [[month]] if month else [months[:-2], months[-1:], months[-2:-1]]
+    for run_no, own_months in enumerate(runs, start=1):
+        close_deliveries(files, None, outputs, own_months, run_no)
+    return stored_statuses(outputs, outputs.closed_months())

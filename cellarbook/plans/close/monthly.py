@@ -4,10 +4,11 @@ Every snapshot goes through every stage and is judged once at the end, which tak
 passes over the data. ``staged`` has the variant that stores each stage and can be resumed.
 """
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellarbook.operators.tally import tally
 from cellarbook.plans.close.outputs import Outputs
@@ -19,45 +20,56 @@ from cellarbook.plans.reconcile.revenue import revenue_lines
 from cellarbook.plans.segments.labels import with_segments
 from cellarbook.schemas import SNAPSHOT
 from cellarbook.sources.exports import Exports, read_expected_values, read_exports
-from cellarbook.workspace import materialize, output_folder, run_together
+from cellarbook.sources.tables import in_months, months_of
+from cellarbook.workspace import Scratch, materialize, output_folder, run_together
 
 
 def run_close(
-    exports: Exports, expected: DataFrame | None, outputs: Outputs, month: date | None = None
+    exports: Exports,
+    expected: DataFrame | None,
+    outputs: Outputs,
+    months: Sequence[date] | None = None,
 ) -> CloseResult:
     """Clean, merge, price and segment, and deliver the snapshots that pass every check.
 
     A failing snapshot delivers nothing and holds up no other; its failed checks are delivered
-    instead. The run replaces earlier output. Given a ``month``, it reads and replaces only that.
+    instead. The run replaces the output of the months that it finds in the exports, and of no
+    other. Given ``months``, it reads only those.
     """
-    if month is not None:
-        exports = exports.where(F.col("period") == month)
-    clean = clean_exports(exports)
-
-    def segment() -> DataFrame:
-        return materialize(with_segments(materialize(revenue_lines(merge_exports(clean)))))
-
-    def measure_exports() -> DataFrame:
-        measured = [stages.measure_inputs(exports), *stages.measure_clean_exports(clean)]
-        return materialize(tally(SNAPSHOT, *measured))
-
-    segmented, export_figures = run_together(outputs.spark, segment, measure_exports)
-    lines = segmented.drop("z_score", "segment")
-    measured = [
-        export_figures,
-        stages.measure_join(lines),
-        stages.measure_revenue(lines),
-        stages.measure_lists(lines, segmented),
-    ]
-    verdicts = materialize(judge(measured, expected, stages.CHECKS_BY_STAGE))
-    result = CloseResult(passing(segmented, verdicts), verdicts)
-    outputs.write(result.products, result.failed_checks(), month)
+    spark = outputs.spark
+    if months is not None:
+        exports = exports.where(in_months(months))
+    with Scratch() as scratch:
+        first_pass = [stages.measure_inputs(exports), *clean_exports(exports.needed_columns())]
+        raw_counts, *stored = run_together(spark, *(partial(scratch.store, t) for t in first_pass))
+        clean = Exports(*stored)
+
+        def segment() -> DataFrame:
+            return scratch.store(with_segments(scratch.store(revenue_lines(merge_exports(clean)))))
+
+        def measure_exports() -> DataFrame:
+            return scratch.store(tally(SNAPSHOT, raw_counts, *stages.measure_clean_exports(clean)))
+
+        segmented, export_figures, found_months = run_together(
+            spark, segment, measure_exports, partial(months_of, raw_counts)
+        )
+        lines = segmented.drop("z_score", "segment")
+        measured = [
+            export_figures,
+            stages.measure_join(lines),
+            stages.measure_revenue(lines),
+            stages.measure_lists(lines, segmented),
+        ]
+        verdicts = materialize(judge(measured, expected, stages.CHECKS_BY_STAGE))
+        result = CloseResult(materialize(passing(segmented, verdicts)), verdicts)
+    outputs.write(result.products, result.failed_checks(), found_months)
     return result
 
 
-def newest_month(exports: Exports) -> date | None:
-    """The latest period in any export."""
-    return exports.stacked().agg(F.max("period")).first()[0]
+def months_due(available: Sequence[date], outputs: Outputs) -> list[date]:
+    """The newest of the ``available`` months, and any earlier one that is not fully delivered."""
+    closed = outputs.closed_months()
+    return [month for month in sorted(available) if month not in closed or month == max(available)]
 
 
 def monthly_close(
@@ -69,7 +81,8 @@ def monthly_close(
     """
     outputs = Outputs(spark, output_folder(spark, output_dir))
     expected = read_expected_values(spark, data_dir)
-    return run_close(read_exports(spark, data_dir), expected, outputs, month).products
+    months = None if month is None else [month]
+    return run_close(read_exports(spark, data_dir), expected, outputs, months).products
 
 
 def close_newest_month(
@@ -77,14 +90,14 @@ def close_newest_month(
 ) -> DataFrame:
     """The scheduled run: add the newest month to the outputs, and sum up all that they then hold.
 
-    Earlier months are delivered first only if the folder has no outputs yet. Otherwise they are
-    not reconciled again and their files are not touched.
+    Earlier months that were skipped or left half-written are delivered first. The others are not
+    reconciled again and their files are not touched.
     """
     outputs = Outputs(spark, output_folder(spark, output_dir))
     exports, expected = read_exports(spark, data_dir), read_expected_values(spark, data_dir)
-    month = newest_month(exports)
-    if not outputs.exist():
-        run_close(exports.where(F.col("period") < month), expected, outputs)
-    if month is not None:
-        run_close(exports, expected, outputs, month)
-    return outputs.summary().drop("n_report_rows").withColumn("is_new", F.col("period") == month)
+    due = months_due(months_of(exports.stacked()), outputs)
+    backlog, newest = due[:-1], due[-1:]
+    if backlog:
+        run_close(exports, expected, outputs, backlog)
+    run_close(exports, expected, outputs, newest)
+    return outputs.summary().drop("n_report_rows").withColumn("is_new", in_months(newest))

@@ -4,13 +4,12 @@ A snapshot that fails a stage keeps its rows up to that stage and is left out of
 """
 
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellarbook.plans.close.outputs import Outputs
 from cellarbook.plans.close.verdicts import (
@@ -25,87 +24,107 @@ from cellarbook.plans.reconcile.cleaning import clean_export
 from cellarbook.plans.reconcile.merging import merge_exports
 from cellarbook.plans.reconcile.revenue import revenue_lines
 from cellarbook.plans.segments.labels import with_segments
-from cellarbook.schemas import NEEDED_COLUMNS, SNAPSHOT
 from cellarbook.sources import filesystem
 from cellarbook.sources.exports import Exports, read_expected_values, read_exports
-from cellarbook.sources.tables import write_table
-from cellarbook.workspace import output_folder, run_together
+from cellarbook.sources.tables import in_months, month_folder, months_of, read_months, write_months
+from cellarbook.workspace import materialize, output_folder, run_together
 
 
 @dataclass(frozen=True)
-class _Progress:
-    """Does each step of a run once.
+class StagedRun:
+    """One run over some months, which does each of its steps once and leaves other months alone.
 
-    A step's folder gets a marker with the run's id after its last file is written. Output without
-    that marker is half-written or belongs to another run, and is written again.
+    After a step's last file is written, each of its month folders gets a marker with the run's id.
+    A month without that marker is half-written, belongs to another run or was not part of this one
+    before, and the step is done again.
     """
 
     outputs: Outputs
-    run_id: str
+    months: Sequence[date]
+    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
-    def once(self, name: str, write: Callable[[], object]) -> None:
-        marker = f"{self.outputs.path(name)}/_FINISHED_{self.run_id}"
-        if not filesystem.exists(self.outputs.spark, marker):
+    def _once(self, name: str, write: Callable[[], object]) -> None:
+        spark, path = self.outputs.spark, self.outputs.path(name)
+        markers = [f"{month_folder(path, month)}/_FINISHED_{self.run_id}" for month in self.months]
+        if not markers or not all(filesystem.exists(spark, marker) for marker in markers):
             write()
-            filesystem.write_marker(self.outputs.spark, marker)
-
-    def store(self, layer: str, rows: DataFrame) -> DataFrame:
-        path = self.outputs.path(f"stages/{layer}")
-        self.once(f"stages/{layer}", partial(write_table, rows, path))
-        return self.outputs.spark.read.schema(rows.schema).parquet(path)
+            for marker in markers:
+                filesystem.write_marker(spark, marker)
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as the run's months of the table ``name``, and return those."""
+        path = self.outputs.path(name)
+        self._once(name, partial(write_months, rows, path, self.months))
+        return read_months(self.outputs.spark, path, rows.schema, self.months)
+
+    def reconcile(
+        self,
+        exports: Exports,
+        expected: DataFrame | None,
+        due: DataFrame | None = None,
+        on_stage: Callable[[str], None] = lambda stage: None,
+    ) -> CloseResult:
+        """Store and check each stage under ``stages``. The clean layers keep all their columns.
+
+        ``due`` lists snapshots that must be judged even if they have no rows. ``on_stage`` is told
+        of every stage once it is stored and checked.
+        """
+        all_checks = stages.CHECKS_BY_STAGE
+
+        def check(stage: str, *measured: DataFrame) -> DataFrame:
+            reached = list(all_checks)[: list(all_checks).index(stage) + 1]
+            judged = judge(list(measured), expected, {name: all_checks[name] for name in reached})
+            judged = judged.withColumn("failures", failures_of_failed_stage())
+            stored = self.store(f"stages/verdicts/{stage}", judged)
+            on_stage(stage)
+            return stored
+
+        def store_clean(kind: str, rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+            return self.store(f"stages/clean_{kind}", passing(clean_export(kind, rows), verdicts))
+
+        verdicts = check("inputs", stages.measure_inputs(exports), *([] if due is None else [due]))
+
+        cleanings = [partial(store_clean, kind, rows, verdicts) for kind, rows in exports.items()]
+        clean = Exports(*run_together(self.outputs.spark, *cleanings))
+        measured = stages.measure_clean_exports(clean)
+        verdicts = check("clean_web", measured_so_far(verdicts), *measured)
+
+        merged = self.store("stages/merged", passing(merge_exports(clean), verdicts))
+        verdicts = check("join", measured_so_far(verdicts), stages.measure_join(merged))
+
+        lines = self.store("stages/revenue", revenue_lines(passing(merged, verdicts)))
+        verdicts = check("revenue", measured_so_far(verdicts), stages.measure_revenue(lines))
+
+        lines = passing(lines, verdicts)
+        segmented = self.store("stages/segments", with_segments(lines))
+        listed = stages.measure_lists(lines, segmented)
+        verdicts = check("segments", measured_so_far(verdicts), listed)
+        return CloseResult(materialize(passing(segmented, verdicts)), verdicts)
+
+    def deliver(self, result: CloseResult) -> None:
+        """Write the lists, the report and the failed checks, and mark the months as closed."""
+        steps = self.outputs.steps(result.products, result.failed_checks(), self.months).items()
+        with self.outputs.delivering(self.months):
+            run_together(self.outputs.spark, *(partial(self._once, *step) for step in steps))
 
 
 def run_close_in_stages(
     exports: Exports,
     expected: DataFrame | None,
     outputs: Outputs,
-    month: date | None = None,
+    months: Sequence[date] | None = None,
     run_id: str | None = None,
-    due: DataFrame | None = None,
     on_stage: Callable[[str], None] = lambda stage: None,
 ) -> CloseResult:
-    """Deliver what ``run_close`` delivers, storing and checking each stage under ``stages``.
+    """Deliver what ``run_close`` delivers, by a ``StagedRun``.
 
-    Starting again with the same ``run_id`` resumes after the steps that finished. ``due`` lists
-    snapshots that must be judged even if they have no rows. ``on_stage`` is told of every stage
-    once it is stored and checked.
+    Starting again with the same ``run_id`` resumes after the steps that finished for these months.
     """
-    if month is not None:
-        exports = exports.where(F.col("period") == month)
-    progress = _Progress(outputs, run_id or uuid.uuid4().hex)
-    all_checks = stages.CHECKS_BY_STAGE
-
-    def check(stage: str, *measured: DataFrame) -> DataFrame:
-        reached = list(all_checks)[: list(all_checks).index(stage) + 1]
-        judged = judge(list(measured), expected, {name: all_checks[name] for name in reached})
-        judged = judged.withColumn("failures", failures_of_failed_stage())
-        stored = progress.store(f"verdicts/{stage}", judged)
-        on_stage(stage)
-        return stored
-
-    def store_clean(kind: str, rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-        needed = rows.select("src_row", *SNAPSHOT, *NEEDED_COLUMNS[kind].names)
-        return progress.store(f"clean_{kind}", passing(clean_export(kind, needed), verdicts))
-
-    verdicts = check("inputs", stages.measure_inputs(exports), *([] if due is None else [due]))
-
-    cleanings = [partial(store_clean, kind, rows, verdicts) for kind, rows in exports.items()]
-    clean = Exports(*run_together(outputs.spark, *cleanings))
-    verdicts = check("clean_web", measured_so_far(verdicts), *stages.measure_clean_exports(clean))
-
-    merged = progress.store("merged", passing(merge_exports(clean), verdicts))
-    verdicts = check("join", measured_so_far(verdicts), stages.measure_join(merged))
-
-    lines = progress.store("revenue", revenue_lines(passing(merged, verdicts)))
-    verdicts = check("revenue", measured_so_far(verdicts), stages.measure_revenue(lines))
-
-    lines = passing(lines, verdicts)
-    segmented = progress.store("segments", with_segments(lines))
-    verdicts = check("segments", measured_so_far(verdicts), stages.measure_lists(lines, segmented))
-
-    result = CloseResult(passing(segmented, verdicts), verdicts)
-    steps = outputs.steps(result.products, result.failed_checks(), month)
-    run_together(outputs.spark, *(partial(progress.once, *step) for step in steps.items()))
+    if months is not None:
+        exports = exports.where(in_months(months))
+    run = StagedRun(outputs, months_of(exports.stacked()), run_id or uuid.uuid4().hex)
+    result = run.reconcile(exports, expected, on_stage=on_stage)
+    run.deliver(result)
     return result
 
 

@@ -7,30 +7,38 @@ from pyspark.sql import functions as F
 from cellarbook.plans.history.changes import with_is_current
 from cellarbook.plans.reconcile.merging import load_merged
 from cellarbook.schemas import DATE, DOUBLE, LONG, SHOP_PRODUCT, TEXT, schema_of
-from cellarbook.sources.partitioned import PartitionedTable
-from cellarbook.workspace import materialize, output_folder
+from cellarbook.sources.partitioned import PartitionedTable, bucket_count
+from cellarbook.sources.tables import in_months, months_of
+from cellarbook.workspace import materialize, output_folder, stored_bytes
 
 _STATE = schema_of(sku=TEXT, product_name=TEXT, price=DOUBLE, stock_quantity=LONG, total_sales=LONG)
 _CATALOG = schema_of(
     schema_of(shop_id=LONG, product_id=LONG), _STATE, first_period=DATE, last_period=DATE
 )
 
-# Every upsert rewrites the whole table, so a few even partitions are all that it needs.
-_PARTITIONING = {"bucket": "pmod(xxhash64(shop_id, product_id), 4)"}
+_BYTES_PER_BUCKET = 256 << 20
+
+# Neighbouring ids share a bucket in runs of 2**16, so a small shop lies in one bucket or two and a
+# huge one in all of them.
+_RUN_BITS = 16
 
 
 class Catalog:
-    """The table under ``path``. Batches may come in any order and any number of times."""
+    """The table under ``path``. Batches may come in any order and any number of times.
+
+    ``buckets`` applies to a new table; an existing one keeps its own number.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, _CATALOG, _PARTITIONING)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 1):
+        buckets = bucket_count(spark, path, buckets)
+        bucket = f"pmod(xxhash64(shop_id, shiftright(product_id, {_RUN_BITS})), {buckets})"
+        self._table = PartitionedTable(spark, path, _CATALOG, {"bucket": bucket})
 
     def upsert(self, merged: DataFrame) -> None:
         """Insert new products and update known ones from merged rows of whole months.
 
         The later month wins, and within a month the batch wins over the table, so that a corrected
-        month takes effect. A month holds nearly every live product, so the table is merged and
-        rewritten in a single pass.
+        month takes effect. Only the buckets that the batch has products in are read and written.
         """
         incoming = merged.select(
             *SHOP_PRODUCT,
@@ -50,7 +58,7 @@ class Catalog:
             )
             return products.select("*", "state.*")
 
-        self._table.update(merge)
+        self._table.update(merge, self._table.partitions_of(merged))
 
     def read(self) -> DataFrame:
         """The stored products, with whether each was in its shop's latest merged month."""
@@ -64,10 +72,11 @@ def upsert_current_catalog(
 
     The oldest batch is then applied once more, as a scheduler's retry would, and changes nothing.
     """
-    catalog = Catalog(spark, f"{output_folder(spark, output_dir)}/catalog")
     merged = materialize(load_merged(spark, data_dir).drop("stock_status"))
-    months = sorted(row.period for row in merged.select("period").distinct().collect())
+    months = months_of(merged)
+    buckets = stored_bytes(merged) // max(len(months), 1) // _BYTES_PER_BUCKET + 1
+    catalog = Catalog(spark, f"{output_folder(spark, output_dir)}/catalog", buckets)
     batches = [list(batch) for batch in np.array_split(months, n_batches)]
     for batch in [*batches, batches[0]]:
-        catalog.upsert(merged.where(F.col("period").isin(batch)))
+        catalog.upsert(merged.where(in_months(batch)))
     return catalog.read()

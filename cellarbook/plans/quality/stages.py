@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.functions.money import ONE_CENT, exact, round_half_even, whole_cents
+from cellarbook.functions.money import ONE_CENT, round_half_even, summable, whole_cents
 from cellarbook.operators.checks import agrees, is_zero, measure_keys, meets, not_empty
 from cellarbook.operators.tally import measure, tally
 from cellarbook.plans.reconcile.cleaning import clean_checks, measure_clean
@@ -26,10 +26,11 @@ JOIN_CHECKS = [
     meets("merged_rows", "expected_rows"),
 ]
 
-# Each line is price times units and not negative. A line of zero is fine.
+# Each line is price times units, not negative and not absurdly large. A line of zero is fine.
 REVENUE_CHECKS = [
     is_zero("n_mismatches"),
     is_zero("n_negative"),
+    is_zero("n_out_of_range"),
     meets("total_revenue", "expected_revenue", ONE_CENT),
 ]
 
@@ -90,13 +91,14 @@ def revenue_gap_cents() -> Column:
 
 
 def measure_revenue(lines: DataFrame) -> DataFrame:
-    """Wrong lines, negative lines and the exact total."""
+    """Wrong lines, negative lines, lines too large to add, and the exact total of the others."""
     return measure(
         lines,
         SNAPSHOT,
         n_mismatches=F.abs(revenue_gap_cents()) > 1,
         n_negative=F.col("revenue") < 0,
-        total_revenue=exact("revenue"),
+        n_out_of_range=F.col("revenue").isNotNull() & summable("revenue").isNull(),
+        total_revenue=summable("revenue"),
     )
 
 

@@ -37,7 +37,7 @@ def clean_export(kind: str, rows: DataFrame) -> DataFrame:
     """The earliest usable row per snapshot and key, with its business columns unchanged."""
     keys = [*SNAPSHOT, EXPORT_KEY[kind]]
     present = set(rows.columns) - set(keys)
-    others = [name for name in BUSINESS_COLUMNS[kind].names if name in present]
+    others = [name for name in (*BUSINESS_COLUMNS[kind].names, "delivered") if name in present]
     usable = rows.where(is_usable(kind)).selectExpr(*keys, "src_row", *others)
     return keep_first(usable, keys, ["src_row"])
 

@@ -5,6 +5,7 @@ every key starts with the shop.
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     DataType,
     DateType,
@@ -106,6 +107,9 @@ DELIVERY_COLUMNS = schema_of(
     file_id=LONG, shop_id=LONG, period=DATE, export_kind=TEXT, file_name=TEXT, landed_at=TIMESTAMP
 )
 
+# A row of a delivered file as it came, whatever columns the shop has added, renamed or repeated.
+DELIVERED_CELLS = ArrayType(schema_of(column=TEXT, text=TEXT))
+
 INPUT_TABLES = {
     "erp_export": schema_of(LANDING_COLUMNS, ERP_COLUMNS),
     "bridge_export": schema_of(LANDING_COLUMNS, BRIDGE_COLUMNS),

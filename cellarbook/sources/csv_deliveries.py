@@ -11,6 +11,7 @@ from cellarbook.sources.deliveries import (
     column_positions,
     declared_cells,
     typed_records,
+    with_delivered,
 )
 from cellarbook.workspace import spread_over_cores
 
@@ -50,11 +51,14 @@ def _declared_header(layouts: Layouts) -> Column:
     return F.coalesce(*(F.when(kind == name, F.lit(one.names)) for name, one in layouts.items()))
 
 
-def csv_records(files: DataFrame, layouts: Layouts, by_position: bool = False) -> DataFrame:
+def csv_records(
+    files: DataFrame, layouts: Layouts, by_position: bool = False, all_cells: bool = False
+) -> DataFrame:
     """Typed records of the deliveries whose kind is in ``layouts``.
 
     Columns are found by exact header name, the first if it is repeated. With ``by_position`` the
     header is skipped unread, and every record must have just the declared columns, in order.
+    With ``all_cells``, the text of every field is kept too, in ``delivered``.
     """
     wanted = files.where(F.col("export_kind").isin(*layouts))
     header = _declared_header(layouts) if by_position else file_header()
@@ -70,4 +74,6 @@ def csv_records(files: DataFrame, layouts: Layouts, by_position: bool = False) -
             "detail": F.when(is_ragged, F.format_string("%d fields instead of %d", found, needed)),
         }
     )
+    if all_cells:
+        rows = with_delivered(rows, F.transform("cells", csv_text.field_text))
     return typed_records(rows, layouts, parse_as)

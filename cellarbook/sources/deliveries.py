@@ -14,8 +14,9 @@ from pyspark.sql.types import DataType, StructType
 from cellarbook.operators.dedup import keep_first
 from cellarbook.operators.joins import lookup
 from cellarbook.operators.tally import stack
-from cellarbook.schemas import DELIVERY, EXPORT_KINDS, SNAPSHOT, SNAPSHOT_EXPORT
+from cellarbook.schemas import DELIVERED_CELLS, DELIVERY, EXPORT_KINDS, SNAPSHOT, SNAPSHOT_EXPORT
 from cellarbook.sources.exports import Exports
+from cellarbook.workspace import spread_over_cores
 
 UNREADABLE = "unreadable"
 MISSING_COLUMN = "missing_column"
@@ -55,19 +56,24 @@ def read_drop_folder(spark: SparkSession, path: str, extension: str) -> DataFram
     )
 
 
+def _one_per(files: DataFrame, keys: list[str], order_by: list[Column | str]) -> DataFrame:
+    """Pick a file per key in the one shuffle that also spreads the files for being opened."""
+    return keep_first(spread_over_cores(files, *keys), keys, order_by)
+
+
 def distinct_deliveries(files: DataFrame) -> DataFrame:
     """Every delivery once. Rows that share a ``file_id`` are copies."""
-    return keep_first(files, DELIVERY, ["landed_at"])
+    return _one_per(files, DELIVERY, ["landed_at"])
 
 
 def earliest_deliveries(files: DataFrame) -> DataFrame:
     """The first delivery of each export of each snapshot."""
-    return keep_first(files, SNAPSHOT_EXPORT, ["landed_at", "file_id"])
+    return _one_per(files, SNAPSHOT_EXPORT, ["landed_at", "file_id"])
 
 
 def latest_deliveries(files: DataFrame) -> DataFrame:
     """The last delivery of each export of each snapshot, which supersedes the others."""
-    return keep_first(files, SNAPSHOT_EXPORT, [F.desc("landed_at"), F.desc("file_id")])
+    return _one_per(files, SNAPSHOT_EXPORT, [F.desc("landed_at"), F.desc("file_id")])
 
 
 def exports_not_sent(files: DataFrame) -> DataFrame:
@@ -99,6 +105,12 @@ def declared_cells() -> Column:
     return F.when(F.col("row_no") > 0, F.transform("positions", lambda at: F.get("cells", at - 1)))
 
 
+def with_delivered(rows: DataFrame, texts: Column) -> DataFrame:
+    """Add ``delivered``: each of the row's cell ``texts`` with its name in the ``header``."""
+    pairs = F.arrays_zip(F.col("header").alias("column"), texts.alias("text"))
+    return rows.withColumn("delivered", pairs.cast(DELIVERED_CELLS))
+
+
 def _with_values(rows: DataFrame, types: dict[str, DataType], value_of: ValueReader) -> DataFrame:
     """Add the declared columns, converting all those of one type in a single ``transform``.
 
@@ -141,6 +153,7 @@ def typed_records(rows: DataFrame, layouts: Layouts, value_of: ValueReader) -> D
             *types,
             f"coalesce(fault, {column_fault}) AS fault",
             "coalesce(detail, absent, unfit) AS detail",
+            *{"delivered"}.intersection(rows.columns),
         )
     )
 
@@ -163,7 +176,7 @@ def delivery_problems(records: DataFrame) -> DataFrame:
     return stack([rejected_files(records), exports_not_sent(records.where(F.col("row_no") == 0))])
 
 
-def sound_exports(records: DataFrame, problems: DataFrame) -> Exports:
+def sound_exports(records: DataFrame, problems: DataFrame, *others: str) -> Exports:
     """The raw exports of the snapshots without ``problems``, given one delivery per export."""
     rows = data_rows(records, problems, SNAPSHOT)
-    return Exports.from_stacked(rows.withColumnRenamed("row_no", "src_row"))
+    return Exports.from_stacked(rows.withColumnRenamed("row_no", "src_row"), *others)

@@ -24,12 +24,15 @@ class Exports(NamedTuple):
     """Titles and units sold, by ``sku``."""
 
     @classmethod
-    def from_stacked(cls, rows: DataFrame) -> "Exports":
-        """Split rows tagged with ``export_kind``, keeping the columns needed to reconcile them."""
-        return cls._make(
-            rows.where(F.col("export_kind") == kind).select("src_row", *SNAPSHOT, *columns.names)
-            for kind, columns in NEEDED_COLUMNS.items()
-        )
+    def from_stacked(cls, rows: DataFrame, *others: str) -> "Exports":
+        """Split rows tagged with ``export_kind``, keeping the needed columns and ``others``."""
+        split = cls._make(rows.where(F.col("export_kind") == kind) for kind in EXPORT_KINDS)
+        return split.needed_columns(*others)
+
+    def needed_columns(self, *others: str) -> "Exports":
+        """Only the columns that reconciling takes, and ``others``."""
+        keys = ["src_row", *SNAPSHOT]
+        return self.map(lambda kind, rows: rows.select(*keys, *NEEDED_COLUMNS[kind].names, *others))
 
     def items(self) -> Iterator[tuple[str, DataFrame]]:
         """Each export with the name of its kind."""

@@ -50,12 +50,15 @@ class PartitionedTable:
 
     def read(self, partitions: list[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written has no rows."""
-        if not filesystem.names_in(self.spark, self.path, f"{next(iter(self.partitioning))}="):
+        if partitions is None:
+            first_level = f"{next(iter(self.partitioning))}="
+            partitions = filesystem.names_in(self.spark, self.path, first_level)
+        folders = [f"{self.path}/{partition}" for partition in partitions]
+        present = [folder for folder in folders if filesystem.exists(self.spark, folder)]
+        if not present:
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if partitions is not None:
-            rows = rows.where(self._partition().isin(partitions))
-        return rows.selectExpr(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*present).selectExpr(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall."""
@@ -85,13 +88,8 @@ class PartitionedTable:
         """Add ``rows``, and return the partitions that they fell into."""
         return self._write(rows, self.path, "append")
 
-    def update(
-        self, change: Callable[[DataFrame], DataFrame], touched: list[str] | None = None
-    ) -> None:
-        """Replace the rows of the ``touched`` partitions by what ``change`` makes of them.
-
-        Without ``touched``, ``change`` gets all rows and must leave no partition empty.
-        """
+    def update(self, change: Callable[[DataFrame], DataFrame], touched: list[str]) -> None:
+        """Replace the rows of the ``touched`` partitions by what ``change`` makes of them."""
         if filesystem.size_of(self.spark, self.path + _SWAP_MARKER):
             self._swap_in_staged()
         written = self._write(change(self.read(touched)), self.path + _STAGED, "overwrite")
@@ -115,6 +113,14 @@ class PartitionedTable:
         self.update(with_new_rows, self.partitions_of(keys) if touched is None else touched)
 
 
+def bucket_count(spark: SparkSession, folder: str, suggested: int) -> int:
+    """The number of buckets that is noted in ``folder``; ``suggested`` is noted if none is."""
+    for marker in filesystem.names_in(spark, folder, _BUCKETS_MARKER):
+        return int(marker.removeprefix(_BUCKETS_MARKER))
+    filesystem.write_marker(spark, f"{folder}/{_BUCKETS_MARKER}{suggested}")
+    return suggested
+
+
 def snapshot_table(
     spark: SparkSession, folder: str, name: str, schema: StructType
 ) -> PartitionedTable:
@@ -123,11 +129,7 @@ def snapshot_table(
     The number of buckets follows the size of the cluster that first uses ``folder``. It is noted
     there and then holds for all its tables, so a snapshot is in the same partition of each.
     """
-    noted = filesystem.names_in(spark, folder, _BUCKETS_MARKER)
-    if noted:
-        buckets = int(noted[0].removeprefix(_BUCKETS_MARKER))
-    else:
-        buckets = max(1, int(spark.sparkContext.defaultParallelism / CORES_PER_BUCKET))
-        filesystem.write_marker(spark, f"{folder}/{_BUCKETS_MARKER}{buckets}")
+    cores = spark.sparkContext.defaultParallelism
+    buckets = bucket_count(spark, folder, max(1, int(cores / CORES_PER_BUCKET)))
     partitioning = {"period": "period", "shop_bucket": f"pmod(xxhash64(shop_id), {buckets})"}
     return PartitionedTable(spark, f"{folder}/{name}", schema, partitioning)

@@ -1,14 +1,16 @@
 """Reading and writing of whole tables as Parquet or CSV."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellarbook.functions.text_values import parse_as
 from cellarbook.schemas import INPUT_TABLES, TEXT, schema_of
+from cellarbook.sources import filesystem
 
 log = logging.getLogger(__name__)
 
@@ -44,15 +46,50 @@ def month_folder(path: str, month: date) -> str:
     return f"{path}/period={month.isoformat()}"
 
 
+def in_months(months: Sequence[date]) -> Column:
+    """Whether a row's ``period`` is one of ``months``."""
+    return F.col("period").isin(list(months))
+
+
+def months_of(rows: DataFrame) -> list[date]:
+    """The periods that occur in ``rows``, oldest first."""
+    return sorted(row.period for row in rows.select("period").distinct().collect())
+
+
 def _replacing(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
-def _replacing_months(rows: DataFrame, path: str, month: date | None) -> DataFrameWriter:
-    if month is None:
-        return _replacing(rows).partitionBy("period").option("path", path)
-    of_month = rows.where(F.col("period") == month).drop("period")
-    return _replacing(of_month).option("path", month_folder(path, month))
+def _replace_months(
+    rows: DataFrame, path: str, months: Sequence[date], kind: str, **options: object
+) -> None:
+    """Replace the folders of ``months``, even by no rows, and touch no other."""
+    spark = rows.sparkSession
+
+    def files_of(month: date) -> list[str]:
+        return filesystem.names_in(spark, month_folder(path, month), "part-")
+
+    filesystem.make_folder(spark, path)
+    before = {month: files_of(month) for month in months}
+    writer = rows.where(in_months(months)).write.option("partitionOverwriteMode", "dynamic")
+    writer.save(path, kind, "overwrite", "period", **options)
+    # Spark names every file anew, so a month that still has its old files has been given no rows.
+    for month, files in before.items():
+        if files and files == files_of(month):
+            nothing = no_rows(spark, rows.drop("period").schema)
+            _replacing(nothing).save(month_folder(path, month), kind, **options)
+
+
+def read_months(
+    spark: SparkSession, path: str, schema: StructType, months: Sequence[date]
+) -> DataFrame:
+    """Some months of a table that ``write_months`` stored."""
+    return spark.read.schema(schema).parquet(path).where(in_months(months)).select(*schema.names)
+
+
+def write_months(rows: DataFrame, path: str, months: Sequence[date]) -> None:
+    """Store ``rows`` as Parquet in one folder per month, in place of just those ``months``."""
+    _replace_months(rows, path, months, "parquet")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -69,14 +106,17 @@ def write_findings(rows: DataFrame, path: str, what: str) -> DataFrame:
     return stored
 
 
-def write_monthly_csv(rows: DataFrame, path: str, month: date | None = None) -> None:
+def write_monthly_csv(rows: DataFrame, path: str, months: Sequence[date] | None = None) -> None:
     """Store ``rows`` as CSV in one folder per month, keeping their order and their text.
 
-    Without ``month`` the whole table is replaced. With it only that month is, even by no rows,
-    and the files of other months are not touched.
+    Without ``months`` the whole table is replaced. With them only those are, even by no rows, and
+    the files of other months are not touched.
     """
-    writer = _replacing_months(rows, path, month).format("csv")
-    writer.options(**_CSV_DIALECT, lineSep="\n", maxRecordsPerFile=_CSV_ROWS_PER_FILE).save()
+    options = {**_CSV_DIALECT, "lineSep": "\n", "maxRecordsPerFile": _CSV_ROWS_PER_FILE}
+    if months is None:
+        _replacing(rows).save(path, "csv", partitionBy="period", **options)
+    else:
+        _replace_months(rows, path, months, "csv", **options)
 
 
 def _csv_reader(spark: SparkSession) -> DataFrameReader:

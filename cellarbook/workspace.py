@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.sources import filesystem
 
+SLOW_BYTES_PER_TASK = 16 << 20
+
+# Spark reports a size at least this large for a source that it knows nothing about.
+_UNKNOWN_SIZE = 1 << 60
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is a local one, whose tasks share its process and its disk."""
@@ -97,14 +102,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are read from. Nothing is scanned to find it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Repartition, evenly or by ``keys``, ahead of work that is slow per byte, like unpacking.
 
-    Spark sizes partitions by their bytes and would leave cores idle. This gives every core a
-    partition, and more than that to an input with more files.
+    Spark's usual partitions would be too large for such work and would leave cores idle. This
+    gives every core a partition, and more as the input grows.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, len(rows.inputFiles())), *keys)
+    return rows.repartition(max(cores, stored_bytes(rows) // SLOW_BYTES_PER_TASK), *keys)
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """The monthly close as an operator sees it: gates, reruns, resuming and the database."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from cellarbook import cli
 from cellarbook.definitions import sql_definition
 from cellarbook.plans.close import publishing
+from cellarbook.plans.close.monthly import close_newest_month, run_close
 from cellarbook.plans.close.outputs import Outputs
-from cellarbook.plans.close.staged import run_close_in_stages
+from cellarbook.plans.close.staged import close_run_log, run_close_in_stages
 from cellarbook.plans.close.verdicts import CloseFailed
 from cellarbook.plans.quality import check_reports
 from cellarbook.plans.segments.labels import segment_products
-from cellarbook.schemas import SNAPSHOT
-from cellarbook.sources.database import embedded_database
+from cellarbook.plans.segments.lists import write_list
+from cellarbook.schemas import SNAPSHOT, WEB_COLUMNS
+from cellarbook.sources.database import Database, DatabaseError, embedded_database
 from cellarbook.sources.exports import read_expected_values, read_exports
 from tests import files
 from tests.compare import assert_matches_sql, assert_rows
@@ -53,7 +56,7 @@ def resumed(spark, data_dir, tmp_path_factory):
     # A half-written list and another run's marker, both made up for the test.
     (folder / "premium/period=2023-11-01").mkdir(parents=True)
     (folder / "premium/period=2023-11-01/part-0.csv").write_text('shop_id,product_id\n1,2,"cut')
-    (folder / "premium/_FINISHED_may").touch()
+    (folder / "premium/period=2023-11-01/_FINISHED_may").touch()
     return folder, finished, start(), start
 
 
@@ -105,17 +108,73 @@ def test_reclosing_a_month_withdraws_it_and_touches_no_other(spark, two_months,
     assert_rows(failed, [("join", "expected_rows"), ("revenue", "n_negative")])
 
 
-def test_closing_from_a_folder_of_dropped_files(spark, tmp_path):
-    drop = tmp_path / "drop/shop_id=7/period=2024-06-01"
-    drop.mkdir(parents=True)
-    for kind, grid in export_grids(ONE_PREMIUM).items():
-        (drop / f"{kind}.csv").write_bytes(files.build_csv(grid).encode("utf-8-sig"))
+def test_closing_dropped_files_leaves_other_months_untouched(spark, tmp_path):
+    for month in ("2024-05-01", "2024-06-01"):
+        drop = tmp_path / f"drop/shop_id=7/period={month}"
+        drop.mkdir(parents=True)
+        for kind, grid in export_grids(ONE_PREMIUM).items():
+            (drop / f"{kind}.csv").write_bytes(files.build_csv(grid).encode("utf-8-sig"))
     (tmp_path / "expected.csv").write_text("shop,month,rows,revenue,premium\n7,2024-06-01,6,300,\n")
     folders = ["--input", f"{tmp_path}/drop", "--output", f"{tmp_path}/out"]
-    options = ["--format", "csv", "--expected", f"{tmp_path}/expected.csv"]
-    assert cli.main(["close-files", *folders, *options]) == 0
-    report = tmp_path / "out/report/workbooks/period=2024-06-01/shop-7.xlsx"
-    assert files.sheet_grid(report.read_bytes(), tab=1) == [["total_revenue"], ["300.0"]]
+    command = ["close-files", *folders, "--format", "csv", "--expected", f"{tmp_path}/expected.csv"]
+    with pytest.raises(SystemExit, match="no input for 2024-04"):
+        cli.main([*command, "--month", "2024-04"])
+    assert cli.main([*command, "--month", "2024-05"]) == 0
+    may = data_files(tmp_path / "out")
+    assert cli.main([*command, "--newest"]) == 0
+    assert data_files(tmp_path / "out", "**/period=2024-05-01") == may
+    reports = list(tmp_path.glob("out/report/workbooks/*/shop-7.xlsx"))
+    totals = [files.sheet_grid(report.read_bytes(), tab=1) for report in reports]
+    assert totals == [[["total_revenue"], ["300.0"]]] * 2
+
+
+def test_a_reused_run_id_closes_the_new_month_with_all_its_columns(spark, two_months, tmp_path):
+    command = ["close", "--input", two_months, "--output", str(tmp_path), "--run-id", "job"]
+    assert cli.main([*command, "--month", "2023-11"]) == 0
+    november = data_files(tmp_path)
+    assert cli.main([*command, "--month", "2023-12"]) == 0
+    assert november < data_files(tmp_path)
+    wanted = [(1, month, 1, 5, 6, 150.0) for month in MONTHS[:2]]
+    assert_rows(Outputs(spark, str(tmp_path)).summary(), wanted)
+    assert set(WEB_COLUMNS.names) < set(spark.read.parquet(f"{tmp_path}/stages/clean_web").columns)
+
+
+def test_the_next_run_closes_skipped_and_half_written_months(spark, tmp_path):
+    tables = Tables()
+    for month in MONTHS:
+        tables.add_snapshot(1, month, ONE_PREMIUM)
+    folder, outputs = write_tables(tmp_path / "in", tables), Outputs(spark, f"{tmp_path}/out")
+    run_close(read_exports(spark, folder), None, outputs, MONTHS[:2])
+    first_month = data_files(tmp_path, f"**/period={MONTHS[0]}")
+    with pytest.raises(InterruptedError), outputs.delivering([MONTHS[1]]):
+        half = segment_products(spark, folder).where("product_id < 3")
+        write_list(half, "ordinary", outputs.folder, [MONTHS[1]])
+        raise InterruptedError
+    assert_rows(outputs.summary().select("period"), [(MONTHS[0],)])
+    with pytest.raises(FileNotFoundError):
+        publishing.read_delivered(outputs)
+
+    wanted = [(1, month, 1, 5, 150.0, month == MONTHS[-1]) for month in MONTHS]
+    assert_rows(close_newest_month(spark, folder, outputs.folder), wanted)
+    assert data_files(tmp_path, f"**/period={MONTHS[0]}") == first_month
+    assert outputs.are_complete()
+
+
+@pytest.mark.parametrize("close", [run_close, run_close_in_stages])
+def test_an_absurd_price_stops_only_its_own_snapshot(spark, tmp_path, close):
+    tables = Tables()
+    for shop, prices in enumerate([ONE_PREMIUM, [1.0, 1e37], [1.0, -1e37], [9e35, 8e35, 1e308]]):
+        tables.add_snapshot(shop, MONTHS[0], prices)
+    exports = read_exports(spark, write_tables(tmp_path / "in", tables))
+    narrow = exports._replace(web=exports.web.withColumn("shop_id", F.col("shop_id").cast("int")))
+    outputs = Outputs(spark, f"{tmp_path}/out")
+    failed = close(narrow, None, outputs).failed_checks().where("check_name = 'n_out_of_range'")
+    assert_rows(failed.select("shop_id", "observed"), [(1, 1), (2, 1), (3, 3)])
+    assert_rows(outputs.summary(), [(0, MONTHS[0], 1, 5, 6, 150.0)])
+
+
+def test_a_run_without_input_succeeds_and_logs_nothing(spark, tmp_path):
+    assert_rows(close_run_log(spark, write_tables(tmp_path, Tables()), strict=True), [])
 
 
 def test_a_report_runs_by_name(spark, two_months, tmp_path):
@@ -162,6 +221,29 @@ def test_the_database_check_passes_a_good_load_and_catches_a_stale_one(spark, tw
     assert_rows(failed, [(1, MONTHS[0], name, *pair, False) for name, pair in wanted.items()])
 
 
+def test_a_failed_fill_and_a_drill_leave_the_other_tables_filled(spark, two_months, monkeypatch):
+    database = embedded_database(spark)
+    tables = publishing.result_tables(segment_products(spark, two_months))
+    publishing.load_tables(tables, database)
+    publishing.load_tables({"premium": tables["ordinary"]}, replace(database, prefix="drill_"))
+
+    def refuse(*_) -> None:
+        raise DatabaseError("Could not fill.")
+
+    monkeypatch.setattr(Database, "fill_table", refuse)
+    with pytest.raises(DatabaseError):
+        publishing.load_tables(tables, database, wait=0)
+    published = publishing.read_published(spark, database)
+    assert [rows.count() for rows in published.values()] == [0, 2, 10]
+
+
+def test_leftover_lists_are_judged_by_this_months_prices(spark, two_months):
+    products = segment_products(spark, two_months)
+    swapped = products.replace({"premium": "ordinary"}).where(F.col("period") == MONTHS[1])
+    report = check_reports.report_leftover_lists(products, swapped)
+    assert_rows(report, [(1, MONTHS[1], 6, 6, 0, 1, False)])
+
+
 def test_checks_catch_tampered_results(spark, two_months):
     products = segment_products(spark, two_months).where(F.col("period") == MONTHS[0])
     swapped = products.replace({"premium": "ordinary", "ordinary": "premium"})

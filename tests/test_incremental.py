@@ -108,3 +108,19 @@ def test_an_older_month_never_overwrites_a_newer_one_in_the_catalog(spark, tmp_p
         catalog.upsert(merged.where(F.col("period") == month))
     found = catalog.read().select("product_name", "price", "first_period", "is_current")
     assert_rows(found, [(None, 7.0, MONTHS[0], True), ("Wine", 6.0, MONTHS[0], False)])
+
+
+def test_an_upsert_writes_only_the_buckets_of_its_products(spark, tmp_path):
+    tables = Tables()
+    for shop_id in range(20):
+        tables.add_product(shop_id, MONTHS[0], 1, 5.0)
+    merged = merge_sources(spark, write_tables(tmp_path / "in", tables))
+    Catalog(spark, f"{tmp_path}/catalog", buckets=4).upsert(merged)
+    before = set(tmp_path.glob("catalog/*/part-*"))
+
+    reopened = Catalog(spark, f"{tmp_path}/catalog")
+    reopened.upsert(merged.where("shop_id = 3").withColumn("price", F.lit(6.0)))
+    rewritten = before ^ set(tmp_path.glob("catalog/*/part-*"))
+    assert len({file.parent for file in before}) == 4
+    assert len({file.parent for file in rewritten}) == 1
+    assert_rows(reopened.read().groupBy("price").count(), [(5.0, 19), (6.0, 1)])

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from cellarbook.definitions import sql_definition, standalone
-from cellarbook.plans.close.from_files import monthly_close_from_workbooks
+from cellarbook.plans.close import from_files
 from cellarbook.plans.intake import typed_rows
 from cellarbook.plans.intake.conversion import convert_workbooks_to_csv
 from cellarbook.plans.intake.corrections import rerun_corrected_snapshots
@@ -154,24 +154,57 @@ def test_rerun_replaces_only_soundly_corrected_snapshots(spark, data_dir, tmp_pa
     assert_rows(skipped.select("run_no", "fault", "detail"), [(2, "missing_column", "product_id")])
 
 
-def test_close_from_workbooks_delivers_only_sound_snapshots(spark, data_dir, tmp_path):
+def closed_by_hand(data_dir: str, table: str, folder: Path) -> dict[tuple, tuple]:
+    """Per snapshot: status, products, premium ones, total, and the raw and clean web cells."""
     statuses, exports = {}, {}
-    for snapshot, sent in by_snapshot(files.deliveries(data_dir, "workbook_files")).items():
-        statuses[snapshot] = ("missing" if len(sent) < 3 else "unreadable", None, None, None)
+    deliveries = by_snapshot(files.deliveries(data_dir, table))
+    for snapshot, sent in deliveries.items():
+        statuses[snapshot] = ("missing" if len(sent) < 3 else "unreadable", *[None] * 5)
         if rows := read_snapshot(sent, -1):
-            exports[snapshot], statuses[snapshot] = rows, ("failed", None, None, None)
+            exports[snapshot], statuses[snapshot] = rows, ("failed", *[None] * 5)
     columns = "shop_id, period, n_report_rows, n_premium, total_revenue"
     figures = f"SELECT {columns} FROM delivered_summary"
-    passed = run_sql(standalone(figures), as_export_tables(tmp_path / "in", exports)).to_pylist()
-    for row in passed:
-        statuses[values(row, *SNAPSHOT)] = ("ok", *list(row.values())[2:])
-
-    result = monthly_close_from_workbooks(spark, data_dir, str(tmp_path))
-    assert_rows(result, [(*snapshot, *status) for snapshot, status in statuses.items()])
-    assert len(list(tmp_path.glob("report/workbooks/*/*.xlsx"))) == len(passed) > 0
-    for row in passed:
-        report = tmp_path / "report/workbooks/period={period}/shop-{shop_id}.xlsx".format(**row)
-        assert float(files.sheet_grid(report.read_bytes(), tab=1)[1][0]) == row["total_revenue"]
+    for row in run_sql(standalone(figures), as_export_tables(folder, exports)).to_pylist():
+        snapshot, raw, kept = values(row, *SNAPSHOT), 0, {}
+        grid = files.grid_of(deliveries[snapshot]["web"][-1])
+        for typed, cells in zip(exports[snapshot]["web"], grid[1:]):
+            raw += (filled := sum(cell is not None for cell in cells))
+            if typed["sku"] is not None and typed["post_type"] == "product":
+                kept.setdefault(typed["sku"], filled)
+        statuses[snapshot] = ("ok", *list(row.values())[2:], raw, sum(kept.values()))
+    assert {found[0] for found in statuses.values()} == {"missing", "unreadable", "failed", "ok"}
+    return statuses
+
+
+def assert_reports_of_passing_snapshots(folder: Path, statuses: dict[tuple, tuple]) -> None:
+    passed = {snapshot: found[3] for snapshot, found in statuses.items() if found[0] == "ok"}
+    assert len(list(folder.glob("report/workbooks/*/*.xlsx"))) == len(passed)
+    for (shop_id, period), total in passed.items():
+        report = folder / f"report/workbooks/period={period}/shop-{shop_id}.xlsx"
+        assert float(files.sheet_grid(report.read_bytes(), tab=1)[1][0]) == total
+
+
+def test_close_from_workbooks_delivers_only_sound_snapshots(spark, data_dir, tmp_path):
+    statuses = closed_by_hand(data_dir, "workbook_files", tmp_path / "in")
+    result = from_files.monthly_close_from_workbooks(spark, data_dir, str(tmp_path))
+    assert_rows(result, [(*snapshot, *found[:4]) for snapshot, found in statuses.items()])
+    assert_reports_of_passing_snapshots(tmp_path, statuses)
+
+
+def test_close_from_csv_keeps_every_web_field(spark, data_dir, tmp_path):
+    statuses = closed_by_hand(data_dir, "csv_files", tmp_path / "in")
+    result = from_files.monthly_close_from_csv(spark, data_dir, str(tmp_path))
+    assert_rows(result, [(*snapshot, *found[:4], found[5]) for snapshot, found in statuses.items()])
+    assert_reports_of_passing_snapshots(tmp_path, statuses)
+
+
+def test_months_closed_one_by_one_add_up_to_the_whole(spark, data_dir, tmp_path):
+    statuses = closed_by_hand(data_dir, "workbook_files", tmp_path / "in")
+    *_, skipped, latest = sorted({period for _, period in statuses})
+    run_of = defaultdict(lambda: 1, {latest: 2, skipped: 3})
+    result = from_files.close_one_month_from_workbooks(spark, data_dir, str(tmp_path))
+    assert_rows(result, [(*key, run_of[key[1]], *found) for key, found in statuses.items()])
+    assert_reports_of_passing_snapshots(tmp_path, statuses)
 
 
 def test_intake_stream_ends_with_the_latest_delivery_of_each_export(spark, data_dir):

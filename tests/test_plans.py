@@ -2,18 +2,25 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from cellarbook.operators.joins import with_group_values
+from cellarbook import workspace
+from cellarbook.operators.joins import multiplying_join, with_group_values
 from cellarbook.plans.audit import links, what_if
 from cellarbook.plans.intake import inspection
 from cellarbook.plans.quality import check_reports, estimates, profiles
 from cellarbook.plans.reconcile.revenue import reconcile, total_revenue
 from cellarbook.plans.reports import dashboard
+from cellarbook.plans.reports.report_workbooks import read_report_workbooks
 from cellarbook.plans.segments import labels
+from cellarbook.schemas import NEEDED_COLUMNS
+from cellarbook.sources.deliveries import latest_deliveries
 from cellarbook.sources.exports import Exports, read_exports
+from cellarbook.sources.tables import read_input
+from cellarbook.sources.workbooks import workbook_records
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -85,3 +92,25 @@ def test_one_huge_group_is_salted_over_all_tasks(spark, settings):
     grouped = with_group_values(rows, ["g"], [F.count("*").alias("n")], spread_by="id")
     per_task = grouped.withColumn("task", F.spark_partition_id()).groupBy("task").count()
     assert per_task.agg(F.max("count")).first()[0] < 200_000 / 4
+
+
+def test_the_pairs_of_one_key_are_made_by_all_tasks(spark):
+    left = spark.range(400).selectExpr("int(id < 0) AS k", "id AS a")
+    right = spark.range(100).selectExpr("int(id < 0) AS k", "id AS b")
+    pairs = multiplying_join(left, right, ["k"], salt_by="a")
+    tasks = pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+    assert sum(n for _, n in tasks) == 40_000 and max(n for _, n in tasks) < 40_000 / 3
+
+
+def test_workbook_bytes_are_shuffled_once_into_tasks_of_a_set_size(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(workspace, "SLOW_BYTES_PER_TASK", 1000)
+    files = read_input(spark, sample_dir, "workbook_files")
+    plan = plan_of(workbook_records(latest_deliveries(files), NEEDED_COLUMNS))
+    n_tasks = Path(sample_dir, "workbook_files.parquet").stat().st_size // 1000
+    assert re.findall(r"Exchange .* (\d+)\)", plan) == [str(n_tasks)]
+
+
+def test_reports_are_opened_in_the_task_that_parses_them(spark, tmp_path):
+    reports = spark.range(1).selectExpr("id AS shop_id", "current_date() period", "'x' file_name")
+    plan = plan_of(read_report_workbooks(reports, str(tmp_path)))
+    assert "file_bytes" not in plan and "EvalPython" not in plan
