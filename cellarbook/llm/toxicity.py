@@ -38,7 +38,8 @@ _BLOCK_BYTES = 16 << 20
 
 # A score looks at this many of a text's worst margins. Before calibration only the first counts.
 _WORST = 3
-_UNCALIBRATED = Regression(np.array([5.0] + [0.0] * _WORST))
+_STEEPNESS = 5.0
+_UNCALIBRATED = Regression(np.array([_STEEPNESS] + [0.0] * _WORST))
 
 
 def plain_words(text: Column | str) -> Column:
@@ -191,8 +192,10 @@ class ToxicityModel:
         return worst
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        """The probability that each text is toxic."""
-        return pa.array(sigmoid(self.calibration.log_odds(self.worst_margins(texts))))
+        """The probability that each text is toxic. One word beyond the margin gives even odds."""
+        worst = self.worst_margins(texts)
+        by_one_word = _STEEPNESS * (worst[:, 0] - 1)
+        return pa.array(sigmoid(np.maximum(self.calibration.log_odds(worst), by_one_word)))
 
 
 def fit_toxicity_model(

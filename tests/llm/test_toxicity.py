@@ -63,6 +63,15 @@ def test_disguised_and_buried_insults_are_caught(spark, model):
     assert {row.doc_id for row in found.where("predicted = 1").collect()} == set(range(len(toxic)))
 
 
+def test_one_plain_insult_is_enough_even_if_all_labelled_documents_have_several(spark, model):
+    rows = [(prose(n, 20) + " idiot nitwit dimwit" * (n % 2), n % 2) for n in range(200)]
+    calibrated = calibrate(model, spark.createDataFrame(rows, LABELLED))
+    texts = ["ba ke", "ba idiot", "idiot ba nitwit", "idiot nitwit ba dimwit"]
+    found = score_toxicity(documents(spark, list(enumerate(texts))), calibrated)
+    none, one, two, three = (row.score for row in found.orderBy("doc_id").collect())
+    assert none < 0.05 and 0.3 < one < two < three
+
+
 def test_only_the_insulting_sentence_inherits_the_label_even_among_near_copies(spark):
     rows = [(prose(n, 60), 0) for n in range(150)]
     rows += [(f"{prose(n, 16)}\n{prose(2 * n, 3)} idiot {prose(n, 2)}", 1) for n in range(200, 230)]
