@@ -131,7 +131,7 @@ def label_sentences(labelled_docs: DataFrame) -> DataFrame:
         strongest = F.max("evidence").over(Window.partitionBy("document"))
         weighed = lookup(uses, insults, ["word"]).withColumn("strongest", strongest)
         toxic = weighed.where(F.col("evidence") * _EXPLAINS_AWAY >= F.col("strongest"))
-        known = toxic.select(sentences.columns).union(sentences.where(~F.col("toxic")))
+        known = toxic.select(sentences.columns).distinct().union(sentences.where(~F.col("toxic")))
         return materialize(known.drop("document"))
 
 
