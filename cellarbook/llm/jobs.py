@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cellarbook.llm import (
     cotraining,
     language,
+    merkle,
     mixing,
     packing,
     quality_rules,
@@ -165,6 +166,12 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Merkle tree and its root, to be kept and compared with a later crawl."""
+    trees = merkle.with_fingerprints(read_corpus(spark, data_dir))
+    return trees.select("doc_id", "fingerprint", "tree")
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

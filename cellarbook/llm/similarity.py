@@ -12,8 +12,8 @@
 
 Words are compared as they are written. A text of fewer than n words is one n-gram, so it matches
 only texts of the same words; all texts without words match each other. A null text matches
-nothing. Rows without ``doc_id`` are left out, and rows that share one are one document, whose text
-is that with the smallest hash.
+nothing. ``doc_id`` is an integer. Rows without one are left out, and rows that share one are one
+document, whose text is that with the smallest hash.
 """
 
 import math

@@ -4,6 +4,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
+from cellarbook.llm.__main__ import main
 from cellarbook.llm.merkle import likeness, locate_edits, merkle_tree, with_fingerprints
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_carried, documents, odd_documents, prose
@@ -67,3 +68,10 @@ def test_differing_branches_locate_the_edits(spark):
 def test_an_empty_table(spark):
     nothing = with_fingerprints(documents(spark, []))
     assert locate_edits(nothing, nothing).count() == 0
+
+
+def test_the_command_line_stores_one_root_per_distinct_text(spark, sample_dir, tmp_path):
+    main(["fingerprints", "--input", sample_dir, "--output", str(tmp_path)])
+    roots = spark.read.parquet(f"{tmp_path}/results/fingerprints").select("fingerprint")
+    texts = spark.read.parquet(f"{sample_dir}/documents.parquet").select("text")
+    assert roots.distinct().count() == texts.distinct().count() < roots.count()
