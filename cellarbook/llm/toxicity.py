@@ -26,14 +26,23 @@ THRESHOLD = 0.3
 _SENTENCE_END = r"\n|(?<=\p{L}\p{L}[.!?]) "
 _SPACE_BETWEEN_SINGLE_LETTERS = r" (?<=(?<!\S)\p{L} )(?=\p{L}(?!\S))"
 
+# A sentence that runs on for longer counts as several.
+_SENTENCE_PART = r"(?s).{1,500}\S*"
+
 # The share of toxic texts among those that hold an insult. The rest allows for wrong labels.
 _INSULT_PRECISION = 0.98
+
+# A word marks its sentence from this evidence on, unless another has so many times as much.
 _LEAST_EVIDENCE = 0.75
 _EXPLAINS_AWAY = 10
+
 _STEM_LENGTHS = range(4, 9)
 _LONGEST_TRAINING_WORD = 64
+_DISGUISED_SHARE = 1 / 9
 _MINING_ROUNDS = 3
 _CLEAN_WORDS_PER_ROUND = 1500
+
+# Each distinct word of a block is scored once, so blocks are large.
 _BLOCK_BYTES = 16 << 20
 
 # A score looks at this many of a text's worst margins. Before calibration only the first counts.
@@ -126,7 +135,7 @@ def label_sentences(labelled_docs: DataFrame) -> DataFrame:
             F.xxhash64("text").alias("document"),
             F.explode(F.split("text", _SENTENCE_END)).alias("text"),
             "toxic",
-        )
+        ).withColumn("text", F.explode(F.regexp_extract_all("text", F.lit(_SENTENCE_PART), 0)))
         uses = sentences.where("toxic").withColumn("word", F.explode(_words("text")))
         strongest = F.max("evidence").over(Window.partitionBy("document"))
         weighed = lookup(uses, insults, ["word"]).withColumn("strongest", strongest)

@@ -76,8 +76,10 @@ def test_only_the_insulting_sentence_inherits_the_label_even_among_near_copies(s
     rows = [(prose(n, 60), 0) for n in range(150)]
     rows += [(f"{prose(n, 16)}\n{prose(2 * n, 3)} idiot {prose(n, 2)}", 1) for n in range(200, 230)]
     rows += [(f"harmless copied words\nthen {prose(n, 3)} idiot", 1) for n in range(400, 440)]
+    rows += [("ba ke " * 20_000 + "idiot", 1), (None, 1), ("", 1), ("unlabelled idiot", None)]
     sentences = label_sentences(spark.createDataFrame(rows, LABELLED)).collect()
-    assert sum(row.toxic for row in sentences) == 70
+    assert sum(row.toxic for row in sentences) == 71
+    assert max(len(row.text) for row in sentences) < 510
     assert all(row.toxic == ("idiot" in row.text) for row in sentences)
 
 
