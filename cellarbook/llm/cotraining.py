@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.llm.frames import with_fields
-from cellarbook.llm.logistic import Quadratic, Regression, fit_logistic, local_loss, sigmoid
+from cellarbook.llm.logistic import Quadratic, Regression, fit_logistic, local_loss, logit, sigmoid
 from cellarbook.llm.text import block_function, owners_of, utf8, window_hashes
 from cellarbook.workspace import Scratch
 
@@ -144,7 +144,7 @@ def _exchange(pool: DataFrame, views: Views[_Classifier], confidence: float) ->
 
     Only the surer view teaches, so that two views which disagree do not just swap opinions.
     """
-    least_odds = np.log(confidence / (1 - confidence))
+    least_odds = logit(confidence)
 
     def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}

@@ -61,7 +61,7 @@ def train_toxicity(
     with Scratch() as scratch:
         labelled = scratch.store(_with_labels(spark, data_dir, sample))
         model = toxicity.fit_toxicity_model(toxicity.label_sentences(labelled))
-        return toxicity.calibrate(model, labelled)
+        return toxicity.calibrate(model, labelled, labels.agg(F.avg("toxic")).first()[0])
 
 
 def train_quality(

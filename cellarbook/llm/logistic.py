@@ -14,6 +14,11 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
+def logit(probability: float) -> float:
+    """The log odds that belong to this probability."""
+    return math.log(probability / (1 - probability))
+
+
 def _with_intercept(features: np.ndarray) -> np.ndarray:
     return np.column_stack([features, np.ones(len(features))])
 
@@ -28,6 +33,10 @@ class Regression:
         """The log odds of label 1 for each row."""
         return features @ self.weights[:-1] + self.weights[-1]
 
+    def shifted(self, log_odds: float) -> Self:
+        """The same regression with so much added to all of its log odds."""
+        return type(self)(np.append(self.weights[:-1], self.weights[-1] + log_odds))
+
 
 @dataclass(frozen=True)
 class Quadratic:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.llm.frames import with_fields
+from cellarbook.llm.logistic import logit
 from cellarbook.llm.text import (
     block_function,
     code_points,
@@ -160,7 +161,7 @@ class LabelModel:
 
     def prior(self) -> float:
         """The log odds of good quality before any vote."""
-        return float(np.log(self.good_share / (1 - self.good_share)))
+        return logit(self.good_share)
 
     def accuracies(self) -> dict[str, float]:
         """How often each rule is right when it does not abstain."""

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarbook.llm.logistic import Regression, fit_logistic, sigmoid
+from cellarbook.llm.logistic import Regression, fit_logistic, logit, sigmoid
 from cellarbook.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 from cellarbook.llm.text import block_function
 from cellarbook.operators.joins import lookup
@@ -240,11 +240,17 @@ def fit_toxicity_model(
     return ToxicityModel(_fit_on_words(kernel, insults, clean, landmarks, cost), _UNCALIBRATED)
 
 
-def calibrate(model: ToxicityModel, labelled: DataFrame, max_rows: int = 20_000) -> ToxicityModel:
+def calibrate(
+    model: ToxicityModel,
+    labelled: DataFrame,
+    toxic_share: float | None = None,
+    max_rows: int = 20_000,
+) -> ToxicityModel:
     """Learn from at most ``max_rows`` of ``text`` and ``toxic`` what the worst margins are worth.
 
-    This is where one doubtful word comes to count for less than several. With fewer than twenty
-    rows of either class, the model stays as it is.
+    This is where one doubtful word comes to count for less than several. If the rows were sampled
+    per class, give the corpus's ``toxic_share``. With fewer than twenty rows of either class, the
+    model stays as it is.
     """
 
     def margins(texts: pa.Array) -> pa.Array:
@@ -260,6 +266,8 @@ def calibrate(model: ToxicityModel, labelled: DataFrame, max_rows: int = 20_000)
     if np.bincount(labels, minlength=2).min() < 20:
         return model
     calibration, _ = fit_logistic(np.array([row.worst for row in sample]), labels)
+    if toxic_share is not None:
+        calibration = calibration.shifted(logit(toxic_share) - logit(labels.mean()))
     return replace(model, calibration=calibration)
 
 
