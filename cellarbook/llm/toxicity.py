@@ -116,8 +116,8 @@ def _suspects(counts: DataFrame) -> DataFrame:
 
 def _bags(labelled: DataFrame) -> DataFrame:
     usable = labelled.dropna(subset=["text", "toxic"])
-    spread = spread_over_cores(usable.select("text", F.col("toxic").cast("boolean")), "text")
-    return spread.distinct().withColumn("words", _words("text"))
+    distinct = usable.select("text", F.col("toxic").cast("boolean")).distinct()
+    return spread_over_cores(distinct).withColumn("words", _words("text"))
 
 
 def label_sentences(labelled_docs: DataFrame) -> DataFrame:
