@@ -72,17 +72,21 @@ def outcomes(checks: Iterable[Check]) -> Column:
     return F.expr(f"array({', '.join(structs)})")
 
 
-def measure_keys(
-    rows: DataFrame, by: Sequence[str], keys: Sequence[str], required: Sequence[str], prefix: str
-) -> DataFrame:
-    """Measure a table's size, repeated keys and missing values in one pass.
+def key_figures(rows: DataFrame, required: Sequence[str], prefix: str) -> list[Column]:
+    """Aggregates over the rows of one key, which add up to a table's figures.
 
-    The figures are ``<prefix>_rows``; ``<prefix>_repeated_keys``, the rows beyond the first per
-    key, with nulls equal to each other; and ``<prefix>_missing_<column>`` per required column.
+    They are ``<prefix>_rows``; ``<prefix>_repeated_keys``, the rows beyond the first per key, with
+    nulls equal to each other; and ``<prefix>_missing_<column>`` per required column.
     """
-    per_key = rows.groupBy(*by, *keys).agg(
+    return [
         F.expr(f"count(*) AS {prefix}_rows"),
         F.expr(f"count(*) - 1 AS {prefix}_repeated_keys"),
         *(count_missing(rows.schema[name]).alias(f"{prefix}_missing_{name}") for name in required),
-    )
-    return per_key.drop(*keys)
+    ]
+
+
+def measure_keys(
+    rows: DataFrame, by: Sequence[str], keys: Sequence[str], required: Sequence[str], prefix: str
+) -> DataFrame:
+    """Measure a table's size, repeated keys and missing values in one pass."""
+    return rows.groupBy(*by, *keys).agg(*key_figures(rows, required, prefix)).drop(*keys)

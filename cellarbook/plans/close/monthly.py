@@ -10,20 +10,33 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellarbook.operators.joins import lookup, never_broadcast
 from cellarbook.operators.tally import tally
 from cellarbook.plans.close.outputs import Outputs
 from cellarbook.plans.close.verdicts import CloseResult, judge, passing
 from cellarbook.plans.quality import stages
-from cellarbook.plans.reconcile.cleaning import clean_exports
-from cellarbook.plans.reconcile.merging import merge_exports
+from cellarbook.plans.reconcile.cleaning import clean_and_measure
+from cellarbook.plans.reconcile.merging import web_products
 from cellarbook.plans.reconcile.revenue import revenue_lines
 from cellarbook.plans.segments.labels import with_segments
-from cellarbook.schemas import SNAPSHOT
+from cellarbook.schemas import SNAPSHOT, SNAPSHOT_PRODUCT, SNAPSHOT_SKU
 from cellarbook.sources.exports import Exports, read_expected_values, read_exports
 from cellarbook.sources.tables import in_months, months_of
 from cellarbook.workspace import Scratch, materialize, output_folder, run_together
 
 
+def _clean_once(exports: Exports, scratch: Scratch) -> list[DataFrame]:
+    """Store the clean ERP and bridge rows side by side, and the clean web rows, with figures.
+
+    The first two are cleaned by the same key, so pairing them takes no further shuffle.
+    """
+    erp = clean_and_measure("erp", exports.erp, "price")
+    bridge = clean_and_measure("bridge", exports.bridge, "id_web")
+    web = clean_and_measure("web", exports.web, "post_title", "total_sales")
+    tables = [erp.join(bridge, SNAPSHOT_PRODUCT, "full"), web]
+    return run_together(web.sparkSession, *(partial(scratch.store, table) for table in tables))
+
+
 def run_close(
     exports: Exports,
     expected: DataFrame | None,
@@ -40,26 +53,26 @@ def run_close(
     if months is not None:
         exports = exports.where(in_months(months))
     with Scratch() as scratch:
-        first_pass = [stages.measure_inputs(exports), *clean_exports(exports.needed_columns())]
-        raw_counts, *stored = run_together(spark, *(partial(scratch.store, t) for t in first_pass))
-        clean = Exports(*stored)
-
-        def segment() -> DataFrame:
-            return scratch.store(with_segments(scratch.store(revenue_lines(merge_exports(clean)))))
-
-        def measure_exports() -> DataFrame:
-            return scratch.store(tally(SNAPSHOT, raw_counts, *stages.measure_clean_exports(clean)))
-
-        segmented, export_figures, found_months = run_together(
-            spark, segment, measure_exports, partial(months_of, raw_counts)
+        products, web = _clean_once(exports, scratch)
+        priced = products.where("erp_figures IS NOT NULL").withColumnRenamed("id_web", "sku")
+        merged = lookup(priced, never_broadcast(web_products(web)), SNAPSHOT_SKU)
+        lines = scratch.store(revenue_lines(merged))
+
+        def measure_earlier_stages() -> tuple[DataFrame, list[date]]:
+            measured = [
+                stages.measure_inputs(exports),
+                products.select(*SNAPSHOT, "erp_figures.*", "bridge_figures.*"),
+                web.select(*SNAPSHOT, "web_figures.*"),
+                stages.measure_join(lines),
+                stages.measure_revenue(lines),
+            ]
+            figures = scratch.store(tally(SNAPSHOT, *measured))
+            return figures, months_of(figures)
+
+        segmented, (figures, found_months) = run_together(
+            spark, lambda: scratch.store(with_segments(lines)), measure_earlier_stages
         )
-        lines = segmented.drop("z_score", "segment")
-        measured = [
-            export_figures,
-            stages.measure_join(lines),
-            stages.measure_revenue(lines),
-            stages.measure_lists(lines, segmented),
-        ]
+        measured = [figures, stages.measure_lists(lines, segmented)]
         verdicts = materialize(judge(measured, expected, stages.CHECKS_BY_STAGE))
         result = CloseResult(materialize(passing(segmented, verdicts)), verdicts)
     outputs.write(result.products, result.failed_checks(), found_months)

@@ -48,8 +48,7 @@ class StagedRun:
         markers = [f"{month_folder(path, month)}/_FINISHED_{self.run_id}" for month in self.months]
         if not markers or not all(filesystem.exists(spark, marker) for marker in markers):
             write()
-            for marker in markers:
-                filesystem.write_marker(spark, marker)
+            filesystem.write_markers(spark, markers)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the run's months of the table ``name``, and return those."""

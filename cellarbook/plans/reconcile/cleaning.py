@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.functions.missing import any_missing
-from cellarbook.operators.checks import Check, is_zero, measure_keys, outcomes
+from cellarbook.operators.checks import Check, is_zero, key_figures, measure_keys, outcomes
 from cellarbook.operators.dedup import keep_first, one_to_one
 from cellarbook.operators.tally import tally
 from cellarbook.schemas import BUSINESS_COLUMNS, ERP_COLUMNS, EXPORT_KEY, SNAPSHOT
@@ -58,6 +58,17 @@ def measure_clean(kind: str, clean: DataFrame) -> DataFrame:
     return measure_keys(clean, SNAPSHOT, [EXPORT_KEY[kind]], REQUIRED_COLUMNS[kind], kind)
 
 
+def clean_and_measure(kind: str, rows: DataFrame, *kept: str) -> DataFrame:
+    """The keys and the ``kept`` columns of a clean export, each row with its own measures.
+
+    The rows are measured while they are still grouped for cleaning, which costs no shuffle.
+    """
+    clean = clean_export(kind, rows)
+    figures = F.struct(*key_figures(clean, REQUIRED_COLUMNS[kind], kind)).alias(f"{kind}_figures")
+    per_key = clean.groupBy(*SNAPSHOT, EXPORT_KEY[kind])
+    return per_key.agg(*(F.any_value(name).alias(name) for name in kept), figures)
+
+
 def clean_checks(kind: str) -> list[Check]:
     """A clean export has a unique key, and then each required column is filled."""
     missing = [is_zero(f"{kind}_missing_{name}") for name in REQUIRED_COLUMNS[kind]]

@@ -1,13 +1,17 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_REQUESTS = 6
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -44,6 +48,12 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         stream.writeBytes(text)
 
 
+def write_markers(spark: SparkSession, paths: Iterable[str], text: str = "") -> None:
+    """Write several markers side by side, since each costs a round trip to the file system."""
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        list(pool.map(lambda path: write_marker(spark, path, text), paths))
+
+
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Rename a file or folder to a path that does not exist yet."""
     system, location = _resolve(spark, path)

@@ -70,7 +70,8 @@ def _replace_months(
         return filesystem.names_in(spark, month_folder(path, month), "part-")
 
     filesystem.make_folder(spark, path)
-    before = {month: files_of(month) for month in months}
+    folders = {f"{path}/{name}" for name in filesystem.names_in(spark, path, "period=")}
+    before = {month: files_of(month) for month in months if month_folder(path, month) in folders}
     writer = rows.where(in_months(months)).write.option("partitionOverwriteMode", "dynamic")
     writer.save(path, kind, "overwrite", "period", **options)
     # Spark names every file anew, so a month that still has its old files has been given no rows.

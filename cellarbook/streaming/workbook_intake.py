@@ -50,7 +50,7 @@ def take_in_workbooks(batch: DataFrame, folder: str) -> None:
     spark = batch.sparkSession
     deliveries, raw = delivery_log(spark, folder), raw_layer(spark, folder)
     files = distinct_deliveries(batch).select(*_ARRIVAL, "file_bytes")
-    rows = sheet_rows(files).withColumn("cells", F.col("cells.text"))
+    rows = sheet_rows(files).drop("header").withColumn("cells", F.col("cells.text"))
     damage = F.max("damage")
     opened = rows.groupBy(*_ARRIVAL).agg(
         F.when(damage.isNull(), F.max("row_no")).alias("n_rows"), damage.alias("damage")
