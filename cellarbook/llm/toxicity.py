@@ -164,7 +164,7 @@ def _fit_on_words(
     machine = KernelMachine(kernel, kernel.fold(list(insults), np.ones(len(insults))), -1.0)
     if not insults:
         return machine
-    toxic = {form: times / 9 for word, times in insults.items() for form in _disguises(word)}
+    toxic = {form: n * _DISGUISED_SHARE for word, n in insults.items() for form in _disguises(word)}
     toxic |= insults
     vocabulary, hard = list(clean), {"": 1}
     for _ in range(_MINING_ROUNDS):
