@@ -52,13 +52,15 @@ _UNCALIBRATED = Regression(np.array([_STEEPNESS] + [0.0] * _WORST))
 
 
 def plain_words(text: Column | str) -> Column:
-    """The text in lower-case letters, so that ``I.d-i0o*t`` and ``i d i o t`` become one word."""
-    letters = F.regexp_replace(F.lower(text), r"[^\p{L}\s]+", "")
+    """The text in letters only, so that ``I.d-i0o*t`` and ``i d i o t`` become one word."""
+    letters = F.regexp_replace(text, r"[^\p{L}\s]+", "")
     return F.regexp_replace(letters, _SPACE_BETWEEN_SINGLE_LETTERS, "")
 
 
 def _words(text: Column | str) -> Column:
-    return F.split(plain_words(text), r"\s+")
+    """Case is folded by Arrow, as in scoring. Spark's own tables take each JVM long to build."""
+    lower = block_function(lambda texts: pc.utf8_lower(texts), pa.string())
+    return F.split(lower(plain_words(text)), r"\s+")
 
 
 def _word_counts(bags: DataFrame) -> DataFrame:
@@ -186,7 +188,7 @@ class ToxicityModel:
 
     def worst_margins(self, texts: pa.Array) -> np.ndarray:
         """Per text, the largest margins of its words in falling order, held between -1 and 1."""
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(pc.utf8_lower(texts))
         words = split.flatten().dictionary_encode()
         by_word = self.machine.margins(words.dictionary.to_pylist())
         by_word[pc.binary_length(words.dictionary).to_numpy() == 0] = -1
