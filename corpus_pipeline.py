@@ -10,21 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 from cellarbook.llm import cotraining, jobs, packing, similarity, toxicity
 from cellarbook.workspace import Scratch
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 8 MB at a time, unless the session has chosen a size.
+
+    A task holds several copies of a batch outside the heap, where executors have the least room.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "8m")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents with an insult. Each row is judged alone; null and empty texts stay."""
+    _prefer_small_batches(spark)
     model = jobs.train_toxicity(spark, sf_dir)
     return docs.where(toxicity.toxicity_score("text", model) < toxicity.THRESHOLD)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove what the co-trained classifier rejects. A null text is judged as an empty one."""
+    _prefer_small_batches(spark)
     model = jobs.train_quality(spark, sf_dir, docs)
     return docs.where(cotraining.quality_scores(model)["score"] >= cotraining.THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Rows without an id go."""
+    _prefer_small_batches(spark)
     return similarity.drop_near_duplicates(docs)
 
 
@@ -35,6 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids and its place. Repeated rows are packed each time."""
+    _prefer_small_batches(spark)
     return packing.pack_pieces(jobs.token_pieces(docs))
 
 
