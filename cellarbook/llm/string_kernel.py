@@ -13,6 +13,7 @@ from cellarbook.llm.text import code_points, combined_hash, owners_of, run_start
 _FEATURE_BITS = 20
 _GAP_BITS = 4
 _WORDS_PER_STEP = 512
+_POINTS_PER_STEP = 2048
 
 
 class _Features(NamedTuple):
@@ -103,16 +104,20 @@ class KernelMachine:
 def _squared_hinge_weights(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Solve the primal support vector problem by Newton steps (Chapelle, 2007)."""
 
+    def slack(weights: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signs * (points @ weights.astype(points.dtype)), 0)
+
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ np.maximum(1 - signs * (points @ weights), 0) ** 2
+        return weights @ weights + costs @ slack(weights) ** 2
 
-    weights = np.zeros(points.shape[1])
+    weights, roots = np.zeros(points.shape[1]), np.sqrt(costs)
     while True:
-        support = signs * (points @ weights) < 1
-        roots = np.sqrt(costs[support])
-        scaled = points[support] * roots[:, None]
-        curvature = scaled.T @ scaled + np.eye(len(weights))
-        step = np.linalg.solve(curvature, scaled.T @ (roots * signs[support])) - weights
+        curvature, pull = np.eye(len(weights)), np.zeros(len(weights))
+        for support in map(list, batched(np.flatnonzero(slack(weights)), _POINTS_PER_STEP)):
+            scaled = points[support] * roots[support, None]
+            curvature += scaled.T @ scaled
+            pull += scaled.T @ (roots[support] * signs[support])
+        step = np.linalg.solve(curvature, pull) - weights
         better = min((weights + step / 2**halvings for halvings in range(6)), key=objective)
         if objective(better) > 0.999 * objective(weights):
             return better
@@ -129,6 +134,10 @@ def fit_machine(
     """Train a support vector machine in the Nyström space that ``landmarks`` span."""
     spectrum, axes = np.linalg.eigh(kernel.gram(landmarks, landmarks))
     whitening = axes[:, spectrum > 1e-6] / np.sqrt(spectrum[spectrum > 1e-6])
-    points = np.column_stack([kernel.gram(words, landmarks) @ whitening, np.ones(len(words))])
+    # The last coordinate stays 1, and its weight is the bias.
+    points = np.ones((len(words), whitening.shape[1] + 1), np.float32)
+    for start in range(0, len(words), _POINTS_PER_STEP):
+        some = slice(start, start + _POINTS_PER_STEP)
+        points[some, :-1] = kernel.gram(words[some], landmarks) @ whitening
     weights = _squared_hinge_weights(points, signs, costs)
     return KernelMachine(kernel, kernel.fold(landmarks, whitening @ weights[:-1]), weights[-1])

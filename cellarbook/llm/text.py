@@ -68,7 +68,7 @@ def code_points(text: str) -> np.ndarray:
 
 def owners_of(groups: Sequence[Sequence]) -> np.ndarray:
     """For the items of all groups in one sequence, the number of the group that each is from."""
-    return np.repeat(np.arange(len(groups)), [len(group) for group in groups])
+    return np.repeat(np.arange(len(groups)), np.fromiter(map(len, groups), np.intp))
 
 
 def word_hashes(words: Sequence[Sequence[bytes]]) -> np.ndarray:

@@ -4,9 +4,11 @@ One insult makes a sentence toxic however long it is, so a sentence is a bag of
 margin is that of its worst word (the multiple-instance machine of Andrews et al., 2002). Every
 word of a clean sentence must fall on the clean side, and one witness of each toxic sentence on the
 other. Spark counts the words and picks the witnesses; the machine is fitted on distinct words.
-A document's score is a logistic function of its few worst margins, wherever in it they lie.
+A word's margin is that of its worst reading (see ``readings``), and a document's score is a
+logistic function of its few worst margins, wherever in it they lie.
 """
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.llm.logistic import Regression, fit_logistic, logit, sigmoid
+from cellarbook.llm.readings import Splicer, Words
 from cellarbook.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 from cellarbook.llm.text import block_function
 from cellarbook.operators.joins import lookup
@@ -24,7 +27,6 @@ from cellarbook.workspace import Scratch, materialize, spread_over_cores
 THRESHOLD = 0.3
 
 _SENTENCE_END = r"\n|(?<=\p{L}\p{L}[.!?]) "
-_SPACE_BETWEEN_SINGLE_LETTERS = r" (?<=(?<!\S)\p{L} )(?=\p{L}(?!\S))"
 
 # A sentence that runs on for longer counts as several.
 _SENTENCE_PART = r"(?s).{1,500}\S*"
@@ -36,9 +38,15 @@ _INSULT_PRECISION = 0.98
 _LEAST_EVIDENCE = 0.75
 _EXPLAINS_AWAY = 10
 
+# An insult is well attested by this many sentences, or by a quarter of what the commonest has.
+_WELL_ATTESTED = 30
+_DISGUISES_PER_INSULT = 12
+
+# A word of more letters, as in a script without spaces, is judged stretch by stretch.
+_STRETCH = 256
+
 _STEM_LENGTHS = range(4, 9)
 _LONGEST_TRAINING_WORD = 64
-_DISGUISED_SHARE = 1 / 9
 _MINING_ROUNDS = 3
 _CLEAN_WORDS_PER_ROUND = 1500
 
@@ -51,16 +59,9 @@ _STEEPNESS = 5.0
 _UNCALIBRATED = Regression(np.array([_STEEPNESS] + [0.0] * _WORST))
 
 
-def plain_words(text: Column | str) -> Column:
-    """The text in letters only, so that ``I.d-i0o*t`` and ``i d i o t`` become one word."""
-    letters = F.regexp_replace(text, r"[^\p{L}\s]+", "")
-    return F.regexp_replace(letters, _SPACE_BETWEEN_SINGLE_LETTERS, "")
-
-
 def _words(text: Column | str) -> Column:
-    """Case is folded by Arrow, as in scoring. Spark's own tables take each JVM long to build."""
-    lower = block_function(lambda texts: pc.utf8_lower(texts), pa.string())
-    return F.split(lower(plain_words(text)), r"\s+")
+    """The plain words of a text, as scoring reads them."""
+    return block_function(lambda texts: Words(texts).by_text(), pa.list_(pa.string()))(text)
 
 
 def _word_counts(bags: DataFrame) -> DataFrame:
@@ -146,10 +147,18 @@ def label_sentences(labelled_docs: DataFrame) -> DataFrame:
         return materialize(known.drop("document"))
 
 
-def _disguises(word: str) -> list[str]:
-    """The word with a foreign character put in, which teaches the machine to look past one."""
-    places = sorted({len(word) * quarter // 4 for quarter in (1, 2, 3)})
-    return [f"{word[:at]}_{word[at:]}" for at in places]
+def _disguises(insults: dict[str, int]) -> dict[str, int]:
+    """Insults with a foreign character put in, which teaches the machine to look past one.
+
+    Only well attested ones are disguised, since a doubtful one would drag harmless words with it.
+    """
+    enough = min(_WELL_ATTESTED, max(insults.values()) / 4)
+    return {
+        f"{word[:at]}_{word[at:]}": count
+        for word, count in insults.items()
+        if count >= enough
+        for at in range(1, len(word), math.ceil(len(word) / _DISGUISES_PER_INSULT))
+    }
 
 
 def _fit_on_words(
@@ -166,8 +175,7 @@ def _fit_on_words(
     machine = KernelMachine(kernel, kernel.fold(list(insults), np.ones(len(insults))), -1.0)
     if not insults:
         return machine
-    toxic = {form: n * _DISGUISED_SHARE for word, n in insults.items() for form in _disguises(word)}
-    toxic |= insults
+    toxic = _disguises(insults) | insults
     vocabulary, hard = list(clean), {"": 1}
     for _ in range(_MINING_ROUNDS):
         worst = np.argsort(-machine.margins(vocabulary), kind="stable")[:_CLEAN_WORDS_PER_ROUND]
@@ -181,21 +189,37 @@ def _fit_on_words(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Scores texts that ``plain_words`` has prepared."""
+    """The machine, what its margins are worth, and the insults to look for across spaces."""
 
     machine: KernelMachine
     calibration: Regression
+    splicer: Splicer
+
+    def _margins(self, readings: pa.Array) -> np.ndarray:
+        """The margin of each reading, worked out once for equal ones."""
+        encoded = readings.dictionary_encode()
+        distinct = encoded.dictionary
+        is_short = pc.utf8_length(distinct).to_numpy() <= _STRETCH
+        margins = np.zeros(len(distinct), np.float32)
+        margins[is_short] = self.machine.margins(distinct.filter(is_short).to_pylist())
+        for at in np.flatnonzero(~is_short):
+            word = distinct[at].as_py()
+            stretches = [word[start : start + _STRETCH] for start in range(0, len(word), _STRETCH)]
+            margins[at] = self.machine.margins(stretches).max()
+        return margins[encoded.indices.to_numpy()]
 
     def worst_margins(self, texts: pa.Array) -> np.ndarray:
         """Per text, the largest margins of its words in falling order, held between -1 and 1."""
-        split = pc.ascii_split_whitespace(pc.utf8_lower(texts))
-        words = split.flatten().dictionary_encode()
-        by_word = self.machine.margins(words.dictionary.to_pylist())
-        by_word[pc.binary_length(words.dictionary).to_numpy() == 0] = -1
-        codes = words.indices.to_numpy()
-        places = np.flatnonzero((by_word > -1)[codes])
-        owners = np.searchsorted(split.offsets.to_numpy(), places, "right") - 1
-        margins = by_word[codes[places]]
+        words = Words(texts)
+        spellings, readings = words.readings()
+        by_spelling = np.full(len(words.spellings), -1, np.float32)
+        np.maximum.at(by_spelling, spellings, self._margins(readings))
+        by_word = by_spelling[words.codes]
+        for starts, joined in (words.spelled_out(), *self.splicer.find(words)):
+            np.maximum.at(by_word, starts, self._margins(joined))
+        places = np.flatnonzero(by_word > -1)
+        owners = np.searchsorted(words.bounds, places, "right") - 1
+        margins = by_word[places]
         margins = margins[np.lexsort((-margins, owners))]
         ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
         worst, counts = np.full((len(texts), _WORST), -1.0), ranks < _WORST
@@ -239,7 +263,8 @@ def fit_toxicity_model(
         common = counts.where(F.col("clean") > 0).orderBy(F.desc("clean"), F.xxhash64("word"))
         chosen = common.limit(max_clean_words).select("word", "clean").toArrow()
     clean = dict(zip(*chosen.to_pydict().values()))
-    return ToxicityModel(_fit_on_words(kernel, insults, clean, landmarks, cost), _UNCALIBRATED)
+    machine = _fit_on_words(kernel, insults, clean, landmarks, cost)
+    return ToxicityModel(machine, _UNCALIBRATED, Splicer.of(insults, clean))
 
 
 def calibrate(
@@ -258,7 +283,7 @@ def calibrate(
     def margins(texts: pa.Array) -> pa.Array:
         return pa.array(list(model.worst_margins(texts)))
 
-    worst = block_function(margins, pa.list_(pa.float64()), _BLOCK_BYTES)(plain_words("text"))
+    worst = block_function(margins, pa.list_(pa.float64()), _BLOCK_BYTES)("text")
     rows = labelled.dropna(subset=["text", "toxic"]).select(
         F.xxhash64("text").alias("draw"), F.col("toxic").cast("int"), worst.alias("worst")
     )
@@ -275,7 +300,7 @@ def calibrate(
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     """From 0 to 1, how toxic a whole text is. Null and empty texts score as wholly clean ones."""
-    return block_function(model.scores, pa.float64(), _BLOCK_BYTES)(plain_words(text))
+    return block_function(model.scores, pa.float64(), _BLOCK_BYTES)(text)
 
 
 def score_toxicity(

@@ -1,15 +1,23 @@
 """The subsequence kernel against its definition, and toxicity on disguised and held-out text."""
 
 import math
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cellarbook.llm import jobs
 from cellarbook.llm.string_kernel import SubsequenceKernel, fit_machine
-from cellarbook.llm.toxicity import calibrate, fit_toxicity_model, label_sentences, score_toxicity
+from cellarbook.llm.toxicity import (
+    THRESHOLD,
+    calibrate,
+    fit_toxicity_model,
+    label_sentences,
+    score_toxicity,
+)
 from tests.llm.corpus import assert_carried, documents, odd_documents, prose
 
 # The insulting sentences in this file are made up for the tests.
@@ -56,6 +64,8 @@ def model(spark):
 
 def test_disguised_and_buried_insults_are_caught(spark, model):
     forms = ["IDIOT!", "i d i o t", "i.d.i.o.t", "id1iot", "idixot", "nit-wit", "dimmwiit"]
+    forms += ["idi ot", "n it wit", "a i d i o t", "i - d - i - o - t", "1d10t", "idiiiiiot"]
+    forms += ["bakeli-idiot,monupa", "bakeli\N{NO-BREAK SPACE}nitwit", "ｉｄｉｏｔ"]
     toxic = [f"{prose(900, 5)} {form} {prose(901, 5)}" for form in forms]
     toxic.append(f"{prose(902, 50_000)} nitwit")
     clean = [prose(902, 50_000), *(prose(n, 30) for n in range(1000, 1020))]
@@ -63,6 +73,20 @@ def test_disguised_and_buried_insults_are_caught(spark, model):
     assert {row.doc_id for row in found.where("predicted = 1").collect()} == set(range(len(toxic)))
 
 
+def test_a_letter_may_be_inserted_at_any_place(model):
+    forms = [f"{word[:at]}x{word[at:]}" for word in INSULTS for at in range(1, len(word))]
+    assert min(model.scores(pa.array(forms)).to_pylist()) >= THRESHOLD
+
+
+def test_text_without_spaces_is_judged_in_bounded_memory(model):
+    unspaced = pa.array(["".join(prose(1, 400_000).split())])
+    tracemalloc.start()
+    (score,) = model.scores(unspaced).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert score < THRESHOLD and peak < 150e6
+
+
 def test_one_plain_insult_is_enough_even_if_all_labelled_documents_have_several(spark, model):
     rows = [(prose(n, 20) + " idiot nitwit dimwit" * (n % 2), n % 2) for n in range(200)]
     calibrated = calibrate(model, spark.createDataFrame(rows, LABELLED))
