@@ -1,6 +1,6 @@
 """Exact profiles of the raw exports, and of how many rows each stage keeps."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,8 @@ CANDIDATE_KEYS = {
     "web": [["sku"], ["sku", "post_type"]],
 }
 
+_WHOLE_ROW = -1
+
 
 def count_stages(exports: Exports, segmented: DataFrame) -> DataFrame:
     """Per snapshot: its raw, clean, merged, premium and ordinary rows."""
@@ -64,42 +66,59 @@ def profile_key(rows: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def _distinct_values(rows: DataFrame, columns: StructType) -> DataFrame:
-    """One row per snapshot, ``column_no`` and distinct value that is not missing.
+def _cells(rows: DataFrame, columns: StructType) -> DataFrame:
+    """One row per cell that is not missing, with its snapshot and ``column_no``.
 
-    Columns of one type are unpivoted together, so no value is converted or shortened.
+    Each type has a value column of its own, so no value is converted or shortened. Every row also
+    gives a cell of ``_WHOLE_ROW`` that says whether it is ``blank``.
     """
-    per_type = []
-    for data_type in dict.fromkeys(field.dataType for field in columns):
-        pairs = [
-            part
-            for number, field in enumerate(columns)
-            if field.dataType == data_type
-            for part in (F.lit(number), known_value(field))
-        ]
-        cells = F.stack(F.lit(len(pairs) // 2), *pairs).alias("column_no", "value")
-        values = rows.select(*SNAPSHOT, cells).where(F.col("value").isNotNull())
-        per_type.append(values.distinct().drop("value"))
-    return stack(per_type)
+    types = list(dict.fromkeys(field.dataType for field in columns))
+    nothing = [F.lit(None).cast(data_type) for data_type in types]
+    parts = [F.lit(_WHOLE_ROW), all_missing(columns), *nothing]
+    for number, field in enumerate(columns):
+        at = types.index(field.dataType)
+        parts += [F.lit(number), F.lit(None), *nothing[:at], known_value(field), *nothing[at + 1 :]]
+    values = ["blank", *(f"value_{at}" for at in range(len(types)))]
+    cells = F.stack(F.lit(len(columns) + 1), *parts).alias("column_no", *values)
+    return rows.select(*SNAPSHOT, cells).dropna(how="all", subset=values)
 
 
 def profile_columns(rows: DataFrame, columns: StructType) -> DataFrame:
-    """Per month and column: rows, blank rows, missing values, and repeats within a shop."""
-    per_snapshot = rows.groupBy(*SNAPSHOT).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(all_missing(columns)).alias("n_blank_rows"),
-        F.array(*(F.count(known_value(field)) for field in columns)).alias("known"),
+    """Per month and column: rows, blank rows, missing values, and repeats within a shop.
+
+    The rows are read once, and equal cells are counted before they are shuffled.
+    """
+    cells, copies = _cells(rows, columns), F.col("count")
+    is_row = F.col("column_no") == _WHOLE_ROW
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, copies).otherwise(0))
+
+    def counts(number: int) -> Column:
+        is_own = F.col("column_no") == number
+        return F.struct(total(is_own).alias("known"), F.count_if(is_own).alias("distinct"))
+
+    per_snapshot = (
+        cells.groupBy(*cells.columns)
+        .count()
+        .groupBy(*SNAPSHOT)
+        .agg(
+            total(is_row).alias("n_rows"),
+            total(F.col("blank")).alias("n_blank_rows"),
+            F.array(*map(counts, range(len(columns)))).alias("columns"),
+        )
     )
-    counts = per_snapshot.select(
-        "period", "n_rows", "n_blank_rows", F.posexplode("known").alias("column_no", "n_known")
-    ).withColumn("n_missing", F.col("n_rows") - F.col("n_known"))
-    by = ["period", "column_no"]
-    figures = tally(
+    by, n_missing = ["period", "column_no"], F.col("n_rows") - F.col("n.known")
+    per_column = measure(
+        per_snapshot.select("*", F.posexplode("columns").alias("column_no", "n")),
         by,
+        n_rows=F.col("n_rows"),
+        n_blank_rows=F.col("n_blank_rows"),
+        n_missing=n_missing,
         # All the missing values of a shop together count as one distinct value.
-        counts.withColumn("n_distinct", (F.col("n_missing") > 0).cast("int")),
-        measure(_distinct_values(rows, columns), by, n_distinct=1),
+        n_distinct=F.col("n.distinct") + (n_missing > 0).cast("int"),
     )
+    figures = tally(by, per_column)
     return figures.select(
         "period",
         F.get(F.lit(columns.names), "column_no").alias("column_name"),

@@ -65,6 +65,10 @@ def test_scans_are_pruned_and_copies_are_dropped_before_the_shuffle(spark, sampl
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 3
 
 
+def test_the_profile_reads_each_export_once(spark, sample_dir):
+    assert plan_of(profiles.source_profile(spark, sample_dir)).count("FileScan") == 3
+
+
 def test_a_sku_shared_by_most_products_is_split_over_tasks(spark, settings):
     settings(AS_IF_LARGE)
     keys = ["id AS src_row", "id % 2 AS shop_id", "make_date(2024, 1 + id % 2, 1) AS period"]
