@@ -37,6 +37,35 @@ def _clean_once(exports: Exports, scratch: Scratch) -> list[DataFrame]:
     return run_together(web.sparkSession, *(partial(scratch.store, table) for table in tables))
 
 
+def _measure_exports(
+    exports: Exports, products: DataFrame, web: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, list[date]]:
+    """The figures of the raw and the clean exports per snapshot, and the months that occur."""
+    measured = [
+        stages.measure_inputs(exports),
+        products.select(*SNAPSHOT, "erp_figures.*", "bridge_figures.*"),
+        web.select(*SNAPSHOT, "web_figures.*"),
+    ]
+    figures = scratch.store(tally(SNAPSHOT, *measured))
+    return figures, months_of(figures)
+
+
+def _reconcile_and_segment(
+    products: DataFrame, web: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The segmented revenue lines, and the measures of the join, the revenue and the lists."""
+    priced = products.where("erp_figures IS NOT NULL").withColumnRenamed("id_web", "sku")
+    merged = lookup(priced, never_broadcast(web_products(web)), SNAPSHOT_SKU)
+    lines = scratch.store(revenue_lines(merged))
+    checked = (stages.measure_join, stages.measure_revenue)
+    segmented, figures = run_together(
+        lines.sparkSession,
+        lambda: scratch.store(with_segments(lines)),
+        lambda: scratch.store(tally(SNAPSHOT, *(measure(lines) for measure in checked))),
+    )
+    return segmented, [figures, stages.measure_lists(lines, segmented)]
+
+
 def run_close(
     exports: Exports,
     expected: DataFrame | None,
@@ -54,25 +83,12 @@ def run_close(
         exports = exports.where(in_months(months))
     with Scratch() as scratch:
         products, web = _clean_once(exports, scratch)
-        priced = products.where("erp_figures IS NOT NULL").withColumnRenamed("id_web", "sku")
-        merged = lookup(priced, never_broadcast(web_products(web)), SNAPSHOT_SKU)
-        lines = scratch.store(revenue_lines(merged))
-
-        def measure_earlier_stages() -> tuple[DataFrame, list[date]]:
-            measured = [
-                stages.measure_inputs(exports),
-                products.select(*SNAPSHOT, "erp_figures.*", "bridge_figures.*"),
-                web.select(*SNAPSHOT, "web_figures.*"),
-                stages.measure_join(lines),
-                stages.measure_revenue(lines),
-            ]
-            figures = scratch.store(tally(SNAPSHOT, *measured))
-            return figures, months_of(figures)
-
-        segmented, (figures, found_months) = run_together(
-            spark, lambda: scratch.store(with_segments(lines)), measure_earlier_stages
+        (segmented, reconciled), (cleaned, found_months) = run_together(
+            spark,
+            partial(_reconcile_and_segment, products, web, scratch),
+            partial(_measure_exports, exports, products, web, scratch),
         )
-        measured = [figures, stages.measure_lists(lines, segmented)]
+        measured = [cleaned, *reconciled]
         verdicts = materialize(judge(measured, expected, stages.CHECKS_BY_STAGE))
         result = CloseResult(materialize(passing(segmented, verdicts)), verdicts)
     outputs.write(result.products, result.failed_checks(), found_months)
