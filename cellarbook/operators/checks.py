@@ -8,10 +8,10 @@ raise: every one is evaluated for every group, and the caller decides what a fai
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarbook.functions.missing import count_missing
+from cellarbook.functions.missing import any_missing, count_missing
 
 
 @dataclass(frozen=True)
@@ -72,21 +72,43 @@ def outcomes(checks: Iterable[Check]) -> Column:
     return F.expr(f"array({', '.join(structs)})")
 
 
-def key_figures(rows: DataFrame, required: Sequence[str], prefix: str) -> list[Column]:
-    """Aggregates over the rows of one key, which add up to a table's figures.
+def _named(figures: Sequence[Column], required: Sequence[str], prefix: str) -> list[Column]:
+    names = ["rows", "repeated_keys", *(f"missing_{name}" for name in required)]
+    pairs = zip(names, figures, strict=True)
+    return [figure.cast("long").alias(f"{prefix}_{name}") for name, figure in pairs]
+
+
+def key_figures(
+    rows: DataFrame, keys: Sequence[str], required: Sequence[str], prefix: str
+) -> list[Column]:
+    """What each row adds to a table's figures.
 
     They are ``<prefix>_rows``; ``<prefix>_repeated_keys``, the rows beyond the first per key, with
     nulls equal to each other; and ``<prefix>_missing_<column>`` per required column.
+
+    Repeats are found among neighbours in the order of the keys. Rows that are in that order
+    already, as after ``keep_first``, are measured as they pass, with one key in memory at a time.
     """
-    return [
-        F.expr(f"count(*) AS {prefix}_rows"),
-        F.expr(f"count(*) - 1 AS {prefix}_repeated_keys"),
-        *(count_missing(rows.schema[name]).alias(f"{prefix}_missing_{name}") for name in required),
-    ]
+    so_far = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    missing = (any_missing([rows.schema[name]]) for name in required)
+    return _named([F.lit(1), F.count("*").over(so_far) > 1, *missing], required, prefix)
 
 
 def measure_keys(
-    rows: DataFrame, by: Sequence[str], keys: Sequence[str], required: Sequence[str], prefix: str
+    rows: DataFrame,
+    by: Sequence[str],
+    keys: Sequence[str],
+    required: Sequence[str],
+    prefix: str,
+    hot_keys: bool = False,
 ) -> DataFrame:
-    """Measure a table's size, repeated keys and missing values in one pass."""
-    return rows.groupBy(*by, *keys).agg(*key_figures(rows, required, prefix)).drop(*keys)
+    """Measure a table's size, repeated keys and missing values in one pass.
+
+    Set ``hot_keys`` if one key may have a large share of the rows. Each task then counts its rows
+    per key before the shuffle, at the price of a table of its keys.
+    """
+    if not hot_keys:
+        return rows.select(*by, *key_figures(rows, [*by, *keys], required, prefix))
+    missing = (count_missing(rows.schema[name]) for name in required)
+    figures = _named([F.count("*"), F.count("*") - 1, *missing], required, prefix)
+    return rows.groupBy(*by, *keys).agg(*figures).drop(*keys)

@@ -77,7 +77,7 @@ def measure_clean_exports(clean: Exports) -> list[DataFrame]:
 
 def measure_join(merged: DataFrame) -> DataFrame:
     """Rows, repeated SKUs and missing values of the merged table."""
-    return measure_keys(merged, SNAPSHOT, ["sku"], MERGED_REQUIRED_COLUMNS, "merged")
+    return measure_keys(merged, SNAPSHOT, ["sku"], MERGED_REQUIRED_COLUMNS, "merged", hot_keys=True)
 
 
 def recomputed_revenue() -> Column:

@@ -63,10 +63,9 @@ def clean_and_measure(kind: str, rows: DataFrame, *kept: str) -> DataFrame:
 
     The rows are measured while they are still grouped for cleaning, which costs no shuffle.
     """
-    clean = clean_export(kind, rows)
-    figures = F.struct(*key_figures(clean, REQUIRED_COLUMNS[kind], kind)).alias(f"{kind}_figures")
-    per_key = clean.groupBy(*SNAPSHOT, EXPORT_KEY[kind])
-    return per_key.agg(*(F.any_value(name).alias(name) for name in kept), figures)
+    clean, keys = clean_export(kind, rows), [*SNAPSHOT, EXPORT_KEY[kind]]
+    figures = F.struct(*key_figures(clean, keys, REQUIRED_COLUMNS[kind], kind))
+    return clean.select(*keys, *kept, figures.alias(f"{kind}_figures"))
 
 
 def clean_checks(kind: str) -> list[Check]:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 import statistics
 
 import numpy as np
@@ -111,6 +112,27 @@ def test_key_measures_count_repeats_and_missing_values(spark):
     assert_rows(tally([], checks.measure_keys(rows, [], ["k"], ["k", "x"], "t")), [(3, 1, 2, 2)])
 
 
+@pytest.mark.parametrize("hot_keys", [False, True])
+def test_key_measures_are_the_same_with_and_without_hot_keys(spark, hot_keys):
+    cases = [(1, "a", 1.0)] * 3 + [(1, "A", NAN), (2, "a", None), *[(None, None, 2.0)] * 2]
+    rows = spark.createDataFrame(cases, "g long, k string, x double")
+    measured = checks.measure_keys(rows, ["g"], ["k"], ["k", "x"], "t", hot_keys)
+    assert_rows(tally(["g"], measured), [(1, 4, 2, 0, 1), (2, 1, 0, 0, 1), (None, 2, 1, 2, 0)])
+
+
+def test_deduplicated_rows_are_measured_without_a_table_of_their_keys(spark):
+    rows = spark.range(60).selectExpr("id % 2 AS g", "id % 20 AS k", "id")
+    clean = keep_first(rows, ["g", "k"], ["id"])
+    measured = checks.measure_keys(clean, ["g"], ["k"], ["id"], "t")
+
+    def holding_steps(table) -> list[str]:
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        return re.findall("Aggregate|Exchange|Sort", plan)
+
+    assert holding_steps(measured) == holding_steps(clean)
+    assert_rows(tally(["g"], measured), [(0, 10, 0, 0), (1, 10, 0, 0)])
+
+
 def test_control_figures_are_optional_and_allow_one_cent(spark):
     cases = [
         (100.0, None, True),
