@@ -25,6 +25,9 @@ FILES_PER_BATCH = 10_000
 
 REPLAY_DROPS = 3
 
+# Longer files would outgrow Parquet's dictionaries, and so take more room per row.
+_REPLAYED_ROWS_PER_FILE = 100_000
+
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that land in ``folder`` or below it, as a stream with a declared schema."""
@@ -77,19 +80,23 @@ def start_job(
 
 
 class _ReplayedFeed:
-    """A scratch landing folder, and the rows of one table waiting to land in it drop by drop."""
+    """A scratch landing folder, and the rows of one table waiting to land in it drop by drop.
+
+    Each drop is a filtered copy of the table. One write partitioned by drop would save scans, but
+    would sort every row with all its columns, and spill them once a task's share outgrows memory.
+    """
 
     def __init__(self, rows: DataFrame, drop: Column):
-        self._spark = rows.sparkSession
+        self._spark, self._rows, self._drop = rows.sparkSession, rows, drop
         folder = scratch_folder(self._spark)
         self._waiting, self._landed = f"{folder}/waiting", f"{folder}/landed"
-        rows.withColumn("drop", drop).write.partitionBy("drop").parquet(self._waiting)
         filesystem.make_folder(self._spark, self._landed)
         self.stream = read_feed(self._spark, self._landed, rows.schema)
 
     def land(self, drop: int) -> None:
-        waiting = f"{self._waiting}/drop={drop}"
-        if filesystem.exists(self._spark, waiting):
+        due, waiting = self._rows.where(self._drop == drop), f"{self._waiting}/{drop}"
+        due.write.option("maxRecordsPerFile", _REPLAYED_ROWS_PER_FILE).parquet(waiting)
+        if not self._spark.read.schema(due.schema).parquet(waiting).isEmpty():
             filesystem.move(self._spark, waiting, f"{self._landed}/{drop}")
 
 
@@ -99,7 +106,7 @@ def replay(
     """Let the rows of ``tables`` land again, in ``drops`` equal spans of their ``landed_at``.
 
     ``start`` gets one stream per table. It is called after every drop and runs until it has caught
-    up, so the job is stopped and resumed along the way.
+    up, so the job is stopped and resumed along the way. The tables are read once per drop.
     """
     day = F.unix_date(F.col("landed_at").cast("date"))
     arrivals = stack(rows.select("landed_at") for rows in tables)
@@ -107,9 +114,7 @@ def replay(
     if first_day is None:
         return
     span = F.width_bucket(day, F.lit(first_day), F.lit(last_day + 1), drops)
-    preparations = (partial(_ReplayedFeed, rows, span) for rows in tables)
-    feeds = run_together(arrivals.sparkSession, *preparations)
+    feeds = [_ReplayedFeed(rows, span) for rows in tables]
     for drop in range(1, drops + 1):
-        for feed in feeds:
-            feed.land(drop)
+        run_together(arrivals.sparkSession, *(partial(feed.land, drop) for feed in feeds))
         start(*(feed.stream for feed in feeds)).awaitTermination()

@@ -1,6 +1,7 @@
 """Stored tables stay right when batches come twice, late or out of order."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,7 +12,7 @@ from cellarbook.plans.history.catalog import Catalog
 from cellarbook.plans.reconcile.merging import merge_sources
 from cellarbook.sources.exports import read_exports
 from cellarbook.sources.tables import read_input
-from cellarbook.streaming import workbook_intake
+from cellarbook.streaming import feeds, monitoring, workbook_intake
 from cellarbook.streaming.snapshots import PREMIUM_VIEW
 from cellarbook.streaming.web_products import merge_web_rows, read_web_products
 from tests.compare import assert_rows
@@ -26,6 +27,17 @@ def web_copies(spark, folder, n_copies: int):
     return read_input(spark, write_tables(folder, tables), "web_export")
 
 
+def refusing_partitions(folder: str):
+    """A Parquet writer that fails a partitioned write in ``folder``, since that sorts its rows."""
+    write_parquet = DataFrameWriter.parquet
+
+    def write(writer, path, *arguments, **options):
+        write_parquet(writer, path, *arguments, **options)
+        assert not list(Path(folder).rglob("*=*"))
+
+    return write
+
+
 def test_a_repeated_batch_of_web_rows_is_counted_once(spark, tmp_path):
     web = web_copies(spark, tmp_path / "in", 3)
     merge_web_rows(web.where("total_sales > 0"), 0, str(tmp_path))
@@ -64,6 +76,30 @@ def test_a_restarted_stream_takes_each_file_once(spark, tmp_path):
     assert_rows(stored.select("total_sales", "n_copies"), [(0, 2)])
 
 
+def test_a_replay_lands_whole_rows_in_short_files_without_sorting(spark, tmp_path, monkeypatch):
+    tables = Tables()
+    for number, days_late in enumerate([8, 0, 0, 8, 0]):
+        tables.add("web", 1, MONTHS[0], days_late * 86_400, post_content=f"Note {number}")
+    web = read_input(spark, write_tables(tmp_path / "in", tables), "web_export")
+    counted = []
+
+    def start(feed):
+        job = monitoring.maintain_landing_quality(feed, str(tmp_path))
+        job.awaitTermination()
+        stored = monitoring.landing_quality_table(spark, str(tmp_path)).read()
+        counted.append([(row.n_rows, row.n_late) for row in stored.sort("landing_day").collect()])
+        return job
+
+    monkeypatch.setattr(feeds, "scratch_folder", lambda _: f"{tmp_path}/feed")
+    monkeypatch.setattr(feeds, "_REPLAYED_ROWS_PER_FILE", 2, raising=False)
+    monkeypatch.setattr(DataFrameWriter, "parquet", refusing_partitions(f"{tmp_path}/feed"))
+    feeds.replay(start, web)
+    assert counted == [[(3, 0)], [(3, 0)], [(3, 0), (2, 2)]]
+    landed = spark.read.parquet(f"{tmp_path}/feed/landed/*")
+    assert_rows(landed, web.collect())
+    assert_rows(landed.groupBy("_metadata.file_path").count().select("count"), [(2,), (1,), (2,)])
+
+
 def test_a_premium_product_is_withdrawn_when_the_threshold_moves(spark, tmp_path):
     tables = Tables()
     tables.add_snapshot(1, MONTHS[0], [*ONE_PREMIUM, 100.0])
