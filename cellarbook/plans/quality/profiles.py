@@ -1,6 +1,6 @@
 """Exact profiles of the raw exports, and of how many rows each stage keeps."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +11,7 @@ from cellarbook.plans.reconcile.cleaning import is_usable
 from cellarbook.plans.segments.labels import ORDINARY, PREMIUM, load_prices, with_segments
 from cellarbook.schemas import BUSINESS_COLUMNS, EXPORT_KEY, SNAPSHOT, subset
 from cellarbook.sources.exports import Exports, read_exports
+from cellarbook.workspace import spread_over_cores
 
 CANDIDATE_KEYS = {
     "erp": [["product_id"]],
@@ -20,6 +21,9 @@ CANDIDATE_KEYS = {
 
 _WHOLE_ROW = -1
 
+# A shop is profiled in blocks of 2**14 neighbouring rows, so that a large one is shared by tasks.
+_BLOCK_BITS = 14
+
 
 def count_stages(exports: Exports, segmented: DataFrame) -> DataFrame:
     """Per snapshot: its raw, clean, merged, premium and ordinary rows."""
@@ -66,66 +70,70 @@ def profile_key(rows: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def _cells(rows: DataFrame, columns: StructType) -> DataFrame:
-    """One row per cell that is not missing, with its snapshot and ``column_no``.
+def _cells(rows: DataFrame, columns: StructType, *kept: str) -> DataFrame:
+    """One row per cell, with the ``kept`` columns of its row and its ``column_no``.
 
-    Each type has a value column of its own, so no value is converted or shortened. Every row also
-    gives a cell of ``_WHOLE_ROW`` that says whether it is ``blank``.
+    Each type has a ``value_*`` column of its own, so no value is converted or shortened. All are
+    null in a missing cell. Every row also gives a cell of ``_WHOLE_ROW``, missing if it is blank.
     """
     types = list(dict.fromkeys(field.dataType for field in columns))
     nothing = [F.lit(None).cast(data_type) for data_type in types]
-    parts = [F.lit(_WHOLE_ROW), all_missing(columns), *nothing]
+    parts = [F.lit(_WHOLE_ROW), F.when(~all_missing(columns), True), *nothing]
     for number, field in enumerate(columns):
         at = types.index(field.dataType)
         parts += [F.lit(number), F.lit(None), *nothing[:at], known_value(field), *nothing[at + 1 :]]
-    values = ["blank", *(f"value_{at}" for at in range(len(types)))]
-    cells = F.stack(F.lit(len(columns) + 1), *parts).alias("column_no", *values)
-    return rows.select(*SNAPSHOT, cells).dropna(how="all", subset=values)
+    values = [f"value_{at}" for at in range(len(types) + 1)]
+    return rows.select(*kept, F.stack(F.lit(len(columns) + 1), *parts).alias("column_no", *values))
 
 
-def profile_columns(rows: DataFrame, columns: StructType) -> DataFrame:
-    """Per month and column: rows, blank rows, missing values, and repeats within a shop.
+def _count_values(rows: DataFrame, columns: StructType) -> DataFrame:
+    """One row per snapshot, column and value, with its ``copies`` and whether it ``is_missing``.
 
-    The rows are read once, and equal cells are counted before they are shuffled.
+    A task counts its equal cells before they are shuffled, and so holds all its distinct values.
+    The rows are therefore first dealt into tasks of a set size. A shop's value takes one entry for
+    a whole year, with a count per month, so a long text is not held and sent for every month.
     """
-    cells, copies = _cells(rows, columns), F.col("count")
-    is_row = F.col("column_no") == _WHOLE_ROW
+    blocks = rows.withColumn("block", F.shiftright("src_row", _BLOCK_BITS))
+    dealt = spread_over_cores(blocks.select(*SNAPSHOT, "block", *columns.names), "shop_id", "block")
+    month = F.coalesce(F.month("period") - 1, F.lit(0))
+    dated = dealt.withColumns({"january": F.add_months("period", -month), "month": month})
+    cells = _cells(dated, columns, "shop_id", "january", "month")
+    values = [name for name in cells.columns if name.startswith("value_")]
+    per_year = cells.groupBy("shop_id", "january", "column_no", *values).agg(
+        F.array(*(F.count_if(F.col("month") == number) for number in range(12))).alias("counts")
+    )
+    per_month = per_year.select("*", F.posexplode("counts").alias("month", "copies"))
+    return per_month.where(F.col("copies") > 0).select(
+        F.add_months("january", F.col("month")).alias("period"),
+        "column_no",
+        all_missing(subset(cells.schema, *values)).alias("is_missing"),
+        "copies",
+    )
 
-    def total(condition: Column) -> Column:
-        return F.sum(F.when(condition, copies).otherwise(0))
 
-    def counts(number: int) -> Column:
-        is_own = F.col("column_no") == number
-        return F.struct(total(is_own).alias("known"), F.count_if(is_own).alias("distinct"))
+def profile_columns(rows: DataFrame, columns: StructType) -> DataFrame:
+    """Per month and column of an export: rows, blank rows, missing values, and repeats in a shop.
 
-    per_snapshot = (
-        cells.groupBy(*cells.columns)
-        .count()
-        .groupBy(*SNAPSHOT)
-        .agg(
-            total(is_row).alias("n_rows"),
-            total(F.col("blank")).alias("n_blank_rows"),
-            F.array(*map(counts, range(len(columns)))).alias("columns"),
-        )
-    )
-    by, n_missing = ["period", "column_no"], F.col("n_rows") - F.col("n.known")
-    per_column = measure(
-        per_snapshot.select("*", F.posexplode("columns").alias("column_no", "n")),
+    The rows are read once. All the missing values of a shop together count as one value.
+    """
+    by, copies = ["period", "column_no"], F.col("copies")
+    per_value = measure(
+        _count_values(rows, columns),
         by,
-        n_rows=F.col("n_rows"),
-        n_blank_rows=F.col("n_blank_rows"),
-        n_missing=n_missing,
-        # All the missing values of a shop together count as one distinct value.
-        n_distinct=F.col("n.distinct") + (n_missing > 0).cast("int"),
+        n_rows=copies,
+        n_missing=F.when(F.col("is_missing"), copies),
+        n_surplus=copies - 1,
     )
-    figures = tally(by, per_column)
-    return figures.select(
+    is_row = F.col("column_no") == _WHOLE_ROW
+    n_blank_rows = F.max(F.when(is_row, F.col("n_missing"))).over(Window.partitionBy("period"))
+    figures = tally(by, per_value).withColumn("n_blank_rows", n_blank_rows)
+    return figures.where(~is_row).select(
         "period",
         F.get(F.lit(columns.names), "column_no").alias("column_name"),
         "n_rows",
         "n_blank_rows",
         "n_missing",
-        (F.col("n_rows") - F.col("n_distinct")).alias("n_surplus"),
+        "n_surplus",
     )
 
 

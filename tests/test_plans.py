@@ -16,11 +16,13 @@ from cellarbook.plans.reconcile.revenue import reconcile, total_revenue
 from cellarbook.plans.reports import dashboard
 from cellarbook.plans.reports.report_workbooks import read_report_workbooks
 from cellarbook.plans.segments import labels
-from cellarbook.schemas import NEEDED_COLUMNS
+from cellarbook.schemas import NEEDED_COLUMNS, subset
 from cellarbook.sources.deliveries import latest_deliveries
 from cellarbook.sources.exports import Exports, read_exports
 from cellarbook.sources.tables import read_input
 from cellarbook.sources.workbooks import workbook_records
+from tests.compare import assert_rows
+from tests.odd_data import MONTHS, NAN
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -69,6 +71,23 @@ def test_the_profile_reads_each_export_once(spark, sample_dir):
     assert plan_of(profiles.source_profile(spark, sample_dir)).count("FileScan") == 3
 
 
+def test_the_profile_counts_cells_in_tasks_of_a_set_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "SLOW_BYTES_PER_TASK", 100)
+    prices = [(1, 5.0), (1, 5.0), (2, 5.0), (1, NAN), (1, None), (2, None), (1, 0.0), (1, -0.0)]
+    periods = [*MONTHS, date(2024, 11, 1), date(2024, 2, 29), date(2024, 3, 31), None]
+    cases = [(period, *price) for period in periods for price in prices]
+    numbered = [(number * 10**6, *case) for number, case in enumerate(cases)]
+    rows = spark.createDataFrame(numbered, "src_row long, period date, shop_id long, price double")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+
+    profile = profiles.profile_columns(stored, subset(rows.schema, "price"))
+    before_cells = plan_of(profile).partition("Generate stack")[2]
+    n_tasks = max(workspace.stored_bytes(stored) // 100, spark.sparkContext.defaultParallelism)
+    assert re.findall(r"Exchange .* (\d+)\)", before_cells) == [str(n_tasks)]
+    assert_rows(profile, [(period, "price", 8, 3, 3, 3) for period in periods])
+
+
 def test_a_sku_shared_by_most_products_is_split_over_tasks(spark, settings):
     settings(AS_IF_LARGE)
     keys = ["id AS src_row", "id % 2 AS shop_id", "make_date(2024, 1 + id % 2, 1) AS period"]
